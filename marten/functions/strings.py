@@ -42,25 +42,25 @@ def scaled_string_hash(text: Column, factor: float) -> Column:
     """The JVM's 32-bit string hash times ``factor``, cut toward zero, clamped to int.
 
     The hash folds ``h = h * 31 + unit`` over the UTF-16 code units, wrapping
-    at 32 bits. Empty text gives 0; NULL gives NULL.
+    at 32 bits; a character beyond U+FFFF contributes its two surrogate
+    units. Empty text gives 0; NULL gives NULL.
     """
-    hexed = F.hex(F.encode(text, "UTF-16BE"))
-    n_units = F.length(hexed) / F.lit(4)
-    units = F.transform(
-        F.sequence(F.lit(0), (n_units - 1).cast("int")),
-        lambda i: F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("bigint"),
-    )
-    folded = F.aggregate(
-        units,
-        F.lit(0).cast("bigint"),
-        lambda acc, u: F.pmod(acc * F.lit(31) + u, F.lit(_TWO_32)),
-    )
+    mask = F.lit(_TWO_32 - 1)
+    code_points = F.transform(F.split(text, ""), lambda c: F.ascii(c).cast("bigint"))
+
+    def step(acc: Column, cp: Column) -> Column:
+        offset = cp - F.lit(0x10000)
+        high = F.lit(0xD800) + F.shiftright(offset, 10)
+        low = F.lit(0xDC00) + offset.bitwiseAND(F.lit(0x3FF))
+        via_pair = (((acc * F.lit(31) + high).bitwiseAND(mask)) * F.lit(31) + low).bitwiseAND(mask)
+        return F.when(cp < F.lit(0x10000), (acc * F.lit(31) + cp).bitwiseAND(mask)).otherwise(via_pair)
+
+    folded = F.aggregate(code_points, F.lit(0).cast("bigint"), step)
     signed = F.when(folded >= F.lit(_TWO_31), folded - F.lit(_TWO_32)).otherwise(folded)
     scaled = signed.cast("double") * F.lit(float(factor))
     clamped = F.greatest(F.least(scaled, F.lit(_INT_MAX)), F.lit(_INT_MIN))
-    hashed = F.when(F.isnan(scaled), F.lit(0)).otherwise(clamped.cast("int"))
     return (
         F.when(text.isNull(), F.lit(None).cast("int"))
-        .when(n_units == 0, F.lit(0))
-        .otherwise(hashed)
+        .when(text == F.lit(""), F.lit(0))
+        .otherwise(clamped.cast("int"))
     )
