@@ -90,7 +90,11 @@ def _phased(r: DataFrame, carry: DataFrame | None, cols: list[str]) -> DataFrame
     """Rows tagged ``_phase`` 1, after carried-over rows tagged 0 when ``carry`` is given."""
     rows = r.select(*cols, F.lit(1).alias("_phase"))
     if carry is not None:
-        rows = carry.select(*cols, F.lit(0).alias("_phase")).unionByName(rows)
+        types = dict(rows.dtypes)
+        carried = [
+            F.col(c) if c in carry.columns else F.lit(None).cast(types[c]).alias(c) for c in cols
+        ]
+        rows = carry.select(*carried, F.lit(0).alias("_phase")).unionByName(rows)
     return rows
 
 
