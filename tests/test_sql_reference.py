@@ -8,7 +8,8 @@ import duckdb
 import pytest
 
 from helpers import assert_same_bag, bag, spark_bag
-from marten.plans import app_logs, hot_items, sensors
+from marten.plans import app_logs, hot_items, payment_history, sensors
+from marten.plans import warehouse_reports as reports
 from marten.sql import oracle_queries
 from marten.streaming import jobs as stream_jobs
 
@@ -29,9 +30,13 @@ QUERIES = {
     "log_route_topic": app_logs.log_route_topic_job,
     "log_intake": app_logs.log_intake_job,
     "log_topic_hourly_counts": app_logs.log_topic_hourly_counts_job,
+    "site_daily_revenue": reports.site_daily_revenue_job,
+    "vip_level_revenue": reports.vip_level_revenue_job,
+    "regsource_member_counts": reports.regsource_member_counts_job,
+    "payment_daily_delta": payment_history.payment_daily_delta_job,
 }
 
-TABLES = ("sensor_readings", "user_behavior", "app_log_lines")
+TABLES = ("sensor_readings", "user_behavior", "app_log_lines", "pay_log", "vip_level_log", "member_reg_log")
 
 
 @pytest.fixture(scope="module")
