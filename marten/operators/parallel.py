@@ -1,0 +1,18 @@
+"""Spread CPU-heavy work over the cluster when an input arrives in few partitions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` redistributed round-robin when it has fewer partitions than the cluster's parallelism.
+
+    A large input is already split into many file partitions and passes
+    through unchanged; a small one stored as a single unsplittable file would
+    otherwise be parsed by one task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -24,6 +24,7 @@ from marten.functions import (
     redact,
     regsource_name,
 )
+from marten.operators.parallel import spread
 from marten.operators.writers import write_partitions
 from marten.session import configure, output_path
 from marten.sources import read_table
@@ -120,7 +121,7 @@ def rejected_lines(lines: DataFrame, column: str = "line") -> DataFrame:
 def _typed(spec: DetailTable, lines: DataFrame, column: str) -> DataFrame:
     read_cols = [c for c in spec.columns if c not in _DERIVED]
     fields = json_text_fields(F.col(column), [spec.key(c) for c in read_cols])
-    parsed = json_object_lines(lines, column).select(fields.alias("j"))
+    parsed = json_object_lines(spread(lines.select(column)), column).select(fields.alias("j"))
 
     def value(c: str) -> Column:
         text = F.col("j").getField(spec.key(c))

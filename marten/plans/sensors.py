@@ -170,6 +170,12 @@ def filter_select(r: DataFrame, sensor: str = DEFAULT_SENSOR) -> DataFrame:
     return r.where(F.col("id") == F.lit(sensor)).select("id", "temperature")
 
 
+def filter_select_expr(r: DataFrame, sensor: str = DEFAULT_SENSOR) -> DataFrame:
+    """The same selection with the condition written as a SQL expression string."""
+    quoted = sensor.replace("'", "''")
+    return r.where(f"id = '{quoted}'").select("id", "temperature")
+
+
 def filter_select_sql(spark: SparkSession, r: DataFrame, sensor: str = DEFAULT_SENSOR) -> DataFrame:
     """The same selection through SQL over a temporary view."""
     r.createOrReplaceTempView("sensor_readings_view")

@@ -97,7 +97,8 @@ def test_hop_counts_and_top_sensor(readings, rows):
 def test_filter_select_api_and_sql_agree(spark, readings):
     api = spark_bag(s.filter_select(readings, "hall_main_1"))
     sql = spark_bag(s.filter_select_sql(spark, readings, "hall_main_1"))
-    assert api == sql and sum(api.values()) > 0
+    expr = spark_bag(s.filter_select_expr(readings, "hall_main_1"))
+    assert api == sql == expr and sum(api.values()) > 0
 
 
 def test_headerless_csv_round_trip(spark, readings, scratch):
