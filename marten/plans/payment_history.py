@@ -187,14 +187,18 @@ def merge_delta(history: DataFrame, delta: DataFrame, day_iso: str) -> DataFrame
     return closed.select(*HISTORY_COLUMNS).unionByName(touched)
 
 
-def apply_day(history: DataFrame, totals: DataFrame, day: str) -> DataFrame:
+def apply_day(
+    history: DataFrame, totals: DataFrame, day: str, latest: str | None = None
+) -> DataFrame:
     """Merge day ``day`` (``yyyyMMdd``) of the daily ``totals`` into ``history``.
 
     Applying the history's latest day again returns it unchanged; an earlier
-    day raises :class:`DayRefused`.
+    day raises :class:`DayRefused`. ``latest`` (``yyyy-MM-dd``) may be passed
+    when known, which saves a scan of the history.
     """
     day_iso = _iso(day)
-    latest = latest_start(history)
+    if latest is None:
+        latest = latest_start(history)
     if latest is not None and day_iso < latest:
         raise DayRefused(f"day {day_iso} is before the history's latest day {latest}")
     if latest is not None and day_iso == latest:
@@ -202,6 +206,10 @@ def apply_day(history: DataFrame, totals: DataFrame, day: str) -> DataFrame:
     return merge_delta(history, delta_from_totals(totals, day), day_iso)
 
 
+def _is_day(label: str | None) -> bool:
+    return label is not None and len(label) == 8 and label.isdigit()
+
+
 def _iso(day: str) -> str:
     return f"{day[0:4]}-{day[4:6]}-{day[6:8]}"
 
@@ -212,10 +220,13 @@ def empty_history(spark: SparkSession) -> DataFrame:
 
 def merge_into_store(store: SnapshotStore, totals: DataFrame, day: str) -> DataFrame:
     """Read the current snapshot, merge ``day``, write a new snapshot and switch to it."""
-    history = store.read()
+    snap = store.current()
+    history = store.read() if snap is not None else None
     if history is None:
         history = empty_history(store.spark)
-    merged = apply_day(history, totals, day)
+    # A snapshot labelled with a day was produced by merging that day, so it is the latest.
+    known = _iso(snap.label) if snap is not None and _is_day(snap.label) else None
+    merged = apply_day(history, totals, day, latest=known)
     if merged is history:
         return history
     snap = store.commit(merged, label=day)
