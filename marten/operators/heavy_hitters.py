@@ -1,0 +1,62 @@
+"""Frequent items with bounded counters (mergeable Misra-Gries summaries).
+
+A summary keeps at most ``k`` ``(item, count)`` counters per group. Counts
+are never overestimated and are at most ``n / (k + 1)`` below the true
+count, where ``n`` is the number of rows summarised. Summaries of disjoint
+row sets merge by adding counters and pruning back to ``k``: subtract the
+``(k+1)``-th largest count and keep the positive ones; the error bound of
+the merged summary is the sum of the parts' bounds.
+
+Each task summarises its own rows batch by batch, so its memory is ``k``
+counters per group in flight. Spark then merges the task summaries per
+group with partial aggregation and a ranked prune, which keeps at most ``k``
+counters per group whatever the number of distinct items.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def prune_frame(counts: pd.DataFrame, group: str, item: str, count: str, k: int) -> pd.DataFrame:
+    """Prune pandas counters to at most ``k`` per group (Misra-Gries merge step)."""
+    if counts.empty:
+        return counts
+    ranked = counts.sort_values([group, count, item], ascending=[True, False, True])
+    position = ranked.groupby(group).cumcount()
+    cut = ranked[position == k].set_index(group)[count]
+    kept = ranked[position < k].copy()
+    kept[count] = kept[count] - kept[group].map(cut).fillna(0).astype(kept[count].dtype)
+    return kept[kept[count] > 0]
+
+
+def task_summaries(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
+    """Per task, a summary of at most ``k`` counters per group: ``group, item, count``."""
+    schema = f"{group} long, {item} long, count long"
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.DataFrame({group: pd.Series(dtype="int64"), item: pd.Series(dtype="int64"),
+                                "count": pd.Series(dtype="int64")})
+        for pdf in batches:
+            batch = pdf.groupby([group, item], sort=False).size().reset_index(name="count")
+            merged = pd.concat([summary, batch], ignore_index=True)
+            merged = merged.groupby([group, item], sort=False)["count"].sum().reset_index()
+            summary = prune_frame(merged, group, item, "count", k)
+        yield summary
+
+    return df.select(group, item).mapInPandas(summarise, schema)
+
+
+def merge_summaries(summaries: DataFrame, group: str, item: str, k: int) -> DataFrame:
+    """Merge summaries of disjoint row sets into one summary of at most ``k`` counters per group."""
+    added = summaries.groupBy(group, item).agg(F.sum("count").alias("count"))
+    w = Window.partitionBy(group).orderBy(F.col("count").desc(), F.col(item).asc())
+    ranked = added.withColumn("_pos", F.row_number().over(w))
+    cut = ranked.where(F.col("_pos") == F.lit(k + 1)).select(group, F.col("count").alias("_cut"))
+    kept = ranked.where(F.col("_pos") <= F.lit(k)).join(cut, [group], "left")
+    pruned = F.col("count") - F.coalesce(F.col("_cut"), F.lit(0))
+    return kept.select(group, item, pruned.alias("count")).where(F.col("count") > 0)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marten.operators.distinct import estimate, sketch, union_sketches
+from marten.operators.heavy_hitters import merge_summaries, task_summaries
 from marten.operators.panes import pane_of, seconds_to_timestamp, window_ends_of_pane
 from marten.operators.topn import top_n
 from marten.operators.windows import sliding_counts
@@ -72,17 +73,35 @@ def hot_items_report(ranked: DataFrame) -> DataFrame:
     return per_window.select("window_end", report_text(F.col("window_end"), F.col("_ranked")).alias("report"))
 
 
+#: Counters kept per pane and window; estimates are at most clicks / (k + 1) low.
+DEFAULT_COUNTERS = 1000
+
+
 def hot_items_approx_topn(
-    c: DataFrame, n: int = DEFAULT_N, size: int = DEFAULT_SIZE, slide: int = DEFAULT_SLIDE
+    c: DataFrame,
+    n: int = DEFAULT_N,
+    size: int = DEFAULT_SIZE,
+    slide: int = DEFAULT_SLIDE,
+    counters: int = DEFAULT_COUNTERS,
 ) -> DataFrame:
-    """Hot-items ranking for very large catalogues, with bounded ranking state per window.
+    """Hot-items ranking with at most ``counters`` counters per pane and window.
 
-    Counts per ``(item, pane)`` are combined in every task before shuffling,
-    and each window's ranking keeps ``n`` candidates per task, so no task
-    holds a window's whole catalogue. The estimates are the exact counts,
-    which meets any error bound.
+    Each task keeps a bounded frequent-items summary per pane; summaries are
+    merged per pane, added into the windows that contain the pane and pruned
+    again, so no step holds more than ``counters`` items of a window however
+    large the catalogue. An estimate is never above the true count and at
+    most ``clicks / (counters + 1)`` below it.
     """
-    return hot_items_topn(c, n, size, slide).withColumnRenamed("count", "est_count")
+    panes = c.select("item_id", pane_of(F.col("ts"), size, slide).alias("_pane"))
+    per_pane = merge_summaries(task_summaries(panes, "_pane", "item_id", counters), "_pane", "item_id", counters)
+    in_windows = per_pane.select(
+        "item_id", "count", F.explode(window_ends_of_pane(F.col("_pane"), size, slide)).alias("_end")
+    )
+    per_window = merge_summaries(in_windows, "_end", "item_id", counters)
+    estimates = per_window.select(
+        "item_id", F.col("count"), seconds_to_timestamp(F.col("_end")).alias("window_end")
+    )
+    return rank_items(estimates, n).withColumnRenamed("count", "est_count")
 
 
 def window_unique_visitors_approx(

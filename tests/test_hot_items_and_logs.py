@@ -83,3 +83,30 @@ def test_intake_is_clean_then_route(spark, odd_dir):
     assert got == want
     counts = app_logs.log_topic_hourly_counts(raw).agg(F.sum("lines"), F.sum("kept")).collect()[0]
     assert counts[0] == raw.count() and counts[1] == app_logs.log_clean(raw).count()
+
+
+def test_approx_topn_error_bounds(spark, odd_dir):
+    raw = spark.read.parquet(os.path.join(odd_dir, "user_behavior.parquet"))
+    c = hot_items.clicks(raw)
+    exact = {}
+    for r in hot_items.item_window_counts(c).collect():
+        exact.setdefault(r.window_end, {})[r.item_id] = r["count"]
+    # Few counters force pruning, so the bounds are exercised, not just exact counts.
+    for counters in (1000, 5):
+        got = {}
+        for r in hot_items.hot_items_approx_topn(c, counters=counters).collect():
+            got.setdefault(r.window_end, []).append((r.rank, r.item_id, r.est_count))
+        assert got.keys() == exact.keys()
+        for end, rows in got.items():
+            counts = exact[end]
+            total = sum(counts.values())
+            err = total / (counters + 1)
+            nth = sorted(counts.values(), reverse=True)[: 3][-1]
+            listed = {item for _, item, _ in rows}
+            assert [rk for rk, _, _ in sorted(rows)] == list(range(1, len(rows) + 1))
+            for _, item, est in rows:
+                assert counts[item] - err <= est <= counts[item]
+                assert counts[item] >= nth - 2 * err
+            for item, cnt in counts.items():
+                if cnt > nth + 2 * err:
+                    assert item in listed
