@@ -16,3 +16,11 @@ Subpackages:
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming", "session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in Python workers (pandas maps and user functions) are
+# shipped with their code, so executors need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
