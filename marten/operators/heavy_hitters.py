@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marten.operators.parallel import spread
+
 
 def prune_frame(counts: pd.DataFrame, group: str, item: str, count: str, k: int) -> pd.DataFrame:
     """Prune pandas counters to at most ``k`` per group (Misra-Gries merge step)."""
@@ -34,29 +36,49 @@ def prune_frame(counts: pd.DataFrame, group: str, item: str, count: str, k: int)
     return kept[kept[count] > 0]
 
 
+def _prune_series(counts: pd.Series, k: int) -> pd.Series:
+    """Prune a ``(group, item) -> count`` series to at most ``k`` counters per group."""
+    sizes = counts.groupby(level=0).size()
+    over = sizes.index[sizes > k]
+    if len(over) == 0:
+        return counts
+    in_over = counts.index.get_level_values(0).isin(over)
+    frame = counts[in_over].rename("count").reset_index()
+    frame.columns = ["g", "i", "count"]
+    pruned = prune_frame(frame, "g", "i", "count", k).set_index(["g", "i"])["count"]
+    pruned.index.names = counts.index.names
+    return pd.concat([counts[~in_over], pruned])
+
+
 def task_summaries(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
     """Per task, a summary of at most ``k`` counters per group: ``group, item, count``."""
     schema = f"{group} long, {item} long, count long"
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.DataFrame({group: pd.Series(dtype="int64"), item: pd.Series(dtype="int64"),
-                                "count": pd.Series(dtype="int64")})
+        summary = None
         for pdf in batches:
-            batch = pdf.groupby([group, item], sort=False).size().reset_index(name="count")
-            merged = pd.concat([summary, batch], ignore_index=True)
-            merged = merged.groupby([group, item], sort=False)["count"].sum().reset_index()
-            summary = prune_frame(merged, group, item, "count", k)
-        yield summary
+            batch = pdf.groupby([group, item], sort=False).size()
+            summary = batch if summary is None else summary.add(batch, fill_value=0)
+            summary = _prune_series(summary, k)
+        if summary is None or summary.empty:
+            return
+        out = summary.astype("int64").rename("count").reset_index()
+        out.columns = [group, item, "count"]
+        yield out
 
-    return df.select(group, item).mapInPandas(summarise, schema)
+    return spread(df.select(group, item)).mapInPandas(summarise, schema)
 
 
 def merge_summaries(summaries: DataFrame, group: str, item: str, k: int) -> DataFrame:
     """Merge summaries of disjoint row sets into one summary of at most ``k`` counters per group."""
     added = summaries.groupBy(group, item).agg(F.sum("count").alias("count"))
-    w = Window.partitionBy(group).orderBy(F.col("count").desc(), F.col(item).asc())
-    ranked = added.withColumn("_pos", F.row_number().over(w))
-    cut = ranked.where(F.col("_pos") == F.lit(k + 1)).select(group, F.col("count").alias("_cut"))
-    kept = ranked.where(F.col("_pos") <= F.lit(k)).join(cut, [group], "left")
-    pruned = F.col("count") - F.coalesce(F.col("_cut"), F.lit(0))
-    return kept.select(group, item, pruned.alias("count")).where(F.col("count") > 0)
+    ordered = Window.partitionBy(group).orderBy(F.col("count").desc(), F.col(item).asc())
+    whole = Window.partitionBy(group)
+    ranked = added.withColumn("_pos", F.row_number().over(ordered))
+    cut = F.max(F.when(F.col("_pos") == F.lit(k + 1), F.col("count"))).over(whole)
+    pruned = F.col("count") - F.coalesce(cut, F.lit(0))
+    return (
+        ranked.select(group, item, "_pos", pruned.alias("count"))
+        .where((F.col("_pos") <= F.lit(k)) & (F.col("count") > 0))
+        .drop("_pos")
+    )

@@ -86,14 +86,21 @@ def hot_items_approx_topn(
 ) -> DataFrame:
     """Hot-items ranking with at most ``counters`` counters per pane and window.
 
-    Each task keeps a bounded frequent-items summary per pane; summaries are
-    merged per pane, added into the windows that contain the pane and pruned
-    again, so no step holds more than ``counters`` items of a window however
-    large the catalogue. An estimate is never above the true count and at
-    most ``clicks / (counters + 1)`` below it.
+    Each task keeps a bounded frequent-items summary per pane. The summaries
+    are added per pane, added into the windows that contain the pane, and
+    pruned once per window. Every task holds at most ``counters`` items per
+    pane in flight, and every window keeps at most ``counters`` candidates,
+    however large the catalogue. An estimate is never above the true count
+    and at most ``clicks / (counters + 1)`` below it.
     """
     panes = c.select("item_id", pane_of(F.col("ts"), size, slide).alias("_pane"))
-    per_pane = merge_summaries(task_summaries(panes, "_pane", "item_id", counters), "_pane", "item_id", counters)
+    # Task summaries of a pane are added (at most counters per task and pane);
+    # the one prune per window keeps the merged error within clicks / (counters + 1).
+    per_pane = (
+        task_summaries(panes, "_pane", "item_id", counters)
+        .groupBy("_pane", "item_id")
+        .agg(F.sum("count").alias("count"))
+    )
     in_windows = per_pane.select(
         "item_id", "count", F.explode(window_ends_of_pane(F.col("_pane"), size, slide)).alias("_end")
     )
