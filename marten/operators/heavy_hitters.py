@@ -4,8 +4,9 @@ A summary keeps at most ``k`` ``(item, count)`` counters per group. Counts
 are never overestimated and are at most ``n / (k + 1)`` below the true
 count, where ``n`` is the number of rows summarised. Summaries of disjoint
 row sets merge by adding counters and pruning back to ``k``: subtract the
-``(k+1)``-th largest count and keep the positive ones; the error bound of
-the merged summary is the sum of the parts' bounds.
+``(k+1)``-th largest count from the ``k`` largest and drop the rest; the
+error bound of the merged summary is the sum of the parts' bounds. Counters
+that reach zero are kept, so a group with rows never ends up empty.
 
 Each task summarises its own rows batch by batch, so its memory is ``k``
 counters per group in flight. Spark then merges the task summaries per
@@ -32,8 +33,8 @@ def prune_frame(counts: pd.DataFrame, group: str, item: str, count: str, k: int)
     position = ranked.groupby(group).cumcount()
     cut = ranked[position == k].set_index(group)[count]
     kept = ranked[position < k].copy()
-    kept[count] = kept[count] - kept[group].map(cut).fillna(0).astype(kept[count].dtype)
-    return kept[kept[count] > 0]
+    kept[count] = (kept[count] - kept[group].map(cut).fillna(0)).clip(lower=0).astype(kept[count].dtype)
+    return kept
 
 
 def _prune_series(counts: pd.Series, k: int) -> pd.Series:
@@ -79,6 +80,6 @@ def merge_summaries(summaries: DataFrame, group: str, item: str, k: int) -> Data
     pruned = F.col("count") - F.coalesce(cut, F.lit(0))
     return (
         ranked.select(group, item, "_pos", pruned.alias("count"))
-        .where((F.col("_pos") <= F.lit(k)) & (F.col("count") > 0))
+        .where(F.col("_pos") <= F.lit(k))
         .drop("_pos")
     )
