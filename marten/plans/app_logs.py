@@ -10,6 +10,8 @@ start topic, all others to the event topic. Both markers are parameters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +39,17 @@ def event_rule(body: Column) -> Column:
     return F.length(java_trim(body)) > 0
 
 
-def is_kept(body: Column, start_marker: str = START_MARKER) -> Column:
-    """True for lines cleaning keeps; false for NULL or rejected bodies."""
-    rule = F.when(body.contains(start_marker), start_rule(body)).otherwise(event_rule(body))
+def is_kept(
+    body: Column,
+    start_marker: str = START_MARKER,
+    other_rule: Callable[[Column], Column] = event_rule,
+) -> Column:
+    """True for lines cleaning keeps; false for NULL or rejected bodies.
+
+    ``other_rule`` decides lines that are not start logs; passing
+    ``lambda body: F.lit(False)`` rejects every such line.
+    """
+    rule = F.when(body.contains(start_marker), start_rule(body)).otherwise(other_rule(body))
     return F.coalesce(body.isNotNull() & rule, F.lit(False))
 
 
@@ -48,14 +58,19 @@ def topic(body: Column, marker: str = ROUTE_MARKER) -> Column:
     return F.when(body.contains(marker), F.lit(TOPIC_START)).otherwise(F.lit(TOPIC_EVENT))
 
 
-def log_clean(lines: DataFrame) -> DataFrame:
+def log_clean(
+    lines: DataFrame,
+    start_marker: str = START_MARKER,
+    other_rule: Callable[[Column], Column] = event_rule,
+) -> DataFrame:
     """Kept lines, unchanged."""
-    return lines.where(is_kept(F.col("body"))).select("body", "agent", "received_at")
+    kept = is_kept(F.col("body"), start_marker, other_rule)
+    return lines.where(kept).select("body", "agent", "received_at")
 
 
-def log_route_topic(lines: DataFrame) -> DataFrame:
+def log_route_topic(lines: DataFrame, marker: str = ROUTE_MARKER) -> DataFrame:
     """Every line with its topic; nothing is filtered."""
-    return lines.select("body", "agent", "received_at", topic(F.col("body")).alias("topic"))
+    return lines.select("body", "agent", "received_at", topic(F.col("body"), marker).alias("topic"))
 
 
 def log_intake(lines: DataFrame) -> DataFrame:

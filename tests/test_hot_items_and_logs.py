@@ -68,6 +68,8 @@ def test_clean_and_route_cases(spark):
     df = spark.createDataFrame([(b, "agent-1", t) for b, _, _ in lines], "body string, agent string, received_at timestamp")
     kept = [r.body for r in app_logs.log_clean(df).collect()]
     assert kept == [b for b, k, _ in lines if k]
+    strict = [r.body for r in app_logs.log_clean(df, other_rule=lambda body: F.lit(False)).collect()]
+    assert strict == ['{"en":"start","n":1}', '\t{"en":"start","n":1}', '{"en":"start" oops}']
     routed = [r.topic for r in app_logs.log_route_topic(df).collect()]
     assert routed == [tp for _, _, tp in lines]
     hourly = app_logs.log_topic_hourly_counts(df).collect()
