@@ -16,6 +16,7 @@ payments still contributes one row per day to the window.
 from __future__ import annotations
 
 import posixpath
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from marten.operators.broadcast import broadcast_if_small
 from marten.operators.snapshots import SnapshotStore
 from marten.plans.detail import DetailTables, detail_tables
 from marten.session import configure, output_path, run_id
+from marten.sources.fs import exists
 
 #: End of an open version.
 OPEN_END = "9999-12-31"
@@ -116,16 +118,11 @@ def payment_history(t: DetailTables, before_day: str | None = None) -> DataFrame
     return rebuild_from_totals(totals)
 
 
-_VERSIONS_TYPE = "array<struct<paymoney:decimal(20,4),vip_level:string,start_time:string,end_time:string>>"
-
-
 class DayRefused(ValueError):
     """A merge was asked for a day earlier than the history's latest day."""
 
 
-def latest_start(history: DataFrame) -> str | None:
-    """Latest ``start_time`` in ``history`` (one small aggregate)."""
-    return history.agg(F.max("start_time").alias("m")).collect()[0]["m"]
+_VERSIONS_TYPE = "array<struct<paymoney:decimal(20,4),vip_level:string,start_time:string,end_time:string>>"
 
 
 def merge_delta(history: DataFrame, delta: DataFrame, day_iso: str) -> DataFrame:
@@ -187,29 +184,6 @@ def merge_delta(history: DataFrame, delta: DataFrame, day_iso: str) -> DataFrame
     return closed.select(*HISTORY_COLUMNS).unionByName(touched)
 
 
-def apply_day(
-    history: DataFrame, totals: DataFrame, day: str, latest: str | None = None
-) -> DataFrame:
-    """Merge day ``day`` (``yyyyMMdd``) of the daily ``totals`` into ``history``.
-
-    Applying the history's latest day again returns it unchanged; an earlier
-    day raises :class:`DayRefused`. ``latest`` (``yyyy-MM-dd``) may be passed
-    when known, which saves a scan of the history.
-    """
-    day_iso = _iso(day)
-    if latest is None:
-        latest = latest_start(history)
-    if latest is not None and day_iso < latest:
-        raise DayRefused(f"day {day_iso} is before the history's latest day {latest}")
-    if latest is not None and day_iso == latest:
-        return history
-    return merge_delta(history, delta_from_totals(totals, day), day_iso)
-
-
-def _is_day(label: str | None) -> bool:
-    return label is not None and len(label) == 8 and label.isdigit()
-
-
 def _iso(day: str) -> str:
     return f"{day[0:4]}-{day[4:6]}-{day[6:8]}"
 
@@ -218,30 +192,91 @@ def empty_history(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], HISTORY_SCHEMA)
 
 
-def merge_into_store(store: SnapshotStore, totals: DataFrame, day: str) -> DataFrame:
-    """Read the current snapshot, merge ``day``, write a new snapshot and switch to it."""
-    snap = store.current()
-    history = store.read() if snap is not None else None
-    if history is None:
-        history = empty_history(store.spark)
-    # A snapshot labelled with a day was produced by merging that day, so it is the latest.
-    known = _iso(snap.label) if snap is not None and _is_day(snap.label) else None
-    merged = apply_day(history, totals, day, latest=known)
-    if merged is history:
+class HistoryStore:
+    """The history as append-only closed versions plus a snapshot of open versions.
+
+    A version never changes once closed, so closed versions are written once,
+    into partition ``closed_on`` of the day that closed them; only the open
+    versions, one per member, are rewritten by a merge. A merge therefore
+    writes that day's closed rows and the new open snapshot, not the whole
+    history. The open snapshot's label records the last merged day; closed
+    partitions after it belong to an unfinished merge and are not read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.closed_path = posixpath.join(self.root, "closed")
+        self.open = SnapshotStore(spark, posixpath.join(self.root, "open"))
+
+    def last_day(self) -> str | None:
+        """The last merged day (``yyyyMMdd``), or None before the first commit."""
+        snap = self.open.current()
+        return None if snap is None else snap.label
+
+    def read(self) -> DataFrame | None:
+        """The whole history, or None before the first commit."""
+        snap = self.open.current()
+        if snap is None:
+            return None
+        history = self.spark.read.parquet(snap.path).select(*HISTORY_COLUMNS)
+        if exists(self.spark, self.closed_path):
+            closed = (
+                self.spark.read.parquet(self.closed_path)
+                .where(F.col("closed_on") <= F.lit(snap.label))
+                .select(*HISTORY_COLUMNS)
+            )
+            history = closed.unionByName(history)
         return history
-    snap = store.commit(merged, label=day)
-    return store.spark.read.parquet(snap.path)
+
+    def _write_closed(self, closed: DataFrame) -> None:
+        (
+            closed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
+            .partitionBy("closed_on")
+            .parquet(self.closed_path)
+        )
+
+    def commit_history(self, history: DataFrame, day: str) -> None:
+        """Store a whole history (from a rebuild) as of ``day`` (``yyyyMMdd``)."""
+        is_open = F.col("end_time") == F.lit(OPEN_END)
+        closed_on = F.regexp_replace(F.col("end_time"), "-", "")
+        self._write_closed(history.where(~is_open).select(*HISTORY_COLUMNS, closed_on.alias("closed_on")))
+        self.open.commit(history.where(is_open).select(*HISTORY_COLUMNS), label=day)
+
+    def merge(self, totals: DataFrame, day: str) -> None:
+        """Merge day ``day`` of the daily ``totals``; a repeated day changes nothing.
+
+        Raises :class:`DayRefused` for a day before the last merged day.
+        """
+        last = self.last_day()
+        if last is not None and day < last:
+            raise DayRefused(f"day {day} is before the history's latest day {last}")
+        if last == day:
+            return
+        snap = self.open.current()
+        open_rows = (
+            self.spark.read.parquet(snap.path) if snap is not None else empty_history(self.spark)
+        )
+        merged = merge_delta(open_rows, delta_from_totals(totals, day), _iso(day))
+        is_open = F.col("end_time") == F.lit(OPEN_END)
+        self._write_closed(merged.where(~is_open).withColumn("closed_on", F.lit(day)))
+        self.open.commit(merged.where(is_open), label=day)
 
 
 def business_days(first: str, last: str) -> list[str]:
     """Calendar days ``first..last`` inclusive as ``yyyyMMdd``."""
-    from datetime import date, timedelta
-
     d0 = date(int(first[:4]), int(first[4:6]), int(first[6:]))
     d1 = date(int(last[:4]), int(last[4:6]), int(last[6:]))
     return [(d0 + timedelta(days=i)).strftime("%Y%m%d") for i in range((d1 - d0).days + 1)]
 
 
+def _previous_day(day: str) -> str:
+    d = date(int(day[:4]), int(day[4:6]), int(day[6:])) - timedelta(days=1)
+    return d.strftime("%Y%m%d")
+
+
 def stage_totals(spark: SparkSession, t: DetailTables, path: str) -> DataFrame:
     """Write daily totals once, partitioned by day, and read them back.
 
@@ -252,21 +287,18 @@ def stage_totals(spark: SparkSession, t: DetailTables, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replay(store: SnapshotStore, t: DetailTables, days: list[str]) -> DataFrame:
-    """Merge ``days`` in order into the store, resuming after the last completed day.
+def replay(store: HistoryStore, t: DetailTables, days: list[str]) -> DataFrame:
+    """Merge ``days`` in order into the store, resuming after the last merged day.
 
-    Each merged day is committed as a snapshot labelled with that day, so a
-    run stopped after any day resumes from the next one.
+    Each merged day is committed before the next starts, so a run stopped
+    after any day resumes from the next one.
     """
-    snap = store.current()
-    done = snap.label if snap is not None else None
+    done = store.last_day()
     todo = [d for d in sorted(days) if done is None or d > done]
     if todo:
-        totals = stage_totals(
-            store.spark, t, posixpath.join(store.root, "_staged_totals", run_id())
-        )
+        totals = stage_totals(store.spark, t, posixpath.join(store.root, "_staged_totals", run_id()))
         for day in todo:
-            merge_into_store(store, totals, day)
+            store.merge(totals, day)
     history = store.read()
     return history if history is not None else empty_history(store.spark)
 
@@ -293,20 +325,21 @@ def payment_history_rebuild_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def payment_history_merge_job(spark: SparkSession, raw_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """Merge ``day`` into the history of the days before it; return the new snapshot."""
+    """Merge ``day`` into the history of the days before it; return the merged history."""
     configure(spark)
     t = detail_tables(spark, raw_dir)
-    store = SnapshotStore(spark, _history_root(spark, posixpath.join("payment_history_merge", run_id())))
-    store.commit(payment_history(t, before_day=day), label="prior")
-    return merge_into_store(store, daily_totals(t), day)
+    store = HistoryStore(spark, _history_root(spark, posixpath.join("payment_history_merge", run_id())))
+    store.commit_history(payment_history(t, before_day=day), _previous_day(day))
+    store.merge(daily_totals(t), day)
+    return store.read()
 
 
 def payment_history_replay_job(
     spark: SparkSession, raw_dir: str, first: str = "20240101", last: str = "20240131"
 ) -> DataFrame:
-    """Build the history day by day from an empty store; return the final snapshot."""
+    """Build the history day by day from an empty store; return the final history."""
     configure(spark)
-    store = SnapshotStore(spark, _history_root(spark, posixpath.join("payment_history_replay", run_id())))
+    store = HistoryStore(spark, _history_root(spark, posixpath.join("payment_history_replay", run_id())))
     return replay(store, detail_tables(spark, raw_dir), business_days(first, last))
 
 

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_bag, spark_bag
-from marten.operators.snapshots import SnapshotStore
 from marten.plans import detail
 from marten.plans import payment_history as ph
 
@@ -29,28 +28,29 @@ def test_one_open_version_per_member_and_no_overlap(tables):
 
 def test_replay_equals_rebuild_and_resumes(spark, tables, scratch):
     rebuilt = spark_bag(ph.payment_history(tables))
-    store = SnapshotStore(spark, os.path.join(scratch, "history"))
+    store = ph.HistoryStore(spark, os.path.join(scratch, "history"))
     days = ph.business_days("20240101", "20240131")
     # Stop after the first ten days, then resume with the whole range.
     ph.replay(store, tables, days[:10])
-    assert store.current().label == days[9]
+    assert store.last_day() == days[9]
+    assert_same_bag(spark_bag(store.read()), spark_bag(ph.payment_history(tables, before_day=days[10])), "part")
     final = ph.replay(store, tables, days)
     assert_same_bag(spark_bag(final), rebuilt, "replay")
-    assert store.current().label == days[-1]
+    assert store.last_day() == days[-1]
 
 
 def test_merge_equals_rebuild_through_day_and_is_idempotent(spark, tables, scratch):
     day = "20240120"
-    store = SnapshotStore(spark, os.path.join(scratch, "merge"))
-    store.commit(ph.payment_history(tables, before_day=day), label="prior")
+    store = ph.HistoryStore(spark, os.path.join(scratch, "merge"))
+    store.commit_history(ph.payment_history(tables, before_day=day), "20240119")
     totals = ph.daily_totals(tables)
-    merged = ph.merge_into_store(store, totals, day)
+    store.merge(totals, day)
     want = spark_bag(ph.payment_history(tables, before_day="20240121"))
-    assert_same_bag(spark_bag(merged), want, "merge")
-    again = ph.merge_into_store(store, totals, day)
-    assert_same_bag(spark_bag(again), want, "repeat")
+    assert_same_bag(spark_bag(store.read()), want, "merge")
+    store.merge(totals, day)
+    assert_same_bag(spark_bag(store.read()), want, "repeat")
     with pytest.raises(ph.DayRefused):
-        ph.apply_day(store.read(), totals, "20240110")
+        store.merge(totals, "20240110")
 
 
 def test_as_of_picks_the_valid_version(tables):
