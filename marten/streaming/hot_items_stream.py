@@ -29,6 +29,7 @@ _STATE_SCHEMA = T.StructType(
     ]
 )
 _NEVER = -(2**62)
+_DAY = 86400
 _ALL = 2**62
 
 
@@ -65,7 +66,15 @@ class HotItemsStream:
         g = pane_seconds(self.size, self.slide)
         first_pane = (after - self.size) // g if after > _NEVER else _NEVER
         last_pane = until // g if until < _ALL else _ALL
-        panes = counts.where((F.col("_pane") >= F.lit(first_pane)) & (F.col("_pane") <= F.lit(last_pane)))
+        # Counts are partitioned by the pane's day, so only the days in range are read.
+        first_day = (first_pane * g) // _DAY if after > _NEVER else _NEVER
+        last_day = (last_pane * g) // _DAY if until < _ALL else _ALL
+        panes = counts.where(
+            (F.col("_day") >= F.lit(first_day))
+            & (F.col("_day") <= F.lit(last_day))
+            & (F.col("_pane") >= F.lit(first_pane))
+            & (F.col("_pane") <= F.lit(last_pane))
+        )
         ends = panes.select(
             "item_id", "_n", F.explode(window_ends_of_pane(F.col("_pane"), self.size, self.slide)).alias("_end")
         ).where((F.col("_end") > F.lit(after)) & (F.col("_end") <= F.lit(until)))
@@ -79,10 +88,11 @@ class HotItemsStream:
         if batch_id <= self.state.last_batch():
             return
         c = clicks(batch)
+        g = pane_seconds(self.size, self.slide)
         panes = c.groupBy("item_id", pane_of(F.col("ts"), self.size, self.slide).alias("_pane")).agg(
             F.count(F.lit(1)).alias("_n")
-        )
-        write_batch(panes, self.counts_path, batch_id)
+        ).withColumn("_day", F.floor(F.col("_pane") * F.lit(g) / F.lit(_DAY)).cast("bigint"))
+        write_batch(panes, self.counts_path, batch_id, ("_day",))
         max_ts, emitted = self._clock()
         batch_max = c.agg(F.max("ts")).collect()[0][0]
         if batch_max is not None:

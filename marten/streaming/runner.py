@@ -14,14 +14,18 @@ from marten.sources.fs import exists
 BATCH_COL = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``batch_id``, replacing an earlier attempt of it."""
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows under ``batch_id``, replacing an earlier attempt of it.
+
+    ``partition_by`` adds partition columns after the batch id, for readers
+    that prune by them.
+    """
     (
         df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
-        .partitionBy(BATCH_COL)
+        .partitionBy(BATCH_COL, *partition_by)
         .parquet(path)
     )
 
