@@ -55,3 +55,28 @@ def check_topics(source: str, sink: str) -> None:
     """A pipe must not write to the topic it reads."""
     if source == sink:
         raise ValueError(f"input and output topic are both {source!r}")
+
+
+def csv_file_pipe(
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, sensor: str
+) -> None:
+    """Stream CSV reading files from ``source_dir`` to headerless CSV ``id,temperature`` files.
+
+    New files in the source folder are picked up on each run; the checkpoint
+    and the file sink's log make a restarted run neither skip nor repeat one.
+    A malformed line fails the run.
+    """
+    from marten.sources.delimited import parse_sensor_lines
+
+    rows = parse_sensor_lines(spark.readStream.text(source_dir))
+    kept = rows.where(F.col("id") == F.lit(sensor)).select("id", "temperature")
+    (
+        kept.writeStream.format("csv")
+        .option("path", sink_dir)
+        .option("checkpointLocation", checkpoint)
+        .option("header", False)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )

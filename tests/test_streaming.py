@@ -134,3 +134,19 @@ def test_topic_pipe_messages(spark):
         filter_pipe(bad, "probe_a").collect()
     with pytest.raises(ValueError):
         check_topics("t", "t")
+
+
+def test_csv_file_pipe_restart(spark, scratch):
+    from marten.streaming.topic_pipe import csv_file_pipe
+
+    src, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
+    os.makedirs(src)
+    # Readings made up for the test.
+    with open(os.path.join(src, "a.csv"), "w") as f:
+        f.write("probe_a,100,10.0\nprobe_b,101,5.5\nprobe_a,103,39\n")
+    csv_file_pipe(spark, src, out, ck, "probe_a")
+    with open(os.path.join(src, "b.csv"), "w") as f:
+        f.write("probe_a,108,20.5\nprobe_c,111,-2.0\n")
+    csv_file_pipe(spark, src, out, ck, "probe_a")
+    lines = sorted(r.value for r in spark.read.text(os.path.join(out, "*.csv")).collect())
+    assert lines == ["probe_a,10.0", "probe_a,20.5", "probe_a,39.0"]
