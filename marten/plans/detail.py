@@ -45,6 +45,11 @@ class DetailTable:
     def key(self, column: str) -> str:
         return self.keys.get(column, column)
 
+    @property
+    def is_fact(self) -> bool:
+        """Facts are partitioned by day; dimensions only by site."""
+        return "dt" in self.partition_by
+
 
 ADS = DetailTable(
     log="ad_log",
@@ -121,7 +126,11 @@ def rejected_lines(lines: DataFrame, column: str = "line") -> DataFrame:
 def _typed(spec: DetailTable, lines: DataFrame, column: str) -> DataFrame:
     read_cols = [c for c in spec.columns if c not in _DERIVED]
     fields = json_text_fields(F.col(column), [spec.key(c) for c in read_cols])
-    parsed = json_object_lines(spread(lines.select(column)), column).select(fields.alias("j"))
+    source = lines.select(column)
+    if spec.is_fact:
+        # Fact logs grow with the business; spread a small, unsplit input before parsing.
+        source = spread(source)
+    parsed = json_object_lines(source, column).select(fields.alias("j"))
 
     def value(c: str) -> Column:
         text = F.col("j").getField(spec.key(c))
