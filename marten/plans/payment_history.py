@@ -192,6 +192,9 @@ def empty_history(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], HISTORY_SCHEMA)
 
 
+_CLOSED_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("closed_on", T.StringType(), True)])
+
+
 class HistoryStore:
     """The history as append-only closed versions plus a snapshot of open versions.
 
@@ -222,7 +225,8 @@ class HistoryStore:
         history = self.spark.read.parquet(snap.path).select(*HISTORY_COLUMNS)
         if exists(self.spark, self.closed_path):
             closed = (
-                self.spark.read.parquet(self.closed_path)
+                self.spark.read.schema(_CLOSED_SCHEMA)
+                .parquet(self.closed_path)
                 .where(F.col("closed_on") <= F.lit(snap.label))
                 .select(*HISTORY_COLUMNS)
             )
@@ -283,8 +287,9 @@ def stage_totals(spark: SparkSession, t: DetailTables, path: str) -> DataFrame:
     Each day's merge then reads one pruned partition instead of parsing the
     whole payment log again, and the written table cuts the lineage.
     """
-    daily_totals(t).write.mode("overwrite").option("compression", "zstd").partitionBy("dt").parquet(path)
-    return spark.read.parquet(path)
+    totals = daily_totals(t)
+    totals.write.mode("overwrite").option("compression", "zstd").partitionBy("dt").parquet(path)
+    return spark.read.schema(totals.schema).parquet(path)
 
 
 def replay(store: HistoryStore, t: DetailTables, days: list[str]) -> DataFrame:

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from helpers import assert_same_bag, bag, spark_bag
-from marten.plans import app_logs, hot_items, payment_history, sensors
+from marten.plans import app_logs, hot_items, member_wide, payment_history, sensors
 from marten.plans import warehouse_reports as reports
 from marten.sql import oracle_queries
 from marten.streaming import jobs as stream_jobs
@@ -34,9 +34,10 @@ QUERIES = {
     "vip_level_revenue": reports.vip_level_revenue_job,
     "regsource_member_counts": reports.regsource_member_counts_job,
     "payment_daily_delta": payment_history.payment_daily_delta_job,
+    "member_wide_daily": member_wide.member_wide_daily_job,
 }
 
-TABLES = ("sensor_readings", "user_behavior", "app_log_lines", "pay_log", "vip_level_log", "member_reg_log")
+TABLES = ("sensor_readings", "user_behavior", "app_log_lines", "pay_log", "vip_level_log", "member_reg_log", "member_log", "ad_log", "website_log")
 
 
 @pytest.fixture(scope="module")
