@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
+from marten.sources.fs import total_size
+
+
+def estimated_scan_partitions(df: DataFrame) -> int:
+    """Partitions a file scan of ``df`` will have, from its files and the split size."""
+    files = df.inputFiles()
+    if not files:
+        return 0
+    spark = df.sparkSession
+    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024)).rstrip("b"))
+    return max(len(files), math.ceil(total_size(spark, files) / max(split, 1)))
+
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` redistributed round-robin when it has fewer partitions than the cluster's parallelism.
+    """``df`` redistributed round-robin when its scan has fewer partitions than the cluster's parallelism.
 
     A large input is already split into many file partitions and passes
     through unchanged; a small one stored as a single unsplittable file would
     otherwise be parsed by one task.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if estimated_scan_partitions(df) >= target:
         return df
     return df.repartition(target)
