@@ -120,7 +120,3 @@ def map_partitions(
 
     return df.mapInPandas(run, schema)
 
-
-def apply_udf(fn, *cols: str) -> Column:
-    """Call a registered or inline user function on columns."""
-    return fn(*[F.col(c) for c in cols])

@@ -12,7 +12,6 @@ so one very busy sensor is spread over many tasks.
 
 from __future__ import annotations
 
-import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -209,7 +208,6 @@ def hop_top_sensor(r: DataFrame, n: int = 1, size: int = 10, slide: int = 4) ->
 
 # Changelogs: the batch form of running results over a stream -----------------
 
-_CHANGE_SCHEMA_COUNT = "array<struct<is_add:boolean,count:bigint>>"
 
 
 def count_changelog(r: DataFrame, block: int = 1 << 16, carry: DataFrame | None = None) -> DataFrame:
