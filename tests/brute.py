@@ -66,7 +66,7 @@ def sliding_counts(keyed_times, size, slide):
     """``[(key, ts)]`` -> Counter of (key, window_end_seconds)."""
     out = Counter()
     for key, ts in keyed_times:
-        k = -((size - 1 - ts) // slide) if False else math.ceil((ts - size + 1) / slide)
+        k = math.ceil((ts - size + 1) / slide)
         while k * slide <= ts:
             out[(key, k * slide + size)] += 1
             k += 1
