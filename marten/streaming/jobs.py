@@ -69,11 +69,14 @@ def sensor_top2_changelog_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return run_stateful(spark, raw_dir, "sensor_top2_changelog", ss.top2_changelog_step, _SCHEMAS["top2"])
 
 
-def sensor_rows_count_avg_stream_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per-reading count and mean over it and the two before it, over the readings stream."""
-    return run_stateful(
-        spark, raw_dir, "sensor_rows_count_avg_stream", ss.rows_count_avg_step, _SCHEMAS["rows"]
-    )
+def sensor_rows_count_avg_stream_job(spark: SparkSession, raw_dir: str, lateness: int = 3600) -> DataFrame:
+    """Per-reading count and mean over it and the two before it, released in event-time order."""
+    configure(spark)
+    out, _, checkpoint = _folders(spark, "sensor_rows_count_avg_stream")
+    frames = ss.RowsFrameStream(spark, out, lateness)
+    run_until_caught_up(stream_table(spark, raw_dir, "sensor_readings"), frames.process, checkpoint)
+    frames.flush()
+    return frames.rows()
 
 
 def _window_counts_job(spark: SparkSession, raw_dir: str, name: str, size: int, slide: int) -> DataFrame:

@@ -150,3 +150,20 @@ def test_csv_file_pipe_restart(spark, scratch):
     csv_file_pipe(spark, src, out, ck, "probe_a")
     lines = sorted(r.value for r in spark.read.text(os.path.join(out, "*.csv")).collect())
     assert lines == ["probe_a,10.0", "probe_a,20.5", "probe_a,39.0"]
+
+
+def test_rows_frame_stream_orders_late_rows(spark, raw_readings, scratch):
+    # Files in reverse time order: every file is late relative to the ones before it.
+    parts = _split_into_files(raw_readings.withColumn("_neg", -F.col("ts")), os.path.join(scratch, "parts"), 3, "_neg")
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    root = os.path.join(scratch, "frames")
+    schema = raw_readings.schema.add("_neg", "long")
+    for i, part in enumerate(parts):
+        os.symlink(part, os.path.join(src, f"f{i}"))
+        frames = ss.RowsFrameStream(spark, root, lateness=10**9)
+        run_until_caught_up(_stream_of(spark, src, schema), frames.process, os.path.join(scratch, "ck"))
+    frames.flush()
+    got = frames.rows()
+    want = s.rows_count_avg(s.readings(raw_readings))
+    assert_same_bag(spark_bag(got, want.columns), spark_bag(want), "rows frame stream")
