@@ -29,6 +29,13 @@ def _split_into_files(df, folder, n_parts, order_col):
     return paths
 
 
+def _with_neg(schema):
+    """A copy of ``schema`` with the ordering column added (``StructType.add`` would change it in place)."""
+    from pyspark.sql import types as T
+
+    return T.StructType([*schema.fields, T.StructField("_neg", T.LongType())])
+
+
 def _stream_of(spark, folder, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(folder, "*"))
 
@@ -85,7 +92,7 @@ def test_window_counts_count_late_rows(spark, raw_readings, scratch):
 
         write_batch(ss.window_partial_counts(batch.drop("_neg"), 10, 4), out, batch_id)
 
-    run_until_caught_up(_stream_of(spark, src, raw_readings.schema.add("_neg", "long")), process, os.path.join(scratch, "ck"))
+    run_until_caught_up(_stream_of(spark, src, _with_neg(raw_readings.schema)), process, os.path.join(scratch, "ck"))
     got = ss.final_window_counts(read_batches(spark, out))
     want = s.hop_counts(s.readings(raw_readings)).select("id", "count", "window_end")
     assert_same_bag(spark_bag(got), spark_bag(want), "hop")
@@ -158,7 +165,7 @@ def test_rows_frame_stream_orders_late_rows(spark, raw_readings, scratch):
     src = os.path.join(scratch, "src")
     os.makedirs(src)
     root = os.path.join(scratch, "frames")
-    schema = raw_readings.schema.add("_neg", "long")
+    schema = _with_neg(raw_readings.schema)
     for i, part in enumerate(parts):
         os.symlink(part, os.path.join(src, f"f{i}"))
         frames = ss.RowsFrameStream(spark, root, lateness=10**9)
