@@ -123,19 +123,17 @@ def find_candidates(df: DataFrame, text: str) -> DataFrame:
     return df.withColumns({f"_{k}": F.filter(f"_{k}", free) for k in LOOSE})
 
 
-def estimate_reliability(counts: dict[tuple[bool, ...], int], rounds: int = 50) -> tuple[float, list[tuple[float, float]]]:
+def estimate_reliability(counts: dict[tuple[bool, ...], int], rounds: int = 50) -> list[tuple[float, float]]:
     """Expectation-maximisation over vote patterns and their counts.
 
-    Returns the share of true spans and, per labeler, how often it votes yes on
-    true and on false spans. Starts from mostly reliable labelers; a few
-    imagined votes keep rates off 0 and 1.
+    Returns how often each labeler votes yes on true and on false spans. Starts
+    from mostly reliable labelers; a few imagined votes keep rates off 0 and 1.
     """
-    prior, rates = 0.5, [(0.8, 0.2)] * len(LABELERS)
+    rates = [(0.8, 0.2)] * len(LABELERS)
     for _ in range(rounds):
-        truth = {votes: posterior(votes, prior, rates) for votes in counts}
+        truth = {votes: posterior(votes, rates) for votes in counts}
         true = sum(n * truth[v] for v, n in counts.items())
         false = sum(counts.values()) - true
-        prior = (true + 1) / (true + false + 2)
         rates = [
             (
                 (sum(n * truth[v] for v, n in counts.items() if v[i]) + 8) / (true + 10),
@@ -143,12 +141,15 @@ def estimate_reliability(counts: dict[tuple[bool, ...], int], rounds: int = 50)
             )
             for i in range(len(LABELERS))
         ]
-    return prior, rates
+    return rates
 
 
-def posterior(votes: tuple[bool, ...], prior: float, rates: list[tuple[float, float]]) -> float:
-    """Probability that a span with these votes is personal data."""
-    odds = math.log(prior / (1 - prior))
+def posterior(votes: tuple[bool, ...], rates: list[tuple[float, float]]) -> float:
+    """Probability that a span with these votes is personal data.
+
+    Both outcomes are as likely beforehand: most candidates are strict ones, whose share of true spans says nothing about loose ones.
+    """
+    odds = 0.0
     for vote, (true, false) in zip(votes, rates):
         odds += math.log(true / false) if vote else math.log((1 - true) / (1 - false))
     return 1 / (1 + math.exp(-odds))
@@ -157,20 +158,19 @@ def posterior(votes: tuple[bool, ...], prior: float, rates: list[tuple[float, fl
 def train_classifier(counts: dict[tuple, int], rounds: int = 400) -> dict[str, list[float]]:
     """Per loose kind, a constant and weights of the votes: logistic regression on the estimated truth of all candidates.
 
-    ``counts`` is keyed by kind and votes. The kinds share the weights and have
+    ``counts`` is keyed by kind and votes; each pattern of votes teaches as much as any other. The kinds share the weights and have
     constants of their own, held near zero so that a kind without candidates is judged by votes alone.
     """
     pooled: dict[tuple[bool, ...], int] = {}
     for (_, *votes), n in counts.items():
         pooled[tuple(votes)] = pooled.get(tuple(votes), 0) + n
-    prior, rates = estimate_reliability(pooled)
-    total = max(1, sum(counts.values()))
+    rates = estimate_reliability(pooled)
     common, weights, own = 0.0, [0.0] * len(LABELERS), dict.fromkeys(KINDS, 0.0)
     for _ in range(rounds):
         slope, slopes, owns = 0.0, [0.01 * w for w in weights], {k: 0.05 * v for k, v in own.items()}
-        for (kind, *votes), n in counts.items():
+        for kind, *votes in counts:
             logit = common + own[kind] + sum(w for w, v in zip(weights, votes) if v)
-            error = (1 / (1 + math.exp(-logit)) - posterior(tuple(votes), prior, rates)) * n / total
+            error = (1 / (1 + math.exp(-logit)) - posterior(tuple(votes), rates)) / len(counts)
             slope += error
             owns[kind] += error
             slopes = [s + error * v for s, v in zip(slopes, votes)]
