@@ -30,14 +30,14 @@ from marten.sources.tables import read_table
 COMMON_GRAMS, COMMON_PER_BATCH = 50_000, 2_000
 #: Rows that share a column are paired up to this number, and tied together beyond it.
 PAIRED_ROWS = 32
-#: Added to the size in an entry whose column was tied.
-TIED = np.uint32(1 << 31)
 #: Leading columns of a row beyond the fewest possible, as a share of its size: more of them discard more pairs.
 EXTRA_COLUMNS = 0.05
-#: Entries of a column block; rows of a block of the second product.
-BLOCK_ENTRIES, BLOCK_ROWS = 1_000_000, 512
+#: Entries of the whole matrix per column block; rows of a block of the second product.
+BLOCK_ENTRIES, BLOCK_ROWS = 4_000_000, 512
 #: Bits of the filter that picks the texts the second product reads.
 FILTER_BITS = 1 << 24
+#: Rows of the group table up to which it is sent to every task; beyond it, sets are joined by a shuffle.
+SENT_ROWS = 1_000_000
 
 
 def _scan(n: int):
@@ -93,45 +93,50 @@ def _taken(size: np.ndarray, least: float) -> np.ndarray:
 
 
 def _spread(n: int, least: float, blocks: int, common: np.ndarray, rank: np.ndarray):
-    """Leading entries (column, row key, row size) by column block, packed; ties between rows of very common columns."""
+    """Leading columns by column block: per row its key, size and columns there. Also ties, and the columns they stand for."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, columns, keys, sizes = set(), [], [], []
+            rows = {}
             for s in shingle_sets(batch.column("text").to_pylist(), n):
-                key = _set_key(s)
-                if len(s) and key not in seen:
-                    seen.add(key)
-                    columns.append(_leading(s, common, rank, least))
-                    keys.append(key)
-                    sizes.append(len(s))
-            if not columns:
+                if len(s) and (key := _set_key(s)) not in rows:
+                    rows[key] = len(s), _leading(s, common, rank, least)
+            if not rows:
                 continue
-            repeat = [len(c) for c in columns]
-            column = np.concatenate(columns)
-            key, size = np.repeat(np.array(keys, np.int64), repeat), np.repeat(np.array(sizes, np.uint32), repeat)
+            keys, sizes = np.array(list(rows), np.int64), np.array([size for size, _ in rows.values()], np.uint32)
+            column = np.concatenate([c for _, c in rows.values()])
+            owner = np.repeat(np.arange(len(keys)), [len(c) for _, c in rows.values()])
             order = np.argsort(column, kind="stable")
-            column, key, size = column[order], key[order], size[order]
-            kept, heads, a, b = _tie(column, key, np.zeros(len(column), bool))
-            size[heads] |= TIED
-            column, key, size = column[kept], key[kept], size[kept]
-            block = ((column >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-            cuts = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
-            rows = [(i, x, y) for i, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if y > x]
-            ties = [b""] * len(rows)
-            ties[0] = np.stack([a, b]).tobytes()
-            yield _batch(
-                block=pa.array([i for i, _, _ in rows], pa.int32()),
-                columns=pa.array([column[x:y].tobytes() for _, x, y in rows], pa.binary()),
-                keys=pa.array([key[x:y].tobytes() for _, x, y in rows], pa.binary()),
-                sizes=pa.array([size[x:y].tobytes() for _, x, y in rows], pa.binary()),
-                ties=pa.array(ties, pa.binary()),
-            )
+            column, owner = column[order], owner[order]
+            kept, heads, a, b = _tie(column, owner, np.zeros(len(column), bool))
+            marked, ties = column[heads], np.stack([keys[a], keys[b]]).tobytes()
+            block = _block(column[kept], blocks)
+            # Within a block, entries lie by row, so that a row's key is written once.
+            order = np.lexsort((owner[kept], block))
+            column, owner, block = column[kept][order], owner[kept][order], block[order]
+            cuts, marks = (np.searchsorted(x, np.arange(blocks + 1)) for x in (block, _block(marked, blocks)))
+            out = []
+            for i in np.flatnonzero(np.diff(cuts)):
+                own, count = np.unique(owner[cuts[i] : cuts[i + 1]], return_counts=True)
+                parts = column[cuts[i] : cuts[i + 1]].astype(np.uint32), keys[own], sizes[own], count.astype(np.uint32)
+                mark = marked[marks[i] : marks[i + 1]].astype(np.uint32).tobytes()
+                out.append([int(i), *[x.tobytes() for x in parts], mark, b"" if out else ties])
+            kinds = [pa.int32()] + [pa.binary()] * 6
+            yield _batch(**{name: pa.array(c, kind) for name, c, kind in zip(_BLOCK, zip(*out), kinds)})
 
     return spread
 
 
-def _tie(column: np.ndarray, key: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, ...]:
+#: Columns of the packed blocks.
+_BLOCK = ("block", "columns", "keys", "sizes", "counts", "marks", "ties")
+
+
+def _block(column: np.ndarray, blocks: int) -> np.ndarray:
+    """The block of each column, by its upper half; blocks keep the lower half."""
+    return (((column >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int64)
+
+
+def _tie(column: np.ndarray, row: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, ...]:
     """Tie the rows of each column that too many rows share, or that is marked, to the column's first entry.
 
     Takes entries sorted by column. Returns the entries that stay, the first
@@ -142,7 +147,7 @@ def _tie(column: np.ndarray, key: np.ndarray, marked: np.ndarray) -> tuple[np.nd
     common = (length > PAIRED_ROWS) | (np.logical_or.reduceat(marked, first) if len(first) else False)
     head, tied = np.repeat(first, length), np.repeat(common, length)
     tied &= head != np.arange(len(column))
-    links = np.unique(np.stack([key[head[tied]], key[tied]]), axis=1) if tied.any() else np.empty((2, 0), np.int64)
+    links = np.unique(np.stack([row[head[tied]], row[tied]]), axis=1) if tied.any() else np.empty((2, 0), np.int64)
     return np.flatnonzero(~tied), first[common], links[0], links[1]
 
 
@@ -150,22 +155,21 @@ def _multiply(least: float):
     """Overlap counts of row pairs within a column block. Ties have count -1."""
 
     def multiply(table: pa.Table) -> pa.Table:
-        column, key, size = (
+        column, key, size, count, marks = (
             np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-            for c, kind in (("columns", np.uint64), ("keys", np.int64), ("sizes", np.uint32))
+            for c, kind in zip(_BLOCK[1:6], (np.uint32, np.int64, np.uint32, np.uint32, np.uint32))
         )
+        key, size = np.repeat(key, count), np.repeat(size, count).astype(np.int64)
         # Each batch wrote its ties as one row of left keys and one of right keys.
         parts = [np.frombuffer(t, np.int64).reshape(2, -1) for t in table.column("ties").to_pylist() if t]
-        tied = np.concatenate(parts, axis=1) if parts else np.empty((2, 0), np.int64)
-        # Of a row that several batches hold, a marked entry sorts last and stays.
-        order = np.lexsort((size, key, column))
+        order = np.lexsort((key, column))
         column, key, size = column[order], key[order], size[order]
-        last = np.ones(len(column), bool)
-        last[:-1] = (column[1:] != column[:-1]) | (key[1:] != key[:-1])
-        column, key, size = column[last], key[last], size[last]
-        kept, _, a, b = _tie(column, key, size >= TIED)
-        tied = np.concatenate([tied, np.stack([a, b])], axis=1)
-        column, key, size = column[kept], key[kept], (size[kept] & ~TIED).astype(np.int64)
+        new = np.ones(len(column), bool)  # several batches may hold the same row
+        new[1:] = (column[1:] != column[:-1]) | (key[1:] != key[:-1])
+        column, key, size = column[new], key[new], size[new]
+        kept, _, a, b = _tie(column, key, np.isin(column, marks))
+        tied = np.concatenate([*parts, np.stack([a, b])], axis=1)
+        column, key, size = column[kept], key[kept], size[kept]
         left, right = [], []
         at, step = np.arange(len(column)), 1
         while len(at := at[at + step < len(column)]) and len(at := at[column[at] == column[at + step]]):
@@ -294,7 +298,7 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text", n:
     sets = rows.where("size > 0").groupBy("key").agg(F.min("id").alias("node"))
     blocks = 8 + (rows.agg(F.sum("size")).first()[0] or 0) // BLOCK_ENTRIES
     entries = texts.select("text").mapInArrow(
-        _spread(n, least, blocks, grams, rank), "block int, columns binary, keys binary, sizes binary, ties binary"
+        _spread(n, least, blocks, grams, rank), "block int, " + ", ".join(f"{c} binary" for c in _BLOCK[1:])
     )
     counted = entries.groupBy("block").applyInArrow(_multiply(least), "a long, b long, size_a long, size_b long, shared long")
     counted = counted.groupBy("a", "b").agg(
@@ -315,8 +319,10 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text", n:
         _gather(n, _filter_words(groups)), "node long, grams binary"
     )
     own, other = F.col("own"), F.col("other")
+    members = groups.join(parts, "group")
+    members = F.broadcast(members) if groups.count() <= SENT_ROWS else members
     placed = (
-        chosen.join(groups.join(parts, "group"), "node")
+        chosen.join(members, "node")
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         .select("group", F.least(own, other).alias("i"), F.greatest(own, other).alias("j"), "own", "node", "grams")
