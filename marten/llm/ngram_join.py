@@ -27,9 +27,9 @@ from marten.session import checkpoint_root
 from marten.sources.tables import read_table
 
 #: N-grams known to be common, which go last in the column order. The order affects speed only.
-COMMON_GRAMS, COMMON_PER_BATCH = 50_000, 2_000
+COMMON_GRAMS, COMMON_PER_BATCH = 1_000_000, 50_000
 #: Rows that share a column are paired up to this number, and tied together beyond it.
-PAIRED_ROWS = 32
+PAIRED_ROWS = 64
 #: Leading columns of a row beyond the fewest possible, as a share of its size: more of them discard more pairs.
 EXTRA_COLUMNS = 0.05
 #: Entries of the whole matrix per column block; rows of a block of the second product.
@@ -52,7 +52,7 @@ def _scan(n: int):
                 sizes.append(len(s))
                 sets[key] = s
             grams, counts = np.unique(np.concatenate([*sets.values(), np.empty(0, np.uint64)]), return_counts=True)
-            often = np.flatnonzero(counts > 2)
+            often = np.flatnonzero(counts > 1)
             often = often[np.argsort(-counts[often], kind="stable")[:COMMON_PER_BATCH]]
             yield _batch(id=batch.column("id"), key=np.array(keys, np.int64), size=np.array(sizes, np.int64))
             yield _batch(id=pa.nulls(len(often), pa.int64()), key=grams[often].view(np.int64), size=counts[often].astype(np.int64))
