@@ -27,7 +27,9 @@ from marten.session import checkpoint_root
 from marten.sources.tables import read_table
 
 #: N-grams known to be common, which go last in the column order. The order affects speed only.
-COMMON_GRAMS, COMMON_PER_BATCH = 1_000_000, 50_000
+COMMON_GRAMS, COMMON_PER_BATCH = 1_000_000, 25_000
+#: Texts a task looks at together, which bounds its memory.
+BATCH_ROWS = 4_000
 #: Rows that share a column are paired up to this number, and tied together beyond it.
 PAIRED_ROWS = 64
 #: Leading columns of a row beyond the fewest possible, as a share of its size: more of them discard more pairs.
@@ -44,7 +46,7 @@ def _scan(n: int):
     """Per text its size and set key; per batch its most repeated n-grams (these rows have no id)."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             keys, sizes, sets = [], [], {}
             for s in shingle_sets(batch.column("text").to_pylist(), n):
                 key = _set_key(s)
@@ -60,6 +62,12 @@ def _scan(n: int):
     return scan
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+
+
 def _set_key(s: np.ndarray) -> int:
     """One 64-bit value for a sorted set."""
     if not len(s):
@@ -96,7 +104,7 @@ def _spread(n: int, least: float, blocks: int, common: np.ndarray, rank: np.ndar
     """Leading columns by column block: per row its key, size and columns there. Also ties, and the columns they stand for."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             rows = {}
             for s in shingle_sets(batch.column("text").to_pylist(), n):
                 if len(s) and (key := _set_key(s)) not in rows:
