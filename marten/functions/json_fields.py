@@ -22,13 +22,17 @@ _TRAILING_BRACE = r"\}[ \t\n\r]*$"
 def is_json_object(line: Column) -> Column:
     """True when ``line`` holds exactly one JSON object, else false (never NULL).
 
-    ``json_object_keys`` rejects arrays, ``null``, scalars, truncated text and
-    missing colons; the brace anchors reject text after the object.
+    The line must fit between two fields of a larger object and add none of its
+    own, which rejects truncated text, text after the object and a second
+    object. The braces reject arrays, ``null`` and scalars. Spark's parser also
+    takes single quotes for double ones, so lines with any are parsed strictly.
     """
+    framed = F.concat(F.lit('{"before":'), line, F.lit(',"after":0}'))
     return F.coalesce(
-        F.json_object_keys(line).isNotNull()
-        & line.rlike(_LEADING_BRACE)
-        & line.rlike(_TRAILING_BRACE),
+        line.rlike(_LEADING_BRACE)
+        & line.rlike(_TRAILING_BRACE)
+        & (F.size(F.json_object_keys(framed)) == 2)
+        & (~line.contains("'") | F.try_parse_json(line).isNotNull()),
         F.lit(False),
     )
 
@@ -41,9 +45,9 @@ def json_text_fields(line: Column, keys: Iterable[str]) -> Column:
 
 def int_field(text: Column) -> Column:
     """Integer rule: missing, null or empty gives 0; an integer or quoted integer
-    gives its value; anything else (``"x7"``, fractions, overflow) gives NULL."""
+    gives its value; anything else (``"x7"``, ``" 7"``, ``7.0``, overflow) gives NULL."""
     return (
         F.when(text.isNull() | (text == F.lit("")), F.lit(0))
-        .otherwise(text.try_cast(T.IntegerType()))
+        .when(text.rlike("^[+-]?[0-9]+$"), text.try_cast(T.IntegerType()))
         .cast(T.IntegerType())
     )

@@ -14,6 +14,7 @@ def write_partitions(
     path: str,
     partition_by: Sequence[str] = (),
     compression: str = DEFAULT_COMPRESSION,
+    whole: bool = False,
 ) -> None:
     """Write ``df`` as compressed Parquet under ``path``, partitioned by ``partition_by``.
 
@@ -21,12 +22,14 @@ def write_partitions(
     (dynamic overwrite), others keep their files. Rows are rebalanced on the
     partition columns first: adaptive execution merges small partitions into
     few files and splits a skewed partition over several writers.
+
+    With ``whole``, the rows replace the table: partitions without new rows go.
     """
     cols = list(partition_by)
     staged = df.hint("rebalance", *cols) if cols else df.hint("rebalance")
     writer = (
         staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .option("compression", compression)
     )
     if cols:

@@ -92,8 +92,8 @@ def log_topic_hourly_counts(lines: DataFrame) -> DataFrame:
 
 
 def write_by_topic(df: DataFrame, path: str) -> None:
-    """Write routed lines with one folder per topic."""
-    write_partitions(df, path, ("topic",))
+    """Write routed lines with one folder per topic, in place of all earlier ones."""
+    write_partitions(df, path, ("topic",), whole=True)
 
 
 # Jobs over a folder of raw tables -------------------------------------------

@@ -24,7 +24,6 @@ from marten.functions import (
     redact,
     regsource_name,
 )
-from marten.operators.parallel import spread
 from marten.operators.writers import write_partitions
 from marten.session import configure, output_path
 from marten.sources import read_table
@@ -126,11 +125,7 @@ def rejected_lines(lines: DataFrame, column: str = "line") -> DataFrame:
 def _typed(spec: DetailTable, lines: DataFrame, column: str) -> DataFrame:
     read_cols = [c for c in spec.columns if c not in _DERIVED]
     fields = json_text_fields(F.col(column), [spec.key(c) for c in read_cols])
-    source = lines.select(column)
-    if spec.is_fact:
-        # Fact logs grow with the business; spread a small, unsplit input before parsing.
-        source = spread(source)
-    parsed = json_object_lines(source, column).select(fields.alias("j"))
+    parsed = json_object_lines(lines.select(column), column).select(fields.alias("j"))
 
     def value(c: str) -> Column:
         text = F.col("j").getField(spec.key(c))
@@ -253,8 +248,8 @@ def quarantine_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def write_quarantine(df: DataFrame, quarantine_dir: str) -> None:
-    """Write rejected lines as text-bearing Parquet, one folder per log."""
-    write_partitions(df, quarantine_dir, ("log_name",))
+    """Write rejected lines as text-bearing Parquet, one folder per log, in place of all earlier ones."""
+    write_partitions(df, quarantine_dir, ("log_name",), whole=True)
 
 
 # Jobs over a folder of raw tables -------------------------------------------

@@ -271,8 +271,8 @@ def avg_changelog(
 
     The first reading adds its average; a later one that changes the average
     withdraws the old and adds the new one; an unchanged average emits
-    nothing. Sums are exact decimals, so an unchanged average is detected
-    exactly. ``carry`` (``id, total, n`` of earlier input) continues the averages.
+    nothing. Whether it changed is told from exact decimals: a reading leaves
+    the average as it is only if it equals it. ``carry`` (``id, total, n`` of earlier input) continues the averages.
     """
     x = _valid_readings(r).select(
         "id", "ts", "temperature",
@@ -292,13 +292,15 @@ def avg_changelog(
             "_cp": Prefix("sum", "_w", inclusive=False),
         },
     ).where(F.col("_phase") == 1)
-    new = F.col("_s") / F.col("_c")
-    old = F.col("_sp") / F.col("_cp")
+    new = F.col("_s").cast("double") / F.col("_c")
+    old = F.col("_sp").cast("double") / F.col("_cp")
+    # These types keep all ten decimals in the product.
+    changed = F.col("_x").cast("decimal(25,10)") * F.col("_cp").cast("decimal(12,0)") != F.col("_sp")
     first = F.coalesce(F.col("_cp"), F.lit(0)) == 0
     change = lambda is_add, v: F.struct(F.lit(is_add).alias("is_add"), v.cast("double").alias("avg_temp"))
     rows = (
         F.when(first, F.array(change(True, new)))
-        .when(new != old, F.array(change(False, old), change(True, new)))
+        .when(changed, F.array(change(False, old), change(True, new)))
         .otherwise(F.array().cast("array<struct<is_add:boolean,avg_temp:double>>"))
     )
     return p.select("id", F.inline(rows)).select("is_add", "id", "avg_temp")

@@ -21,28 +21,19 @@ SENSOR_CSV_SCHEMA = T.StructType(
 )
 
 
-def _strict_number(text, type_name: str):
-    # ANSI cast raises on text that is not a number; the explicit check also
-    # covers sessions running without ANSI mode.
-    value = text.try_cast(type_name)
-    return F.when(
-        value.isNull(),
-        F.raise_error(F.concat(F.lit("malformed sensor field: "), F.coalesce(text, F.lit("<missing>")))),
-    ).otherwise(value)
-
-
 def parse_sensor_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """Parse ``id,timestamp,temperature`` lines under :data:`SENSOR_CSV_SCHEMA`."""
     parts = F.split(F.col(column), ",", -1)
-    checked = F.when(
-        F.size(parts) < 3,
-        F.raise_error(F.concat(F.lit("short sensor line: "), F.col(column))),
-    ).otherwise(parts)
-    return lines.select(checked.alias("_p")).select(
-        F.col("_p")[0].alias("id"),
-        _strict_number(F.col("_p")[1], "bigint").cast(T.LongType()).alias("timestamp"),
-        _strict_number(F.col("_p")[2], "double").cast(T.DoubleType()).alias("temperature"),
+    parsed = lines.select(
+        F.col(column).alias("_line"),
+        F.get(parts, 0).alias("id"),
+        F.get(parts, 1).try_cast(T.LongType()).alias("timestamp"),
+        F.get(parts, 2).try_cast(T.DoubleType()).alias("temperature"),
     )
+    # A filter is evaluated whichever columns the caller uses.
+    whole = F.col("timestamp").isNotNull() & F.col("temperature").isNotNull()
+    error = F.raise_error(F.concat(F.lit("malformed sensor line: "), F.col("_line"))).cast("boolean")
+    return parsed.where(F.when(whole, F.lit(True)).otherwise(error)).drop("_line")
 
 
 def read_sensor_csv(spark: SparkSession, path: str) -> DataFrame:

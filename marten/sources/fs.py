@@ -22,11 +22,3 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     hpath, fs = _fs(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
-
-def total_size(spark: SparkSession, paths: list[str]) -> int:
-    """Total size in bytes of the files at ``paths``."""
-    total = 0
-    for p in paths:
-        hpath, fs = _fs(spark, p)
-        total += int(fs.getFileStatus(hpath).getLen())
-    return total

@@ -1,11 +1,10 @@
 """Hot-items ranking over the click stream, each window emitted once.
 
 Every micro-batch adds its per-``(item, pane)`` click counts to a counts
-table. Event time progresses with the largest click time seen; a window is
-ranked and emitted once that time, minus the allowed lateness, has passed
-its end. When the input is exhausted, :func:`flush` emits the windows still
-open. A micro-batch's counts are in place before any window it touches is
-ranked, so clicks that arrive within the allowed lateness are counted.
+table. When the input is exhausted, :meth:`HotItemsStream.flush` ranks the
+windows still open; by default that is all of them. With an allowed lateness,
+windows are ranked as event time passes them by as much. A micro-batch's counts
+are in place before any window it touches is ranked.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from marten.operators.panes import pane_of, pane_seconds, seconds_to_timestamp,
 from marten.plans.hot_items import DEFAULT_N, DEFAULT_SIZE, DEFAULT_SLIDE, clicks, rank_items
 from marten.streaming.runner import CarriedState, read_batches, write_batch
 
-DEFAULT_LATENESS = 3600
-
 _STATE_SCHEMA = T.StructType(
     [
         T.StructField("max_ts", T.LongType(), True),
@@ -34,7 +31,13 @@ _ALL = 2**62
 
 
 class HotItemsStream:
-    """State, counts and rankings of one hot-items stream under ``root``."""
+    """State, counts and rankings of one hot-items stream under ``root``.
+
+    A window is ranked once. By default that is when the input ends, at
+    :meth:`flush`, so clicks count however late they are. With ``lateness``, it
+    is when the largest event time seen is that many seconds past the window's
+    end, and later clicks no longer change it.
+    """
 
     def __init__(
         self,
@@ -43,7 +46,7 @@ class HotItemsStream:
         n: int = DEFAULT_N,
         size: int = DEFAULT_SIZE,
         slide: int = DEFAULT_SLIDE,
-        lateness: int = DEFAULT_LATENESS,
+        lateness: int | None = None,
     ):
         self.spark = spark
         self.n, self.size, self.slide, self.lateness = n, size, slide, lateness
@@ -87,6 +90,8 @@ class HotItemsStream:
         """``foreachBatch`` function."""
         if batch_id <= self.state.last_batch():
             return
+        if self._clock()[1] >= _ALL:
+            raise RuntimeError("the rankings are final: start a new stream for further clicks")
         c = clicks(batch)
         g = pane_seconds(self.size, self.slide)
         panes = c.groupBy("item_id", pane_of(F.col("ts"), self.size, self.slide).alias("_pane")).agg(
@@ -97,7 +102,7 @@ class HotItemsStream:
         batch_max = c.agg(F.max("ts")).collect()[0][0]
         if batch_max is not None:
             max_ts = max(max_ts, int(batch_max))
-        ready = max_ts - self.lateness if max_ts > _NEVER else _NEVER
+        ready = max_ts - self.lateness if self.lateness is not None and max_ts > _NEVER else _NEVER
         if ready > emitted:
             self._emit(emitted, ready, batch_id)
             emitted = ready

@@ -69,7 +69,7 @@ def sensor_top2_changelog_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return run_stateful(spark, raw_dir, "sensor_top2_changelog", ss.top2_changelog_step, _SCHEMAS["top2"])
 
 
-def sensor_rows_count_avg_stream_job(spark: SparkSession, raw_dir: str, lateness: int = 3600) -> DataFrame:
+def sensor_rows_count_avg_stream_job(spark: SparkSession, raw_dir: str, lateness: int | None = None) -> DataFrame:
     """Per-reading count and mean over it and the two before it, released in event-time order."""
     configure(spark)
     out, _, checkpoint = _folders(spark, "sensor_rows_count_avg_stream")

@@ -56,15 +56,16 @@ def with_processing_time(stream: DataFrame) -> DataFrame:
 class RowsFrameStream:
     """Per-reading frame counts and means over a stream, released in event-time order.
 
-    Readings wait in a pending table until the largest event time seen,
-    minus ``lateness`` seconds, passes them; released readings are framed in
+    Readings wait in a pending table until the input ends or, with ``lateness``,
+    until the largest event time seen is that many seconds past them; readings
+    later than that have frames of their own. Released readings are framed in
     reading order after the last two released readings of their sensor.
     :meth:`flush` releases what is still pending when the input ends. Pending
     readings and the last two released per sensor are carried from one
     micro-batch to the next as a table, never held in memory.
     """
 
-    def __init__(self, spark, root: str, lateness: int = 3600):
+    def __init__(self, spark, root: str, lateness: int | None = None):
         import posixpath
 
         from marten.streaming.runner import CarriedState
@@ -102,7 +103,7 @@ class RowsFrameStream:
         if seen is None:
             self._release(pool, tail, pool.limit(0), batch_id, batch_id)
             return
-        mark = F.lit(int(seen) - self.lateness)
+        mark = F.lit(int(seen) - self.lateness if self.lateness is not None else -(2**63))
         self._release(pool.where(F.col("ts") <= mark), tail, pool.where(F.col("ts") > mark), batch_id, batch_id)
 
     def flush(self) -> None:
