@@ -14,7 +14,7 @@ from marten.functions.strings import (
     split_pieces,
     utf16_length,
 )
-from marten.functions.time import day_to_iso, epoch_seconds_to_ts, epoch_millis_to_ts
+from marten.functions.time import day_to_iso, epoch_millis_to_ts, epoch_seconds_to_ts, parse_day
 
 __all__ = [
     "regsource_name",
@@ -32,6 +32,7 @@ __all__ = [
     "split_pieces",
     "utf16_length",
     "day_to_iso",
+    "parse_day",
     "epoch_seconds_to_ts",
     "epoch_millis_to_ts",
 ]

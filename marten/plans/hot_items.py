@@ -53,6 +53,16 @@ def hot_items_topn(
     return rank_items(item_window_counts(c, size, slide), n)
 
 
+def hot_category_topn(
+    behavior: DataFrame, n: int = DEFAULT_N, size: int = DEFAULT_SIZE, slide: int = DEFAULT_SLIDE
+) -> DataFrame:
+    """Top ``n`` categories of every sliding window, ties by smaller id; clicks without a category are left out."""
+    in_category = (F.col("behavior") == F.lit(CLICK)) & F.col("category_id").isNotNull()
+    counts = sliding_counts(behavior.where(in_category), ["category_id"], "ts", size, slide)
+    order = [F.col("count").desc(), F.col("category_id").asc()]
+    return top_n(counts, ["window_end"], order, n).select("window_end", "rank", "category_id", "count")
+
+
 def report_text(window_end: Column, ranked: Column) -> Column:
     """Report of one window: a time header, one line per ranked item, a rule."""
     header = F.concat(F.lit("Window end: "), F.date_format(window_end, "yyyy-MM-dd HH:mm:ss"))
@@ -144,6 +154,12 @@ def hot_items_topn_job(spark: SparkSession, raw_dir: str, **params) -> DataFrame
     return hot_items_topn(_clicks(spark, raw_dir), **params)
 
 
+def hot_category_topn_job(spark: SparkSession, raw_dir: str, **params) -> DataFrame:
+    """Top N categories per sliding window."""
+    configure(spark)
+    return hot_category_topn(read_table(spark, raw_dir, "user_behavior"), **params)
+
+
 def hot_items_report_job(
     spark: SparkSession, raw_dir: str, n: int = DEFAULT_N, size: int = DEFAULT_SIZE, slide: int = DEFAULT_SLIDE
 ) -> DataFrame:

@@ -206,6 +206,21 @@ def hop_top_sensor(r: DataFrame, n: int = 1, size: int = 10, slide: int = 4) ->
     )
 
 
+def gap_alerts(r: DataFrame, gap: int = 600, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Readings more than ``gap`` seconds after the previous reading of their sensor.
+
+    Of several readings at one time only the first in reading order can follow a
+    gap, so each sensor and time is reduced to that one before the ordered scan.
+    """
+    firsts = r.groupBy("id", "ts").agg(F.min(F.struct("temperature")).alias("_first"))
+    before = {"prev_ts": Prefix("max", "ts", inclusive=False)}
+    scanned = prefix_aggregates(firsts, ["id"], (SortKey("ts"),), _bucket(bucket_seconds), before)
+    seconds = F.col("ts") - F.col("prev_ts")
+    return scanned.where(seconds > F.lit(gap)).select(
+        "id", "ts", F.col("_first.temperature").alias("temperature"), "prev_ts", seconds.alias("gap_seconds")
+    )
+
+
 # Changelogs: the batch form of running results over a stream -----------------
 
 
@@ -411,6 +426,7 @@ sensor_hourly_stats_job = _job(hourly_stats, "Hourly readings and temperature su
 sensor_quantiles_approx_job = _job(quantiles_approx, "Approximate median and p95 per sensor.")
 sensor_filter_select_job = _job(filter_select, "One sensor's id and temperature readings.")
 sensor_hop_top_sensor_job = _job(hop_top_sensor, "Busiest sensors of each sliding 10-second window.")
+sensor_gap_alerts_job = _job(gap_alerts, "Readings that follow a long silence of their sensor.")
 sensor_count_changelog_batch_job = _job(count_changelog, "Running count changelog per sensor.")
 sensor_avg_changelog_batch_job = _job(avg_changelog, "Running average changelog per sensor.")
 sensor_top2_changelog_batch_job = _job(top2_changelog, "Running top-two changelog per sensor.")
