@@ -340,11 +340,14 @@ def payment_history_merge_job(spark: SparkSession, raw_dir: str, day: str = DEFA
 
 
 def payment_history_replay_job(
-    spark: SparkSession, raw_dir: str, first: str = "20240101", last: str = "20240131"
+    spark: SparkSession, raw_dir: str, first: str = "20240101", last: str = "20240131", run: str | None = None
 ) -> DataFrame:
-    """Build the history day by day from an empty store; return the final history."""
+    """Build the history day by day; return the final history.
+
+    Called with the name of an earlier ``run``, it goes on after the last day that run merged.
+    """
     configure(spark)
-    store = HistoryStore(spark, _history_root(spark, posixpath.join("payment_history_replay", run_id())))
+    store = HistoryStore(spark, _history_root(spark, posixpath.join("payment_history_replay", run or run_id())))
     return replay(store, detail_tables(spark, raw_dir), business_days(first, last))
 
 

@@ -81,61 +81,19 @@ def id_hash(r: DataFrame, factor: float = DEFAULT_HASH_FACTOR) -> DataFrame:
     return r.select("id", "ts", scaled_string_hash(F.col("id"), factor).alias("hash_code"))
 
 
-#: Lowest bucket, for rows carried over from earlier input.
-_CARRY_BUCKET = -(2**62)
-
-
-def _phased(r: DataFrame, carry: DataFrame | None, cols: list[str]) -> DataFrame:
-    """Rows tagged ``_phase`` 1, after carried-over rows tagged 0 when ``carry`` is given."""
-    rows = r.select(*cols, F.lit(1).alias("_phase"))
-    if carry is not None:
-        types = dict(rows.dtypes)
-        carried = [
-            F.col(c) if c in carry.columns else F.lit(None).cast(types[c]).alias(c) for c in cols
-        ]
-        rows = carry.select(*carried, F.lit(0).alias("_phase")).unionByName(rows)
-    return rows
-
-
-def _phased_bucket(bucket_seconds: int) -> Column:
-    return F.when(F.col("_phase") == 0, F.lit(_CARRY_BUCKET)).otherwise(_bucket(bucket_seconds))
-
-
-_PHASED_ORDER = (SortKey("_phase"), *READING_ORDER)
-
-
-def rows_count_avg(
-    r: DataFrame,
-    preceding: int = 2,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    carry: DataFrame | None = None,
-) -> DataFrame:
-    """Per reading: rows and mean temperature over it and the ``preceding`` readings before it.
-
-    ``carry`` holds readings that precede all of ``r`` (the tail of earlier
-    input); they frame the first readings of ``r`` but are not returned.
-    """
-    cols = ["id", "ts", "temperature"]
-    framed = rows_frame(
-        _phased(r, carry, cols),
+def rows_count_avg(r: DataFrame, preceding: int = 2, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per reading: rows and mean temperature over it and the ``preceding`` readings before it."""
+    return rows_frame(
+        r.select("id", "ts", "temperature"),
         ["id"],
-        _PHASED_ORDER,
-        _phased_bucket(bucket_seconds),
+        READING_ORDER,
+        _bucket(bucket_seconds),
         preceding,
         {
             "cnt": lambda w: F.count(F.lit(1)).over(w),
             "avg_temp": lambda w: F.avg("temperature").over(w),
         },
     )
-    return framed.where(F.col("_phase") == 1).drop("_phase")
-
-
-def last_readings(r: DataFrame, n: int = 2, carry: DataFrame | None = None) -> DataFrame:
-    """Each sensor's last ``n`` readings in reading order, after ``carry``."""
-    rows = _phased(r, carry, ["id", "ts", "temperature"])
-    return top_n(rows, ["id"], [k.backward() for k in _PHASED_ORDER], n).select(
-        "id", "ts", "temperature"
-    )
 
 
 def hourly_stats(r: DataFrame) -> DataFrame:
@@ -279,34 +237,31 @@ def _valid_readings(r: DataFrame) -> DataFrame:
 _SUM_TYPE = T.DecimalType(28, 10)
 
 
-def avg_changelog(
-    r: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, carry: DataFrame | None = None
-) -> DataFrame:
+def avg_changelog(r: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Running average per sensor as withdrawals and additions, in reading order.
 
     The first reading adds its average; a later one that changes the average
     withdraws the old and adds the new one; an unchanged average emits
     nothing. Whether it changed is told from exact decimals: a reading leaves
-    the average as it is only if it equals it. ``carry`` (``id, total, n`` of earlier input) continues the averages.
+    the average as it is only if it equals it.
     """
     x = _valid_readings(r).select(
         "id", "ts", "temperature",
         F.col("temperature").cast(_SUM_TYPE).alias("_x"),
         F.lit(1).cast("bigint").alias("_w"),
     )
-    x = _phased_avg(x, carry) if carry is not None else x.withColumn("_phase", F.lit(1))
     p = prefix_aggregates(
         x,
         ["id"],
-        _PHASED_ORDER,
-        _phased_bucket(bucket_seconds),
+        READING_ORDER,
+        _bucket(bucket_seconds),
         {
             "_s": Prefix("sum", "_x"),
             "_c": Prefix("sum", "_w"),
             "_sp": Prefix("sum", "_x", inclusive=False),
             "_cp": Prefix("sum", "_w", inclusive=False),
         },
-    ).where(F.col("_phase") == 1)
+    )
     new = F.col("_s").cast("double") / F.col("_c")
     old = F.col("_sp").cast("double") / F.col("_cp")
     # These types keep all ten decimals in the product.
@@ -321,47 +276,20 @@ def avg_changelog(
     return p.select("id", F.inline(rows)).select("is_add", "id", "avg_temp")
 
 
-def _phased_avg(x: DataFrame, carry: DataFrame) -> DataFrame:
-    carried = carry.select(
-        "id",
-        F.lit(None).cast("bigint").alias("ts"),
-        F.lit(None).cast("double").alias("temperature"),
-        F.col("total").cast(_SUM_TYPE).alias("_x"),
-        F.col("n").cast("bigint").alias("_w"),
-        F.lit(0).alias("_phase"),
-    )
-    return carried.unionByName(x.withColumn("_phase", F.lit(1)))
-
-
-def running_totals(r: DataFrame, carry: DataFrame | None = None) -> DataFrame:
-    """``id, total, n`` of valid temperatures after ``r``, continuing from ``carry``."""
-    x = _valid_readings(r).select(
-        "id", F.col("temperature").cast(_SUM_TYPE).alias("total"), F.lit(1).cast("bigint").alias("n")
-    )
-    if carry is not None:
-        x = x.unionByName(carry.select("id", F.col("total").cast(_SUM_TYPE), F.col("n").cast("bigint")))
-    return x.groupBy("id").agg(
-        F.sum("total").cast(_SUM_TYPE).alias("total"), F.sum("n").cast("bigint").alias("n")
-    )
-
-
-def top2_changelog(
-    r: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, carry: DataFrame | None = None
-) -> DataFrame:
+def top2_changelog(r: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """The two highest temperatures per sensor as a changelog of ranked rows, in reading order.
 
     After each reading, for each rank whose value changed, the old value is
     withdrawn (when the rank existed) and the new one added. The second
     highest value of a prefix is the running maximum of
     ``min(x_j, max of the values before j)``, so both ranks are running maxima.
-    ``carry`` (``id, temperature``: the top two of earlier input) continues the lists.
     """
-    x = _phased(_valid_readings(r), carry, ["id", "ts", "temperature"])
-    bucket = _phased_bucket(bucket_seconds)
+    x = _valid_readings(r).select("id", "ts", "temperature")
+    bucket = _bucket(bucket_seconds)
     p1 = prefix_aggregates(
         x,
         ["id"],
-        _PHASED_ORDER,
+        READING_ORDER,
         bucket,
         {"_top1": Prefix("max", "temperature"), "_prev1": Prefix("max", "temperature", inclusive=False)},
     )
@@ -371,10 +299,10 @@ def top2_changelog(
     p2 = prefix_aggregates(
         p1,
         ["id"],
-        _PHASED_ORDER,
+        READING_ORDER,
         bucket,
         {"_top2": Prefix("max", "_y"), "_prev2": Prefix("max", "_y", inclusive=False)},
-    ).where(F.col("_phase") == 1)
+    )
 
     def changes(rank: int, new: str, old: str) -> Column:
         item = lambda is_add, v: F.struct(
@@ -392,14 +320,6 @@ def top2_changelog(
     return p2.select("id", F.inline(rows)).select("is_add", "id", "temperature", "rank")
 
 
-def top2_values(r: DataFrame, carry: DataFrame | None = None) -> DataFrame:
-    """``id, temperature``: each sensor's two highest valid temperatures after ``r`` and ``carry``."""
-    x = _valid_readings(r).select("id", "temperature")
-    if carry is not None:
-        x = x.unionByName(carry.select("id", "temperature"))
-    return top_n(x, ["id"], [F.col("temperature").desc()], 2).select("id", "temperature")
-
-
 # Jobs over a folder of raw tables -------------------------------------------
 
 

@@ -25,6 +25,8 @@ _STATE_SCHEMA = T.StructType(
         T.StructField("emitted_until", T.LongType(), True),
     ]
 )
+_COUNTS_SCHEMA = "item_id bigint, _pane bigint, _n bigint, _day bigint"
+_RANKINGS_SCHEMA = "window_end timestamp, rank int, item_id bigint, count bigint"
 _NEVER = -(2**62)
 _DAY = 86400
 _ALL = 2**62
@@ -63,9 +65,7 @@ class HotItemsStream:
 
     def _emit(self, after: int, until: int, batch_id: int) -> None:
         """Rank windows ending in ``(after, until]`` from all counts so far."""
-        counts = read_batches(self.spark, self.counts_path)
-        if counts is None:
-            return
+        counts = read_batches(self.spark, self.counts_path, _COUNTS_SCHEMA)
         g = pane_seconds(self.size, self.slide)
         first_pane = (after - self.size) // g if after > _NEVER else _NEVER
         last_pane = until // g if until < _ALL else _ALL
@@ -124,9 +124,4 @@ class HotItemsStream:
 
     def rankings(self) -> DataFrame:
         """All emitted rankings: ``window_end, rank, item_id, count``."""
-        df = read_batches(self.spark, self.rankings_path)
-        if df is None:
-            return self.spark.createDataFrame(
-                [], "window_end timestamp, rank int, item_id bigint, count bigint"
-            )
-        return df.select("window_end", "rank", "item_id", "count")
+        return read_batches(self.spark, self.rankings_path, _RANKINGS_SCHEMA)

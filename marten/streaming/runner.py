@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from marten.operators.snapshots import SnapshotStore
 from marten.sources.fs import exists
@@ -30,11 +31,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """All micro-batch rows written under ``path`` (batch id dropped), or None if none."""
+def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """All micro-batch rows written under ``path``; none if nothing was written yet."""
     if not exists(spark, path):
-        return None
-    return spark.read.parquet(path).drop(BATCH_COL)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop(BATCH_COL)
 
 
 class CarriedState:
@@ -78,15 +79,21 @@ def stateful_batches(
     return process
 
 
+def start_batches(
+    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Start ``process`` over the micro-batches of ``stream``.
+
+    With ``every`` (such as ``"10 seconds"``) the query looks for new data at
+    that interval until it is stopped; without, it ends with the data present.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
 def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Run ``process`` over every micro-batch of the data available now, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    start_batches(stream, process, checkpoint).awaitTermination()
 
 
 def run_file_sink(
@@ -106,12 +113,3 @@ def run_file_sink(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.start().awaitTermination()
-
-
-def sink_paths(root: str) -> tuple[str, str, str]:
-    """``(output, state, checkpoint)`` folders of one stateful stream under ``root``."""
-    return (
-        posixpath.join(root, "output"),
-        posixpath.join(root, "state"),
-        posixpath.join(root, "checkpoint"),
-    )

@@ -1,10 +1,7 @@
-"""Streaming sensor queries: changelogs, window counts, row frames, processing time.
+"""Steps of the streaming sensor queries: running counts, window counts, processing time.
 
-Each ``*_step`` maps one micro-batch of readings ``(id, ts, temperature)``
-and the state carried from earlier micro-batches to the micro-batch's output
-and the new state. Within a micro-batch, readings of a sensor are taken in
-reading order (event time, then temperature); micro-batches follow each
-other in arrival order.
+Counts do not depend on the order of readings, so a micro-batch can add its own
+to what earlier ones counted.
 """
 
 from __future__ import annotations
@@ -17,25 +14,11 @@ from marten.plans import sensors
 
 
 def count_changelog_step(batch: DataFrame, carry: DataFrame | None):
+    """A micro-batch's count changes after the counts carried over, and the counts to carry on."""
     r = sensors.readings(batch)
     return sensors.count_changelog(r, carry=carry), sensors.running_counts(r, carry)
 
 
-def avg_changelog_step(batch: DataFrame, carry: DataFrame | None):
-    r = sensors.readings(batch)
-    return sensors.avg_changelog(r, carry=carry), sensors.running_totals(r, carry)
-
-
-def top2_changelog_step(batch: DataFrame, carry: DataFrame | None):
-    r = sensors.readings(batch)
-    return sensors.top2_changelog(r, carry=carry), sensors.top2_values(r, carry)
-
-
-def rows_count_avg_step(batch: DataFrame, carry: DataFrame | None):
-    r = sensors.readings(batch)
-    return sensors.rows_count_avg(r, carry=carry), sensors.last_readings(r, 2, carry)
-
-
 def window_partial_counts(batch: DataFrame, size: int, slide: int) -> DataFrame:
     """One micro-batch's readings per sensor and window, to be summed across micro-batches."""
     return sliding_counts(sensors.readings(batch), ["id"], "ts", size, slide)
@@ -51,75 +34,3 @@ def final_window_counts(partials: DataFrame) -> DataFrame:
 def with_processing_time(stream: DataFrame) -> DataFrame:
     """Readings stamped with the wall-clock time of the micro-batch that processes them."""
     return sensors.readings(stream).withColumn("pt", F.current_timestamp())
-
-
-class RowsFrameStream:
-    """Per-reading frame counts and means over a stream, released in event-time order.
-
-    Readings wait in a pending table until the input ends or, with ``lateness``,
-    until the largest event time seen is that many seconds past them; readings
-    later than that have frames of their own. Released readings are framed in
-    reading order after the last two released readings of their sensor.
-    :meth:`flush` releases what is still pending when the input ends. Pending
-    readings and the last two released per sensor are carried from one
-    micro-batch to the next as a table, never held in memory.
-    """
-
-    def __init__(self, spark, root: str, lateness: int | None = None):
-        import posixpath
-
-        from marten.streaming.runner import CarriedState
-
-        self.spark = spark
-        self.lateness = lateness
-        self.out_path = posixpath.join(root, "output")
-        self.state = CarriedState(spark, posixpath.join(root, "state"))
-
-    def _carry(self):
-        carry = self.state.read()
-        if carry is None:
-            empty = self.spark.createDataFrame([], "id string, ts bigint, temperature double, kind string")
-            return empty, empty
-        return carry.where(F.col("kind") == "tail"), carry.where(F.col("kind") == "pending")
-
-    def _release(self, ready: DataFrame, tail: DataFrame, wait: DataFrame, batch_id: int, label: int) -> None:
-        from marten.streaming.runner import write_batch
-
-        cols = ["id", "ts", "temperature"]
-        write_batch(sensors.rows_count_avg(ready.select(*cols), carry=tail.select(*cols)), self.out_path, batch_id)
-        new_tail = sensors.last_readings(ready.select(*cols), 2, carry=tail.select(*cols))
-        state = new_tail.withColumn("kind", F.lit("tail")).unionByName(
-            wait.select(*cols).withColumn("kind", F.lit("pending"))
-        )
-        self.state.commit(state, label)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` function."""
-        if batch_id <= self.state.last_batch():
-            return
-        tail, pending = self._carry()
-        pool = pending.select("id", "ts", "temperature").unionByName(sensors.readings(batch))
-        seen = pool.select("ts").unionByName(tail.select("ts")).agg(F.max("ts")).collect()[0][0]
-        if seen is None:
-            self._release(pool, tail, pool.limit(0), batch_id, batch_id)
-            return
-        mark = F.lit(int(seen) - self.lateness if self.lateness is not None else -(2**63))
-        self._release(pool.where(F.col("ts") <= mark), tail, pool.where(F.col("ts") > mark), batch_id, batch_id)
-
-    def flush(self) -> None:
-        """Release every pending reading; call when the input is exhausted."""
-        last = self.state.last_batch()
-        tail, pending = self._carry()
-        if pending.limit(1).count() == 0:
-            return
-        self._release(pending, tail, pending.limit(0), -(last + 2), last)
-
-    def rows(self) -> DataFrame:
-        from marten.streaming.runner import read_batches
-
-        out = read_batches(self.spark, self.out_path)
-        if out is None:
-            return self.spark.createDataFrame(
-                [], "id string, ts bigint, temperature double, cnt bigint, avg_temp double"
-            )
-        return out

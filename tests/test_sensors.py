@@ -39,7 +39,7 @@ def test_changelogs(readings, rows, bucket):
     assert_same_bag(spark_bag(s.top2_changelog(readings, bucket_seconds=bucket)), bag(tops), "top2")
 
 
-def test_changelog_with_carry_continues(spark, readings):
+def test_count_changelog_continues(spark, readings):
     first = readings.where(F.col("ts") < 1709272800)
     second = readings.where(F.col("ts") >= 1709272800)
     whole = spark_bag(s.count_changelog(readings))
@@ -47,21 +47,15 @@ def test_changelog_with_carry_continues(spark, readings):
         s.count_changelog(second, carry=s.running_counts(first))
     )
     assert split == whole
-    whole_top = spark_bag(s.top2_changelog(readings))
-    split_top = spark_bag(s.top2_changelog(first)) + spark_bag(
-        s.top2_changelog(second, carry=s.top2_values(first))
-    )
-    assert split_top == whole_top
-    whole_avg = [tuple(r) for r in s.avg_changelog(readings).collect()]
-    split_avg = [tuple(r) for r in s.avg_changelog(first).collect()] + [
-        tuple(r) for r in s.avg_changelog(second, carry=s.running_totals(first)).collect()
-    ]
-    assert_close_rows(split_avg, whole_avg, "avg carry")
-    whole_rows = spark_bag(s.rows_count_avg(readings))
-    split_rows = spark_bag(s.rows_count_avg(first)) + spark_bag(
-        s.rows_count_avg(second, carry=s.last_readings(first))
-    )
-    assert split_rows == whole_rows
+
+
+def test_small_changes_of_a_long_average_show(spark):
+    # Readings made up for the test: a long steady run, then a slightly warmer one.
+    steady = spark.range(200_000).select(F.lit("probe").alias("id"), F.col("id").alias("ts"), F.lit(20.0).alias("temperature"))
+    warmer = spark.createDataFrame([("probe", 200_000, 20.0001)], steady.schema)
+    got = sorted((r.is_add, r.avg_temp) for r in s.avg_changelog(steady.union(warmer)).collect())
+    assert got == [(False, 20.0), (True, 20.0), (True, pytest.approx(20 + 0.0001 / 200_001, abs=1e-14))]
+    assert got[2][1] > 20.0
 
 
 def test_top2_and_quantiles(readings, rows):

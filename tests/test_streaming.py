@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import datetime
+import json
 import os
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from helpers import assert_close_rows, assert_same_bag, spark_bag
-from marten.plans import app_logs, hot_items
+from helpers import assert_close_rows, assert_same_bag, bag, spark_bag
+from marten.plans import app_logs, devices, hot_items
 from marten.plans import sensors as s
+from marten.streaming import jobs
 from marten.streaming import sensor_streams as ss
 from marten.streaming.hot_items_stream import HotItemsStream
 from marten.streaming.log_stream import run_intake
-from marten.streaming.runner import CarriedState, read_batches, run_until_caught_up, stateful_batches
+from marten.streaming.runner import CarriedState, read_batches, run_until_caught_up, start_batches, stateful_batches
+from marten.streaming.settled import SettledStream
 from marten.streaming.topic_pipe import check_topics, filter_pipe
 
 
@@ -45,57 +49,103 @@ def raw_readings(spark, odd_dir):
     return spark.read.parquet(os.path.join(odd_dir, "sensor_readings.parquet"))
 
 
-def test_stateful_streams_survive_a_restart(spark, raw_readings, scratch):
+def _arrivals(df, scratch, n_parts, order_col):
+    """Let ``df`` arrive file by file; yields the source folder after each arrival."""
     src = os.path.join(scratch, "src")
     os.makedirs(src)
-    # Time-ordered files, so arrival order equals event order and the stream equals the batch.
-    parts = _split_into_files(raw_readings, os.path.join(scratch, "parts"), 4, "ts")
-    schema = raw_readings.schema
-    steps = {
-        "count": (ss.count_changelog_step, lambda r: s.count_changelog(r)),
-        "top2": (ss.top2_changelog_step, lambda r: s.top2_changelog(r)),
-        "rows": (ss.rows_count_avg_step, lambda r: s.rows_count_avg(r)),
-        "avg": (ss.avg_changelog_step, lambda r: s.avg_changelog(r)),
-    }
-    # First run sees two files; the second run, after a restart, sees all four.
-    for i, part in enumerate(parts):
+    for i, part in enumerate(_split_into_files(df, os.path.join(scratch, "parts"), n_parts, order_col)):
         os.symlink(part, os.path.join(src, f"f{i}"))
-        if i not in (1, 3):
-            continue
-        for name, (step, _) in steps.items():
-            root = os.path.join(scratch, name)
-            run_until_caught_up(
-                _stream_of(spark, src, schema),
-                stateful_batches(CarriedState(spark, os.path.join(root, "state")), os.path.join(root, "out"), step),
-                os.path.join(root, "ckpt"),
-            )
+        yield src
+
+
+def test_count_changelog_survives_restarts(spark, raw_readings, scratch):
+    root = os.path.join(scratch, "count")
+    for src in _arrivals(raw_readings, scratch, 3, "temperature"):
+        process = stateful_batches(CarriedState(spark, f"{root}/state"), f"{root}/out", ss.count_changelog_step)
+        run_until_caught_up(_stream_of(spark, src, raw_readings.schema), process, f"{root}/ckpt")
+    want = s.count_changelog(s.readings(raw_readings))
+    assert_same_bag(spark_bag(read_batches(spark, f"{root}/out", want.schema), want.columns), spark_bag(want), "count")
+
+
+SETTLED = {
+    "avg": (s.readings, s.avg_changelog),
+    "top2": (s.readings, s.top2_changelog),
+    "rows": (s.readings, s.rows_count_avg),
+    "hop": (lambda batch: ss.window_partial_counts(batch, 10, 4), ss.final_window_counts),
+}
+
+
+def test_settled_streams_take_late_rows_in_event_order(spark, raw_readings, scratch):
+    # Files in reverse time order: every file is late relative to the ones before it, with a restart after each.
+    late = raw_readings.withColumn("_neg", -F.col("ts"))
+    schema = _with_neg(raw_readings.schema)
+    results = {}
+    for src in _arrivals(late, scratch, 3, "_neg"):
+        for name, (gather, settle) in SETTLED.items():
+            stream = SettledStream(spark, os.path.join(scratch, name), schema, gather, settle)
+            run_until_caught_up(_stream_of(spark, src, schema), stream.process, os.path.join(scratch, name, "ckpt"))
+            # Finished after every file, so each time there is more input after the end.
+            results[name] = stream.finish()
     whole = s.readings(raw_readings)
-    for name, (_, batch) in steps.items():
-        got = read_batches(spark, os.path.join(scratch, name, "out"))
-        if name == "avg":
-            assert_close_rows([tuple(r) for r in got.collect()], [tuple(r) for r in batch(whole).collect()], name)
-        else:
-            assert_same_bag(spark_bag(got, batch(whole).columns), spark_bag(batch(whole)), name)
+    for name, want in {
+        "avg": s.avg_changelog(whole), "top2": s.top2_changelog(whole), "rows": s.rows_count_avg(whole),
+        "hop": s.hop_counts(whole).select("id", "count", "window_end"),
+    }.items():
+        got = results[name].select(*want.columns)
+        assert_close_rows([tuple(r) for r in got.na.fill(-1e9).collect()],
+                          [tuple(r) for r in want.na.fill(-1e9).collect()], name)
+
+
+def test_streams_without_rows(spark, raw_readings, scratch):
+    stream = SettledStream(spark, scratch, raw_readings.schema, *SETTLED["avg"])
+    assert stream.finish().columns == ["is_add", "id", "avg_temp"]
+    stream.process(raw_readings.limit(0), 0)
+    assert stream.finish().count() == 0
+    hot = HotItemsStream(spark, os.path.join(scratch, "hot"))
+    hot.process(spark.createDataFrame([], "user_id long, item_id long, behavior string, ts long"), 0)
+    hot.flush()
+    assert hot.rankings().count() == 0
 
 
-def test_window_counts_count_late_rows(spark, raw_readings, scratch):
-    # Reverse time order: every later file is entirely late.
-    parts = _split_into_files(raw_readings.withColumn("_neg", -F.col("ts")), os.path.join(scratch, "parts"), 3, "_neg")
-    src = os.path.join(scratch, "src")
-    os.makedirs(src)
-    for i, part in enumerate(parts):
-        os.symlink(part, os.path.join(src, f"f{i}"))
-    out = os.path.join(scratch, "out")
+def _active_devices(rows):
+    days = {}
+    for r in rows:
+        try:
+            log = json.loads(r.body)
+        except ValueError:
+            continue
+        if isinstance(log, dict) and log.get("en") == "start" and log.get("mid"):
+            days.setdefault((r.received_at.date(), log["mid"]), []).append((r.received_at, r.body, log))
+    for (day, mid), starts in days.items():
+        first = min(starts, key=lambda x: x[:2])
+        yield (day, mid, first[0], max(x[0] for x in starts), len(starts),
+               *[first[2].get(k) for k in ("os", "area", "channel", "version")])
 
-    def process(batch, batch_id):
-        from marten.streaming.runner import write_batch
 
-        write_batch(ss.window_partial_counts(batch.drop("_neg"), 10, 4), out, batch_id)
+def test_active_devices_stay_current_until_stopped(spark, odd_dir, scratch):
+    raw = spark.read.parquet(os.path.join(odd_dir, "app_log_lines.parquet"))
+    for src in _arrivals(raw, scratch, 2, "body"):
+        live = SettledStream(spark, os.path.join(scratch, "live"), raw.schema, devices.device_days, devices.active_devices)
+        query = start_batches(
+            _stream_of(spark, src, raw.schema), live.process, os.path.join(scratch, "ckpt"), every="1 second"
+        )
+        query.processAllAvailable()
+        assert query.isActive and live.current().count() > 0
+        query.stop()
+    assert_same_bag(spark_bag(live.current()), bag(_active_devices(raw.collect())), "devices")
+
 
-    run_until_caught_up(_stream_of(spark, src, _with_neg(raw_readings.schema)), process, os.path.join(scratch, "ck"))
-    got = ss.final_window_counts(read_batches(spark, out))
-    want = s.hop_counts(s.readings(raw_readings)).select("id", "count", "window_end")
-    assert_same_bag(spark_bag(got), spark_bag(want), "hop")
+def test_jobs_go_on_under_a_run_name(spark, odd_dir):
+    first = jobs.sensor_hop_count_job(spark, odd_dir, run="nightly")
+    again = jobs.sensor_hop_count_job(spark, odd_dir, run="nightly")
+    assert_same_bag(spark_bag(again), spark_bag(first), "run")
+
+
+def test_processing_time_is_the_clock(spark, odd_dir, raw_readings):
+    before = datetime.datetime.now().timestamp()
+    rows = jobs.sensor_processing_time_job(spark, odd_dir)
+    assert rows.count() == raw_readings.count()
+    assert rows.where(F.unix_micros("pt") < int((before - 1) * 1e6)).count() == 0
 
 
 def test_hot_items_stream_emits_each_window_once(spark, odd_dir, scratch):
@@ -157,20 +207,3 @@ def test_csv_file_pipe_restart(spark, scratch):
     csv_file_pipe(spark, src, out, ck, "probe_a")
     lines = sorted(r.value for r in spark.read.text(os.path.join(out, "*.csv")).collect())
     assert lines == ["probe_a,10.0", "probe_a,20.5", "probe_a,39.0"]
-
-
-def test_rows_frame_stream_orders_late_rows(spark, raw_readings, scratch):
-    # Files in reverse time order: every file is late relative to the ones before it.
-    parts = _split_into_files(raw_readings.withColumn("_neg", -F.col("ts")), os.path.join(scratch, "parts"), 3, "_neg")
-    src = os.path.join(scratch, "src")
-    os.makedirs(src)
-    root = os.path.join(scratch, "frames")
-    schema = _with_neg(raw_readings.schema)
-    for i, part in enumerate(parts):
-        os.symlink(part, os.path.join(src, f"f{i}"))
-        frames = ss.RowsFrameStream(spark, root, lateness=10**9)
-        run_until_caught_up(_stream_of(spark, src, schema), frames.process, os.path.join(scratch, "ck"))
-    frames.flush()
-    got = frames.rows()
-    want = s.rows_count_avg(s.readings(raw_readings))
-    assert_same_bag(spark_bag(got, want.columns), spark_bag(want), "rows frame stream")
