@@ -201,6 +201,17 @@ def detail_tables(spark: SparkSession, raw_dir: str) -> DetailTables:
     )
 
 
+def stored_detail_tables(spark: SparkSession, warehouse_dir: str) -> DetailTables:
+    """The six detail tables as :func:`load_detail_tables` stored them; filters on ``dt`` and ``dn`` prune folders."""
+
+    def stored(spec: DetailTable) -> DataFrame:
+        # Declared, since the types of day and site would otherwise be guessed from folder names.
+        schema = ", ".join(f"`{c}` {'int' if c in spec.int_columns else 'string'}" for c in spec.columns)
+        return spark.read.schema(schema).parquet(posixpath.join(warehouse_dir, spec.table)).select(*spec.columns)
+
+    return DetailTables(**{spec.table: stored(spec) for spec in DETAIL_TABLES})
+
+
 def write_detail_table(df: DataFrame, spec: DetailTable, warehouse_dir: str) -> str:
     """Write one detail table, replacing only the partitions present in ``df``."""
     path = posixpath.join(warehouse_dir, spec.table)

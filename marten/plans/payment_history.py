@@ -276,7 +276,7 @@ def business_days(first: str, last: str) -> list[str]:
     return [(d0 + timedelta(days=i)).strftime("%Y%m%d") for i in range((d1 - d0).days + 1)]
 
 
-def _previous_day(day: str) -> str:
+def previous_day(day: str) -> str:
     d = date(int(day[:4]), int(day[4:6]), int(day[6:])) - timedelta(days=1)
     return d.strftime("%Y%m%d")
 
@@ -334,7 +334,7 @@ def payment_history_merge_job(spark: SparkSession, raw_dir: str, day: str = DEFA
     configure(spark)
     t = detail_tables(spark, raw_dir)
     store = HistoryStore(spark, _history_root(spark, posixpath.join("payment_history_merge", run_id())))
-    store.commit_history(payment_history(t, before_day=day), _previous_day(day))
+    store.commit_history(payment_history(t, before_day=day), previous_day(day))
     store.merge(daily_totals(t), day)
     return store.read()
 
