@@ -8,7 +8,7 @@ Subpackages:
   message-shaped (topic) data, batch or streaming.
 * ``operators`` -- reusable ``DataFrame -> DataFrame`` building blocks
   (deterministic row choice, skew-safe ordered scans, sliding-window panes,
-  top-N, sized broadcasts, partition-replacing writers, snapshots).
+  top-N, partition-replacing writers, snapshots).
 * ``plans`` -- the jobs themselves: detail-table loads, the wide member
   table, the versioned payment history, warehouse reports, sensor queries,
   hot items and log intake.

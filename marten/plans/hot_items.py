@@ -9,11 +9,12 @@ keep at most ``N`` rows per window in every task before the shuffle.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marten.operators.distinct import estimate, sketch, union_sketches
-from marten.operators.heavy_hitters import merge_summaries, task_summaries
 from marten.operators.panes import pane_of, seconds_to_timestamp, window_ends_of_pane
 from marten.operators.topn import top_n
 from marten.operators.windows import sliding_counts
@@ -83,40 +84,34 @@ def hot_items_report(ranked: DataFrame) -> DataFrame:
     return per_window.select("window_end", report_text(F.col("window_end"), F.col("_ranked")).alias("report"))
 
 
-#: Counters kept per pane and window; estimates are at most clicks / (k + 1) low.
-DEFAULT_COUNTERS = 1000
-
-
 def hot_items_approx_topn(
     c: DataFrame,
     n: int = DEFAULT_N,
     size: int = DEFAULT_SIZE,
     slide: int = DEFAULT_SLIDE,
-    counters: int = DEFAULT_COUNTERS,
+    error: float = 0.001,
 ) -> DataFrame:
-    """Hot-items ranking with at most ``counters`` counters per pane and window.
-
-    Each task keeps a bounded frequent-items summary per pane. The summaries
-    are added per pane, added into the windows that contain the pane, and
-    pruned once per window. Every task holds at most ``counters`` items per
-    pane in flight, and every window keeps at most ``counters`` candidates,
-    however large the catalogue. An estimate is never above the true count
-    and at most ``clicks / (counters + 1)`` below it.
+    """Hot-items ranking from frequent-item sketches, however large the catalogue.
+
+    Each pane has one sketch, combined into the windows that contain it. A
+    sketch follows at most ``3 / error`` items, and its estimates are off by at
+    most ``error`` times the window's clicks. Items it cannot tell from that
+    error are not listed, so a window without clear favourites may have fewer
+    than ``n`` rows, or none.
     """
-    panes = c.select("item_id", pane_of(F.col("ts"), size, slide).alias("_pane"))
-    # Task summaries of a pane are added (at most counters per task and pane);
-    # the one prune per window keeps the merged error within clicks / (counters + 1).
-    per_pane = (
-        task_summaries(panes, "_pane", "item_id", counters)
-        .groupBy("_pane", "item_id")
-        .agg(F.sum("count").alias("count"))
+    tracked = ceil(3 / error)
+    panes = c.groupBy(pane_of(F.col("ts"), size, slide).alias("_pane")).agg(
+        F.expr(f"approx_top_k_accumulate(item_id, {tracked})").alias("_sketch")
     )
-    in_windows = per_pane.select(
-        "item_id", "count", F.explode(window_ends_of_pane(F.col("_pane"), size, slide)).alias("_end")
+    windows = (
+        panes.select(F.explode(window_ends_of_pane(F.col("_pane"), size, slide)).alias("_end"), "_sketch")
+        .groupBy("_end")
+        .agg(F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch"))
     )
-    per_window = merge_summaries(in_windows, "_end", "item_id", counters)
-    estimates = per_window.select(
-        "item_id", F.col("count"), seconds_to_timestamp(F.col("_end")).alias("window_end")
+    # All followed items are ranked here, since the sketch leaves the order of ties open.
+    estimates = windows.select(
+        seconds_to_timestamp(F.col("_end")).alias("window_end"),
+        F.inline(F.expr(f"approx_top_k_estimate(_sketch, {tracked})")).alias("item_id", "count"),
     )
     return rank_items(estimates, n).withColumnRenamed("count", "est_count")
 

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marten.functions import MONEY_SUM_TYPE, day_to_iso, money
-from marten.operators.broadcast import broadcast_if_small
 from marten.operators.snapshots import SnapshotStore
 from marten.plans.detail import DetailTables, detail_tables
 from marten.session import configure, output_path, run_id
@@ -50,11 +49,7 @@ HISTORY_SCHEMA = T.StructType(
 
 def _payments_with_level(t: DetailTables) -> DataFrame:
     """Payments with money typed, left-joined to VIP levels on ``(vip_id, dn)``."""
-    vips = broadcast_if_small(
-        t.vip_levels.select(
-            F.col("vip_id").alias("_vip_id"), "vip_level", F.col("dn").alias("_vip_dn")
-        )
-    )
+    vips = t.vip_levels.select(F.col("vip_id").alias("_vip_id"), "vip_level", F.col("dn").alias("_vip_dn"))
     pays = t.payments.select("uid", "dn", "dt", "vip_id", money(F.col("paymoney")).alias("money"))
     return pays.join(
         vips,

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marten.functions import MONEY_SUM_TYPE, money, parse_day
-from marten.operators.broadcast import broadcast_if_small
 from marten.operators.distinct import approx_distinct
 from marten.plans.detail import DetailTables, detail_tables
 from marten.plans.member_wide import DEFAULT_DAY, member_wide
@@ -54,9 +53,7 @@ def vip_level_revenue(t: DetailTables) -> DataFrame:
     A payment matching two VIP rows counts once per match; one matching none
     falls in the NULL level.
     """
-    vips = broadcast_if_small(
-        t.vip_levels.select(F.col("vip_id").alias("_vip_id"), "vip_level", F.col("dn").alias("_vip_dn"))
-    )
+    vips = t.vip_levels.select(F.col("vip_id").alias("_vip_id"), "vip_level", F.col("dn").alias("_vip_dn"))
     joined = t.payments.join(
         vips,
         (F.col("vip_id") == F.col("_vip_id")) & (F.col("dn") == F.col("_vip_dn")),

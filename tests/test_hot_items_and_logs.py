@@ -87,28 +87,42 @@ def test_intake_is_clean_then_route(spark, odd_dir):
     assert counts[0] == raw.count() and counts[1] == app_logs.log_clean(raw).count()
 
 
-def test_approx_topn_error_bounds(spark, odd_dir):
-    raw = spark.read.parquet(os.path.join(odd_dir, "user_behavior.parquet"))
-    c = hot_items.clicks(raw)
-    exact = {}
+def _check_bounds(c, error, n=3):
+    """Estimates near the truth, no clear favourite missing, nothing listed that is clearly no favourite."""
+    true = {}
     for r in hot_items.item_window_counts(c).collect():
-        exact.setdefault(r.window_end, {})[r.item_id] = r["count"]
-    # Few counters force pruning, so the bounds are exercised, not just exact counts.
-    for counters in (1000, 5):
-        got = {}
-        for r in hot_items.hot_items_approx_topn(c, counters=counters).collect():
-            got.setdefault(r.window_end, []).append((r.rank, r.item_id, r.est_count))
-        assert got.keys() == exact.keys()
-        for end, rows in got.items():
-            counts = exact[end]
-            total = sum(counts.values())
-            err = total / (counters + 1)
-            nth = sorted(counts.values(), reverse=True)[: 3][-1]
-            listed = {item for _, item, _ in rows}
-            assert [rk for rk, _, _ in sorted(rows)] == list(range(1, len(rows) + 1))
-            for _, item, est in rows:
-                assert counts[item] - err <= est <= counts[item]
-                assert counts[item] >= nth - 2 * err
-            for item, cnt in counts.items():
-                if cnt > nth + 2 * err:
-                    assert item in listed
+        true.setdefault(r.window_end, {})[r.item_id] = r["count"]
+    listed = {}
+    for r in hot_items.hot_items_approx_topn(c, n, error=error).orderBy("window_end", "rank").collect():
+        found = listed.setdefault(r.window_end, {})
+        found[r.item_id] = r.est_count
+        assert r.rank == len(found) and r.est_count == min(found.values())
+    for end, counts in true.items():
+        e = error * sum(counts.values())
+        nth = sorted(counts.values(), reverse=True)[:n][-1]
+        found = listed.get(end, {})
+        assert len(found) <= n
+        assert all(abs(estimate - counts[item]) <= e for item, estimate in found.items())
+        assert all(counts[item] >= nth - 2 * e for item in found)
+        assert {item for item, count in counts.items() if count > nth + 2 * e} <= set(found)
+    return listed
+
+
+def test_approx_topn_error_bounds(spark, odd_dir):
+    c = hot_items.clicks(spark.read.parquet(os.path.join(odd_dir, "user_behavior.parquet")))
+    windows = {r.window_end for r in hot_items.item_window_counts(c).collect()}
+    assert _check_bounds(c, 0.001).keys() == windows
+    _check_bounds(c, 0.1)
+
+
+def test_approx_topn_with_far_more_items_than_counters(spark):
+    # Clicks made up for the test: a few favourites among tens of thousands of items clicked once or twice.
+    i = F.col("id")
+    favourite = F.when(i % 10 == 0, 1).when(i % 10 == 1, F.when(i % 3 == 0, 2).otherwise(3)).when(i % 50 == 2, 4)
+    c = spark.range(0, 60_000, 1, 16).select(
+        F.coalesce(favourite, 100 + i % 40_000).cast("long").alias("item_id"), (i % 7200).alias("ts")
+    )
+    for error in (0.001, 0.01):
+        listed = _check_bounds(c, error)
+        assert all({1, 3} <= set(found) for found in listed.values())
+

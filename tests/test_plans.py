@@ -23,6 +23,7 @@ def test_no_python_evaluation_in_built_in_queries(spark, sf001):
         sensors.top2_changelog(r),
         sensors.id_hash(r),
         hot_items.hot_items_topn(c),
+        hot_items.hot_items_approx_topn(c),
         app_logs.log_intake(lines),
     ):
         plan = _plan(df)
