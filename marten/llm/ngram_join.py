@@ -7,6 +7,11 @@ much of the leading columns two similar rows must share; pairs below that are
 discarded. What remains ties rows into small groups, and within a group a
 second product over all columns gives exact overlaps.
 
+A large group is compared in two rounds. In the first, each block of its rows
+is multiplied with itself and a few leaders, which connects near-copies in time
+linear in their number. In the second, only rows still outside the group's
+main component meet the rest: pairs within a component can't change it.
+
 Equal sets are one row. An n-gram that many rows of a batch share ties these
 rows together at once, in place of all their pairs.
 """
@@ -18,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marten.llm.components import connected_components
@@ -36,6 +41,8 @@ PAIRED_ROWS = 64
 EXTRA_COLUMNS = 0.05
 #: Entries of the whole matrix per column block; rows of a block of the second product.
 BLOCK_ENTRIES, BLOCK_ROWS = 4_000_000, 512
+#: Texts of a large group, about, that all of its blocks hold in the first round of the second product.
+LEADERS = 16
 #: Bits of the filter that picks the texts the second product reads.
 FILTER_BITS = 1 << 24
 #: Rows of the group table up to which it is sent to every task; beyond it, sets are joined by a shuffle.
@@ -282,6 +289,46 @@ def _gather(n: int, words: np.ndarray):
     return gather
 
 
+def _block_count(rows: Column) -> Column:
+    return 1 + F.floor(rows / BLOCK_ROWS)
+
+
+def _first_round(groups: DataFrame) -> DataFrame:
+    """Each text of a group in one block, and a few leaders of a large group in all of its blocks."""
+    sizes = groups.groupBy("group").agg(F.count("*").alias("n"))
+    last = _block_count(F.col("n")) - 1
+    block = F.pmod(F.xxhash64("node"), last + 1)
+    leads = F.pmod(F.xxhash64(F.lit("leader"), "node"), F.col("n")) < LEADERS
+    return groups.join(sizes, "group").select(
+        "group",
+        "node",
+        F.lit(None).cast("long").alias("own"),
+        F.when(leads, F.lit(0).cast("long")).otherwise(block).alias("first"),
+        F.when(leads, last).otherwise(block).alias("last"),
+    )
+
+
+def _second_round(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """Blocks for the large groups that are not one component yet: texts outside a group's main component meet all others.
+
+    Texts of the main component are connected already, so their blocks don't meet.
+    """
+    known = groups.join(found, "node", "left").select("group", "node", F.coalesce("component", "node").alias("component"))
+    sizes = known.groupBy("group", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("group").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+    # A group of one block was compared as a whole.
+    main = main.where((_block_count(F.col("n")) > 1) & (F.col("main.n") < F.col("n")))
+    outer, inner = _block_count(F.col("n") - F.col("main.n")), _block_count(F.col("main.n"))
+    inside = F.col("component") == F.col("main.component")
+    return known.join(main, "group").select(
+        "group",
+        "node",
+        F.when(inside, outer + F.pmod(F.xxhash64("node"), inner)).otherwise(F.pmod(F.xxhash64("node"), outer)).alias("own"),
+        F.lit(0).cast("long").alias("first"),
+        F.when(inside, outer - 1).otherwise(outer + inner - 1).alias("last"),
+    )
+
+
 def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 75) -> DataFrame:
     """One row per row of ``df``: ``key``, ``n_shingles``, and ``component_id``, the smallest key its links lead to.
 
@@ -322,23 +369,26 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text", n:
 
     groups = connected_components(tied).withColumnRenamed("component", "group").withColumnRenamed("node", "key")
     groups = groups.join(sets, "key").select("group", "node").checkpoint()
-    parts = groups.groupBy("group").agg((1 + F.floor(F.count("*") / BLOCK_ROWS)).alias("parts"))
-    chosen = texts.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))).mapInArrow(
-        _gather(n, _filter_words(groups)), "node long, grams binary"
-    )
-    own, other = F.col("own"), F.col("other")
-    members = groups.join(parts, "group")
-    members = F.broadcast(members) if groups.count() <= SENT_ROWS else members
-    placed = (
-        chosen.join(members, "node")
-        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .select("group", F.least(own, other).alias("i"), F.greatest(own, other).alias("j"), "own", "node", "grams")
-        .withColumn("task", F.pmod(F.xxhash64("group", "i", "j"), F.lit(blocks)))
-    )
-    links = placed.groupBy("task").applyInArrow(_verify(percent), "a long, b long")
 
-    found = connected_components(links)
+    def linked(placed: DataFrame) -> DataFrame:
+        """Links between the texts that ``placed`` brings together."""
+        chosen = texts.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))).mapInArrow(
+            _gather(n, _filter_words(placed)), "node long, grams binary"
+        )
+        small = placed.count() <= SENT_ROWS
+        met = (
+            chosen.join(F.broadcast(placed) if small else placed, "node")
+            .withColumn("other", F.explode(F.sequence("first", "last")))
+            # Without a block of its own, a text meets each of its blocks' texts there.
+            .select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "grams")
+            .withColumn("task", F.pmod(F.xxhash64("group", "i", "j"), F.lit(blocks)))
+        )
+        return met.groupBy("task").applyInArrow(_verify(percent), "a long, b long")
+
+    found = connected_components(linked(_first_round(groups)))
+    apart = _second_round(groups, found).checkpoint()
+    if not apart.isEmpty():
+        found = connected_components(found.toDF("a", "b").union(linked(apart)))
     named = sets.join(found, "node", "left").select("key", F.coalesce("component", "node").alias("component_id"))
     return rows.join(named, "key", "left").select(
         F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")

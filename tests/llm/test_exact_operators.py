@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pytest
 from corpus import ODD_TEXTS, documents, prose
+from pyspark.sql import functions as F
 
 from marten.llm import decontamination, ngram_join, personal_data, sharding, tokens, topk
 from marten.llm.components import connected_components
@@ -137,8 +138,9 @@ def near_copies() -> list:
     return texts
 
 
-@pytest.mark.parametrize("paired, rows", [(32, 512), (2, 8)])
-def test_similar_documents_equal_brute_force(spark, monkeypatch, paired, rows):
+@pytest.mark.parametrize("paired, rows, leaders", [(32, 512, 16), (2, 8, 2), (2, 8, 0)])
+def test_similar_documents_equal_brute_force(spark, monkeypatch, paired, rows, leaders):
+    monkeypatch.setattr(ngram_join, "LEADERS", leaders)
     monkeypatch.setattr(ngram_join, "PAIRED_ROWS", paired)
     monkeypatch.setattr(ngram_join, "BLOCK_ROWS", rows)
     texts = near_copies()
@@ -156,6 +158,20 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, paired, rows):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(s), component[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_of_a_large_group_do_not_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 20)
+    rows, leaders = 2000, ngram_join.LEADERS
+    groups = spark.range(rows).select(F.lit(0).cast("long").alias("group"), F.col("id").alias("node"))
+    placed = ngram_join._first_round(groups).agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0]
+    assert rows < placed < rows + 3 * leaders * rows / 20
+    # All but 30 texts are connected: only these meet the others.
+    found = groups.select("node", F.when(F.col("node") < rows - 30, 0).otherwise(F.col("node")).alias("component"))
+    second = ngram_join._second_round(groups, found).withColumn("n", F.col("last") - F.col("first") + 1)
+    assert second.where(F.col("node") < rows - 30).agg(F.max("n")).first()[0] == 2
+    assert second.count() == rows
+    assert ngram_join._second_round(groups, groups.select("node", F.lit(0).alias("component"))).isEmpty()
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert ngram_join.similar_documents(documents(spark, ODD_TEXTS).limit(0)).count() == 0
 
