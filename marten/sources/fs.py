@@ -22,3 +22,8 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     hpath, fs = _fs(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove the folder ``path``, which the caller must have made in this run."""
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)

@@ -39,10 +39,13 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 
 class CarriedState:
-    """Per-key state handed from one micro-batch to the next, as snapshots labelled by batch id."""
+    """Per-key state handed from one micro-batch to the next, as snapshots labelled by batch id.
+
+    The last two stay, so a stream's state does not grow with its running time.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.store = SnapshotStore(spark, root)
+        self.store = SnapshotStore(spark, root, keep=2)
 
     def last_batch(self) -> int:
         snap = self.store.current()
