@@ -1,10 +1,10 @@
-"""Licence notices in texts, by a trained paragraph classifier that templates confirm.
+"""Licence notices in texts, by a trained classifier that templates confirm.
 
-A sparse logistic regression on word n-grams gives each paragraph a licence
-family or none. It learns from shortened and padded forms of well-known
-notices, and from paragraphs of the corpus that resemble no notice. A
-prediction stands if the paragraph holds enough of one of the family's
-templates; a confident one without such a template is an ``unknown`` licence.
+A sparse logistic regression on word n-grams tells licence notices from other
+text. It learns from shortened and padded forms of well-known notices, and from
+lines of the corpus that resemble no notice. A passage, on one line or wrapped
+over several of a paragraph, is a notice of the family whose template it holds
+enough of; a confident one without such a template is an ``unknown`` licence.
 """
 
 from __future__ import annotations
@@ -49,8 +49,12 @@ UNKNOWN = "unknown"
 #: Corpus texts whose paragraphs the classifier learns as no licence, at most.
 TRAINING_TEXTS = 1_000
 FEATURE_BITS = 18
-#: Share of a template's words and word pairs a paragraph must hold; probability from which one without is an unknown licence.
+#: Share of a template's words and word pairs a passage must hold; probability from which one without is an unknown licence.
 CONFIRMED, CONFIDENT = 0.8, 0.98
+#: Words of half a passage that is classified across lines.
+BLOCK_WORDS = 20
+#: White space and comment signs before a line's text. A line of nothing else ends a paragraph.
+MARGIN = b" \t\r\v\f#*/;%"
 
 
 def _features(part: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -81,13 +85,27 @@ def _example(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, n / np.sqrt(max(1, len(features)))
 
 
+class _Template:
+    """A notice's words and word pairs, and how many of its pairs a passage needs at least to be confirmed."""
+
+    def __init__(self, family: str, text: str):
+        words, _ = word_hashes([text.lower().encode()])
+        self.family, self.size, self.pairs = family, len(words), np.unique(gram_hashes(words, 2))
+        self.features = np.unique(np.concatenate((words, self.pairs)))
+        self.needed = max(1, len(self.pairs) - int((1 - CONFIRMED) * len(self.features) + 1e-9))
+
+
 class LicenceModel:
     """Weights by feature, and the word sets of the templates."""
 
     def __init__(self, others: list[str], seed: int = 7):
         random = np.random.default_rng(seed)
         self.families = [None, *TEMPLATES]
-        self.templates = {f: _sets(t) for f, t in TEMPLATES.items()}
+        self.templates = [_Template(f, t) for f, texts in TEMPLATES.items() for t in texts]
+        # Which templates hold a word pair, as bits.
+        self.marks = np.zeros(1 << FEATURE_BITS, np.uint32)
+        for number, template in enumerate(self.templates):
+            self.marks[_columns(template.pairs)] |= np.uint32(1 << number)
         texts, labels = [], []
         for label, family in enumerate(self.families):
             for template in TEMPLATES.get(family, []):
@@ -106,31 +124,129 @@ class LicenceModel:
         model.calibrate([e for e, t in zip(examples, tested) if t], labels[tested])
         self.weights = (model.weights() / model.temperature).astype(np.float32)
 
-    def similarity(self, text: str, family: str) -> float:
-        """The largest share of a template of ``family`` that ``text`` holds."""
-        (found,) = _sets([text])
-        return max(len(np.intersect1d(found, t)) / len(t) for t in self.templates[family])
-
-    def scan(self, paragraphs: list[str]) -> Iterator[tuple[int, str, float, float]]:
-        """(number, family, probability, similarity) of each paragraph that is a licence notice."""
+    def scan(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, float, float]]:
+        """(text number, line, licence, probability, similarity) of each licence notice."""
         at = 0
-        for part in slices(paragraphs):
-            feature, owner = _features(part)
-            first = np.flatnonzero(np.concatenate((np.ones(min(1, len(owner)), bool), owner[1:] != owner[:-1])))
-            if len(first):
-                n = np.diff(np.concatenate((first, [len(owner)])))
-                p = softmax(np.add.reduceat(self.weights[_columns(feature)], first, axis=0) / np.sqrt(n)[:, None])
-                for k in np.flatnonzero(p.argmax(axis=1) > 0):
-                    number, label = at + int(owner[first[k]]), int(p[k].argmax())
-                    similar = {f: self.similarity(paragraphs[number], f) for f in self.families[1:]}
-                    family = max(similar, key=lambda f: (similar[f], f == self.families[label]))
-                    if similar[family] >= CONFIRMED:
-                        yield number, family, float(p[k, 1:].sum()), similar[family]
-                    elif p[k, 0] <= 1 - CONFIDENT:
-                        yield number, UNKNOWN, float(p[k, 1:].sum()), similar[family]
+        for part in slices(texts):
+            lines = [text.split(b"\n") for text in part]
+            firsts = np.cumsum([0] + [len(x) for x in lines])
+            found = _Scan(self, [x.lstrip(MARGIN) for text in lines for x in text], firsts[:-1])
+            for line, *notice in sorted([*found.confirmed(), *found.unlisted()] if len(found.words) else []):
+                text = int(np.searchsorted(firsts, line, side="right")) - 1
+                yield at + text, line - int(firsts[text]), *notice
             at += len(part)
 
 
+class _Scan:
+    """The words of many lines, and the notices among them. ``firsts`` are the lines that begin a text."""
+
+    def __init__(self, model: LicenceModel, lines: list[bytes], firsts: np.ndarray):
+        self.model = model
+        opens = np.array([not x for x in lines], bool)
+        opens[firsts] = True
+        self.words, self.line = word_hashes(lines)
+        self.pairs = gram_hashes(self.words, 2)
+        self.paragraph = np.cumsum(opens)[self.line]
+        self.marks = model.marks[_columns(self.pairs)]
+        #: Words that belong to a notice, and those of them whose notice goes on over a line's end.
+        self.taken, self.wrapped = np.zeros(len(self.words), bool), np.zeros(len(self.words), bool)
+
+    def features(self, first: int, last: int) -> np.ndarray:
+        return np.concatenate((self.words[first:last], self.pairs[first : last - 1]))
+
+    def passages(self, unit: np.ndarray) -> list[tuple[int, int, int, float]]:
+        """(first word, end, template, share of it) of passages that hold enough of a template, best first.
+
+        A passage lies within one ``unit`` (a number for each word), is at most
+        twice as long as its template, and holds no word of an earlier notice.
+        """
+        free = (unit[1:] == unit[:-1]) & ~self.taken[1:] & ~self.taken[:-1]
+        near = np.flatnonzero((self.marks != 0) & free)
+        marks, run, found = self.marks[near], np.concatenate(([0], np.cumsum(~free))), []
+        for number, template in enumerate(self.model.templates):
+            place, needed, reach = near[(marks >> np.uint32(number)) & np.uint32(1) == 1], template.needed, 2 * template.size
+            first, last = place[: max(0, len(place) - needed + 1)], place[needed - 1 :]
+            best = None
+            for start in first[(last - first < reach) & (run[first] == run[last])].tolist():
+                if best and start >= best[1]:
+                    found.append(best)
+                    best = None
+                within = place[np.searchsorted(place, start) : np.searchsorted(place, start + reach)]
+                end = int(within[run[within] == run[start]][-1]) + 2
+                # A word of the template may stand apart from the pairs found.
+                a, b = max(start - 2, int(np.searchsorted(run, run[start]))), min(end + 2, int(np.searchsorted(run, run[start], side="right")))
+                share = float(np.isin(template.features, self.features(a, b)).mean())
+                if share >= CONFIRMED and (best is None or share > best[3]):
+                    best = (start, end, number, share)
+            if best:
+                found.append(best)
+        return sorted(found, key=lambda x: (-x[3], x[0]))
+
+    def confirmed(self) -> Iterator[tuple[int, str, float, float]]:
+        """(line, family, probability, similarity) of notices that a template confirms: first within lines, then across them."""
+        found = []
+        for unit in (self.line, self.paragraph):
+            for start, end, number, share in self.passages(unit):
+                features = self.features(start, end)
+                p = softmax(self.model.weights[_columns(features)].sum(axis=0) / np.sqrt(len(features)))
+                if p.argmax() > 0 and not self.taken[start:end].any():
+                    self.taken[start:end] = True
+                    self.wrapped[start:end] = self.line[start] != self.line[end - 1]
+                    found.append((start, end, number, self.model.templates[number].family, float(p[1:].sum()), share))
+        notice, held, before = None, set(), 0
+        for start, end, number, family, score, share in sorted(found):
+            # Sentences of one notice: on one line, or next to each other where the notice is wrapped.
+            if notice and family == notice[1] and number not in held and self.paragraph[start] == self.paragraph[before - 1]:
+                apart = self.line[start] - self.line[before - 1]
+                if apart == 0 or apart == 1 and (self.wrapped[start] or self.wrapped[before - 1]):
+                    self.wrapped[start:end] |= self.wrapped[before - 1]
+                    notice = (*notice[:2], max(notice[2], score), max(notice[3], share))
+                    held.add(number)
+                    before = end
+                    continue
+            if notice:
+                yield notice
+            notice, held, before = (int(self.line[start]), family, score, share), {number}, end
+        if notice:
+            yield notice
+
+    def unlisted(self) -> Iterator[tuple[int, str, float, float]]:
+        """The same of lines, and of passages across lines, that are surely a notice but hold no template.
+
+        What directly follows a wrapped notice in its paragraph belongs to it.
+        """
+        weights = self.model.weights
+        value, pair = weights[_columns(self.words)], weights[_columns(self.pairs)]
+        same_line, same = self.line[1:] == self.line[:-1], self.paragraph[1:] == self.paragraph[:-1]
+        value[1:] += pair * same_line[:, None]
+        line = np.flatnonzero(np.concatenate(([True], ~same_line)))
+        spans = [(line, np.append(line[1:], len(value)), np.add.reduceat(value, line, axis=0))]
+        value[1:] += pair * (same & ~same_line)[:, None]
+        opens = np.flatnonzero(np.concatenate(([True], ~same)))
+        place = np.arange(len(value)) - np.repeat(opens, np.diff(np.append(opens, len(value))))
+        block = np.flatnonzero(place % BLOCK_WORDS == 0)
+        ends, total = np.append(block[1:], len(value)), np.add.reduceat(value, block, axis=0)
+        # Each block with the next one of its paragraph.
+        more = np.flatnonzero(place[block[1:]] > 0)
+        spans.append((block[more], ends[more + 1], total[more] + total[more + 1]))
+        for first, last, score in spans:
+            p = softmax(score / np.sqrt(2 * (last - first) - 1)[:, None])
+            for k in np.flatnonzero((p.argmax(axis=1) > 0) & (p[:, 0] <= 1 - CONFIDENT)).tolist():
+                start, end = int(first[k]), int(last[k])
+                features = np.unique(self.features(start, end))  # repeated words count once, as in learning
+                chance = softmax(weights[_columns(features)].sum(axis=0) / np.sqrt(len(features)))
+                if chance[0] > 1 - CONFIDENT:
+                    continue
+                follows = start > 0 and self.wrapped[start - 1] and same[start - 1]
+                known = self.taken[start:end].any()
+                self.taken[start:end] = True
+                if follows or self.wrapped[start:end].any() or self.line[start] != self.line[end - 1]:
+                    self.wrapped[start:end] = True
+                if not (follows or known):
+                    similar = max(float(np.isin(t.features, features).mean()) for t in self.model.templates)
+                    yield int(self.line[start]), UNKNOWN, float(chance[1:].sum()), similar
+
+
 def learn_licences(df: DataFrame, key: str = "doc_id", text: str = "text", most: int = TRAINING_TEXTS) -> LicenceModel:
     """The classifier, with at most ``most`` texts of the corpus as examples of no licence."""
     sample = bounded_sample(df.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(key, text), key, most)
@@ -148,9 +264,10 @@ def learn_licences(df: DataFrame, key: str = "doc_id", text: str = "text", most:
 
 
 def find_licences(df: DataFrame, model: LicenceModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Licence notices of whole texts: ``key``, ``paragraph`` (line number from 0), ``licence``, ``score`` and ``similarity``.
+    """Licence notices of whole texts: ``key``, ``paragraph`` (number of its first line, from 0), ``licence``, ``score`` and ``similarity``.
 
-    One row per notice. Null and empty texts have none; repeated rows are reported each.
+    One row per notice, whether it stands on one line or is wrapped over several;
+    a blank line ends it. Null and empty texts have none; repeated rows are reported each.
     """
     texts = df.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     schema = extended(texts.select("_key"), "paragraph int, licence string, score double, similarity double")
@@ -159,13 +276,10 @@ def find_licences(df: DataFrame, model: LicenceModel, key: str = "doc_id", text:
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                lines = [(t or "").split("\n") for t in batch.column("_text").to_pylist()]
-                firsts = np.cumsum([0] + [len(x) for x in lines])
-                found = list(model.scan([x for text in lines for x in text]))
+                found = list(model.scan(batch.column("_text").to_pylist()))
                 if found:
-                    number, *rest = zip(*found)
-                    row = np.searchsorted(firsts, number, side="right") - 1
-                    columns = [batch.column("_key").take(pa.array(row)), pa.array((number - firsts[row]).astype(np.int32)), *map(pa.array, rest)]
+                    row, line, *rest = zip(*found)
+                    columns = [batch.column("_key").take(pa.array(row)), pa.array(line, pa.int32()), *map(pa.array, rest)]
                     yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return texts.mapInArrow(find, schema).withColumnRenamed("_key", key)

@@ -75,6 +75,28 @@ def test_licence_notices_are_found_and_ordinary_text_is_not(spark):
     assert licences.find_licences(df.limit(0), licences.LicenceModel(["plain words"])).count() == 0
 
 
+WRAPPED = {
+    "GPL-3.0": """\
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.""",
+    "BSD-3-Clause": """\
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are
+ * met:""",
+}
+
+
+def test_wrapped_licence_notices_are_found():
+    model = licences.LicenceModel([prose(i, 20) for i in range(300)])
+    for family, notice in WRAPPED.items():
+        alone, between = notice, f"{prose(1, 400)}\n{prose(2, 9)}\n{notice}\n{prose(3, 400)}"
+        assert [x[:3] for x in model.scan([None, alone, between])] == [(1, 0, family), (2, 2, family)]
+        first, rest = notice.split("\n", 1)
+        assert family not in {x[2] for x in model.scan([f"{first}\n\n{rest}"])}
+
+
 @pytest.fixture(scope="module")
 def sources(spark):
     rows = [(i, prose(i, 10), "large" if i < 600 else "small" if i < 700 else None) for i in range(750)]
