@@ -4,11 +4,15 @@ A sparse logistic regression on word n-grams tells licence notices from other
 text. It learns from shortened and padded forms of well-known notices, and from
 lines of the corpus that resemble no notice. A passage, on one line or wrapped
 over several of a paragraph, is a notice of the family whose template it holds
-enough of; a confident one without such a template is an ``unknown`` licence.
+enough of, if version and kind (Lesser, Affero, ShareAlike and the like) agree.
+Where they differ, and where a confident notice holds no template, the licence
+is ``unknown``. BSD licences open with the same sentence, so one that shows no
+more than that counts as BSD-3-Clause.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,6 +59,30 @@ CONFIRMED, CONFIDENT = 0.8, 0.98
 BLOCK_WORDS = 20
 #: White space and comment signs before a line's text. A line of nothing else ends a paragraph.
 MARGIN = b" \t\r\v\f#*/;%"
+#: Words around a notice in which the version may stand if its template has none.
+AROUND = 15
+
+#: Kinds of licences whose notices otherwise read alike.
+_KINDS = re.compile(
+    r"(?P<lesser>\blesser\b|\blibrary general\b)|(?P<affero>\baffero\b)|(?P<sharealike>\bshare[- ]?alike|\bsa\b)"
+    r"|(?P<noderivatives>\bno[- ]?deriv|\bnd\b)|(?P<noncommercial>\bnon[- ]?commercial|\bnc\b)"
+    r"|(?P<other>\b(?:mozilla|eclipse|educational community|common development|european union)\b)"
+)
+_NUMBER = re.compile(r"\d+(?:\.\d+)*")
+_LICENCE_VERSION = re.compile(r"(?:licen[cs]e|gpl)\W*(?:version|v)?\W*(\d+(?:\.\d+)*)|version\W+(\d+(?:\.\d+)*)\W+of\W+the\W+(?:\w+\W+){0,4}licen[cs]e")
+
+
+def _kinds(text: str) -> set[str]:
+    return {m.lastgroup for m in _KINDS.finditer(text)}
+
+
+def _version(number: str) -> str:
+    return re.sub(r"(\.0)+$", "", number)
+
+
+def _first_version(text: str) -> str | None:
+    found = _NUMBER.search(text)
+    return _version(found[0]) if found else None
 
 
 def _features(part: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -92,6 +120,10 @@ class _Template:
         words, _ = word_hashes([text.lower().encode()])
         self.family, self.size, self.pairs = family, len(words), np.unique(gram_hashes(words, 2))
         self.features = np.unique(np.concatenate((words, self.pairs)))
+        text = text.lower()
+        self.kinds, self.version = _kinds(text), _first_version(text)
+        self.family_version = _first_version(family) if family[-1].isdigit() else None
+        self.refers_back = "the license" in text
         self.needed = max(1, len(self.pairs) - int((1 - CONFIRMED) * len(self.features) + 1e-9))
 
 
@@ -141,7 +173,7 @@ class _Scan:
     """The words of many lines, and the notices among them. ``firsts`` are the lines that begin a text."""
 
     def __init__(self, model: LicenceModel, lines: list[bytes], firsts: np.ndarray):
-        self.model = model
+        self.model, self.lines = model, lines
         opens = np.array([not x for x in lines], bool)
         opens[firsts] = True
         self.words, self.line = word_hashes(lines)
@@ -150,6 +182,9 @@ class _Scan:
         self.marks = model.marks[_columns(self.pairs)]
         #: Words that belong to a notice, and those of them whose notice goes on over a line's end.
         self.taken, self.wrapped = np.zeros(len(self.words), bool), np.zeros(len(self.words), bool)
+        #: The template each word of a confirmed notice belongs to, or -1.
+        self.template = np.full(len(self.words), -1)
+        self.split: tuple[int, list[bytes]] = (-1, [])
 
     def features(self, first: int, last: int) -> np.ndarray:
         return np.concatenate((self.words[first:last], self.pairs[first : last - 1]))
@@ -182,6 +217,41 @@ class _Scan:
                 found.append(best)
         return sorted(found, key=lambda x: (-x[3], x[0]))
 
+    def text(self, first: int, last: int) -> str:
+        """The words from ``first`` to before ``last``, in lower case."""
+        out = []
+        while first < last:
+            line = int(self.line[first])
+            if self.split[0] != line:
+                self.split = line, self.lines[line].split()
+            begin = int(np.searchsorted(self.line, line))
+            out += self.split[1][first - begin : last - begin]
+            first = begin + len(self.split[1])
+        return b" ".join(out).decode("utf-8", "replace").lower()
+
+    def reach(self, at: int, step: int, most: int, family: str) -> int:
+        """The farthest word from ``at``, up to ``most`` away, in its paragraph and before a notice of another family."""
+        for _ in range(most):
+            new = at + step
+            if not 0 <= new < len(self.words) or self.paragraph[new] != self.paragraph[at]:
+                break
+            if self.template[new] >= 0 and self.model.templates[self.template[new]].family != family:
+                break
+            at = new
+        return at
+
+    def agrees(self, start: int, end: int, template: _Template) -> bool:
+        """Whether version and kind of the licence named from ``start`` to before ``end`` are those of ``template``."""
+        if template.version:
+            after = self.text(start, self.reach(end - 1, 1, 2, template.family) + 1)
+            return _kinds(self.text(start, end)) == template.kinds and _first_version(after) == template.version
+        before = self.reach(start, -1, AROUND, template.family)
+        if _kinds(self.text(before if template.refers_back else start, end)) != template.kinds:
+            return False
+        around = self.text(before, self.reach(end - 1, 1, AROUND, template.family) + 1)
+        stated = {_version(a or b) for a, b in _LICENCE_VERSION.findall(around)}
+        return not (template.family_version and stated) or template.family_version in stated
+
     def confirmed(self) -> Iterator[tuple[int, str, float, float]]:
         """(line, family, probability, similarity) of notices that a template confirms: first within lines, then across them."""
         found = []
@@ -192,9 +262,12 @@ class _Scan:
                 if p.argmax() > 0 and not self.taken[start:end].any():
                     self.taken[start:end] = True
                     self.wrapped[start:end] = self.line[start] != self.line[end - 1]
-                    found.append((start, end, number, self.model.templates[number].family, float(p[1:].sum()), share))
+                    self.template[start:end] = number
+                    found.append((start, end, number, float(p[1:].sum()), share))
         notice, held, before = None, set(), 0
-        for start, end, number, family, score, share in sorted(found):
+        for start, end, number, score, share in sorted(found):
+            template = self.model.templates[number]
+            family = template.family if self.agrees(start, end, template) else UNKNOWN
             # Sentences of one notice: on one line, or next to each other where the notice is wrapped.
             if notice and family == notice[1] and number not in held and self.paragraph[start] == self.paragraph[before - 1]:
                 apart = self.line[start] - self.line[before - 1]

@@ -97,6 +97,21 @@ def test_wrapped_licence_notices_are_found():
         assert family not in {x[2] for x in model.scan([f"{first}\n\n{rest}"])}
 
 
+def test_licences_that_read_like_a_template_are_unknown():
+    model = licences.LicenceModel([prose(i, 20) for i in range(300)])
+    gpl, commons = "This work is licensed under the GNU {}General Public License, version {}.", "This work is licensed under a Creative Commons Attribution{} {} International License."
+    others = [gpl.format("", 2), gpl.format("Lesser ", 3), gpl.format("Affero ", 3), "Licensed under the Apache License, Version 1.1."]
+    others += [commons.format("-ShareAlike", "4.0"), commons.format("-NoDerivatives", "4.0"), commons.format("-NonCommercial-ShareAlike", "4.0"), commons.format("", "3.0")]
+    others += [WRAPPED["GPL-3.0"].replace("version 3", "version 2"), WRAPPED["GPL-3.0"].replace("General", "Lesser General")]
+    others += ['The contents of this file are subject to the Mozilla Public License\nVersion 1.1 (the "License"); you may not use this file except in\ncompliance with the License. You may obtain a copy of the License at']
+    for text in others:
+        assert [x[2] for x in model.scan([text])] == ["unknown"], text
+    apache = 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.\nYou may obtain a copy of the License at'
+    assert [x[:3] for x in model.scan([apache])] == [(0, 0, "Apache-2.0")]
+    both = "\n".join([gpl.format("", 2), gpl.format("", 3), "Licensed under the Apache License, Version 2.0."])
+    assert [x[1:3] for x in model.scan([both])] == [(0, "unknown"), (1, "GPL-3.0"), (2, "Apache-2.0")]
+
+
 @pytest.fixture(scope="module")
 def sources(spark):
     rows = [(i, prose(i, 10), "large" if i < 600 else "small" if i < 700 else None) for i in range(750)]
