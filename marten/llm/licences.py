@@ -49,6 +49,25 @@ TEMPLATES = {
     "proprietary": ["All rights reserved.", "No part of this publication may be reproduced without prior written permission of the publisher."],
 }
 UNKNOWN = "unknown"
+#: Notices of other licences, from which the classifier learns what an unknown one looks like.
+OTHERS = [
+    "This program is licensed under the GNU General Public License, version 2.",
+    "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+    "This program is licensed under the GNU Affero General Public License, version 3.",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "The contents of this file are subject to the Mozilla Public License Version 1.1",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "The contents of this file are subject to the terms of the Common Development and Distribution License",
+    "Licensed under the European Union Public Licence, version 1.2.",
+    "Licensed under the Educational Community License, Version 2.0",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable",
+    "This is free and unencumbered software released into the public domain.",
+    "Released under the Artistic License 2.0.",
+    "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+]
 
 #: Corpus texts whose paragraphs the classifier learns as no licence, at most.
 TRAINING_TEXTS = 1_000
@@ -104,6 +123,11 @@ def _sets(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
+def _among(features: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which features are among the sorted ``known`` ones."""
+    return known[np.minimum(np.searchsorted(known, features), len(known) - 1)] == features
+
+
 def _columns(features: np.ndarray) -> np.ndarray:
     return (features >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
@@ -132,7 +156,7 @@ class LicenceModel:
 
     def __init__(self, others: list[str], seed: int = 7):
         random = np.random.default_rng(seed)
-        self.families = [None, *TEMPLATES]
+        self.families = [None, *TEMPLATES, UNKNOWN]
         self.templates = [_Template(f, t) for f, texts in TEMPLATES.items() for t in texts]
         # Which templates hold a word pair, as bits.
         self.marks = np.zeros(1 << FEATURE_BITS, np.uint32)
@@ -140,7 +164,7 @@ class LicenceModel:
             self.marks[_columns(template.pairs)] |= np.uint32(1 << number)
         texts, labels = [], []
         for label, family in enumerate(self.families):
-            for template in TEMPLATES.get(family, []):
+            for template in OTHERS if family == UNKNOWN else TEMPLATES.get(family, []):
                 words = template.split()
                 for _ in range(40):
                     kept = [w for w in words if random.random() > 0.08]
@@ -148,14 +172,29 @@ class LicenceModel:
                     texts.append(" ".join([*padding, *kept]))
                     labels.append(label)
         texts += others
-        labels += [0] * len(others)
-        examples, labels = [_example(s) for s in _sets(texts)], np.array(labels)
+        # Short passages too, so that no common word alone looks like a notice.
+        for line in others:
+            words = line.split()
+            at = random.integers(0, len(words))
+            texts.append(" ".join(words[at : at + random.integers(1, 13)]))
+        labels += [0] * (len(texts) - len(labels))
+        notices = [t.lower().encode() for t in [*OTHERS, *(t for ts in TEMPLATES.values() for t in ts)]]
+        self.notice_pairs = np.unique(np.concatenate([gram_hashes(word_hashes([t])[0], 2) for t in notices]))
+        sets = _sets(texts)
+        self.vocabulary = np.unique(np.concatenate(sets))
+        examples, labels = [_example(s) for s in sets], np.array(labels)
         tested = random.random(len(texts)) < 0.2
         model = FtrlClassifier(1 << FEATURE_BITS, len(self.families), l1=0.05)
         model.fit([e for e, t in zip(examples, tested) if not t], labels[~tested], rounds=3)
         model.calibrate([e for e, t in zip(examples, tested) if t], labels[tested])
         self.weights = (model.weights() / model.temperature).astype(np.float32)
 
+    def probabilities(self, features: np.ndarray) -> np.ndarray:
+        """Class probabilities of a passage. Words that were not learned weigh nothing, even where they share a column."""
+        features = np.unique(features)
+        known = features[_among(features, self.vocabulary)]
+        return softmax(self.weights[_columns(known)].sum(axis=0) / np.sqrt(max(1, len(features))))
+
     def scan(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, float, float]]:
         """(text number, line, licence, probability, similarity) of each licence notice."""
         at = 0
@@ -257,8 +296,7 @@ class _Scan:
         found = []
         for unit in (self.line, self.paragraph):
             for start, end, number, share in self.passages(unit):
-                features = self.features(start, end)
-                p = softmax(self.model.weights[_columns(features)].sum(axis=0) / np.sqrt(len(features)))
+                p = self.model.probabilities(self.features(start, end))
                 if p.argmax() > 0 and not self.taken[start:end].any():
                     self.taken[start:end] = True
                     self.wrapped[start:end] = self.line[start] != self.line[end - 1]
@@ -306,9 +344,9 @@ class _Scan:
             p = softmax(score / np.sqrt(2 * (last - first) - 1)[:, None])
             for k in np.flatnonzero((p.argmax(axis=1) > 0) & (p[:, 0] <= 1 - CONFIDENT)).tolist():
                 start, end = int(first[k]), int(last[k])
-                features = np.unique(self.features(start, end))  # repeated words count once, as in learning
-                chance = softmax(weights[_columns(features)].sum(axis=0) / np.sqrt(len(features)))
-                if chance[0] > 1 - CONFIDENT:
+                features = self.features(start, end)
+                chance = self.model.probabilities(features)
+                if chance[0] > 1 - CONFIDENT or not _among(features, self.model.notice_pairs).any():
                     continue
                 follows = start > 0 and self.wrapped[start - 1] and same[start - 1]
                 known = self.taken[start:end].any()

@@ -112,6 +112,18 @@ def test_licences_that_read_like_a_template_are_unknown():
     assert [x[1:3] for x in model.scan([both])] == [(0, "unknown"), (1, "GPL-3.0"), (2, "Apache-2.0")]
 
 
+def test_notices_of_licences_not_learned_are_unknown():
+    model = licences.LicenceModel([prose(i, 20) for i in range(300)])
+    notices = [
+        "This software is distributed under the terms of the Zope Public License, Version 2.1",
+        "This file is licensed under the Microsoft Reciprocal License",
+        "Distributed under the terms of the Academic Free License version 3.0",
+    ]
+    assert [x[:3] for x in model.scan([f"{prose(i, 12)}\n{t}\n{prose(i, 9)}" for i, t in enumerate(notices)])] == [(i, 1, "unknown") for i in range(3)]
+    # Words that were not learned are no evidence, even where they share a column with those of a notice.
+    assert not list(model.scan([f"w{i}" for i in range(20_000)]))
+
+
 @pytest.fixture(scope="module")
 def sources(spark):
     rows = [(i, prose(i, 10), "large" if i < 600 else "small" if i < 700 else None) for i in range(750)]
