@@ -9,14 +9,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from marten.llm.linear import FtrlClassifier, bounded_sample, softmax
+from marten.llm.linear import FtrlClassifier, softmax
 from marten.llm.schemas import extended
 from marten.llm.words import mix
 from marten.sources.tables import read_table
 
-#: Texts the classifier learns from, at most.
-TRAINING_TEXTS = 2_000
+#: Texts the classifier learns from, shared equally by the languages, and the least share of a language that has as many.
+TRAINING_TEXTS, LEAST_TEXTS = 2_000, 50
 #: Lengths of the n-grams, and the number of hashed features.
 LENGTHS, FEATURES = (1, 2, 3), 1 << 16
 #: TF-IDF values are shares of a text's n-grams; this brings them to the size the learning rate expects.
@@ -67,24 +68,53 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(shares, pa.binary()), batch.column("lang")], names=["rows", "shares", "lang"])
 
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of texts that have each feature, and under ``FEATURES`` the number of all texts."""
+    count, seen = np.zeros(FEATURES + 1, np.int64), np.zeros(FEATURES + 1, bool)
+    for batch in batches:
+        for part in _slices(batch.column("text").to_pylist()):
+            found = [(feature, np.append(firsts, len(feature))) for feature, firsts in _features(part)]
+            for n in range(len(part)):
+                for feature, firsts in found:
+                    seen[feature[firsts[n] : firsts[n + 1]]] = True
+                seen[FEATURES] = True
+                count += seen
+                seen[:] = False
+    used = np.flatnonzero(count)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(count[used])], names=["feature", "texts"])
+
+
+def _sample(df: DataFrame, most: int) -> DataFrame:
+    """Rows of every language, chosen by a hash of ``key``. Rows that repeat the last key chosen all stay."""
+    slim = df.select("lang", F.xxhash64("key").alias("hash"))
+    each = max(LEAST_TEXTS, most // max(1, slim.select("lang").distinct().count()))
+    ranked = slim.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).where(F.col("rank") <= each)
+    return df.join(F.broadcast(ranked.groupBy("lang").agg(F.max("hash").alias("last"))), "lang").where(F.xxhash64("key") <= F.col("last"))
+
+
 def learn_languages(df: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", most: int = TRAINING_TEXTS):
-    """Languages, and the weight of every feature for each, from at most ``most`` texts whose language is known.
+    """Languages, and the weight of every feature for each, from texts whose language is known.
 
-    Every fifth text serves the calibration instead. Without any text there are no languages.
+    Each language gives an equal share of ``most`` texts, but ``LEAST_TEXTS`` if
+    that is more, or all it has. N-grams are weighted by their rarity in all
+    texts whose language is known. Every fifth text of a language serves the
+    calibration instead. Without any text there are no languages.
     """
-    letters = F.col(text).rlike(r"\p{L}")
-    sample = bounded_sample(df.where(F.col(key).isNotNull() & F.col(lang).isNotNull() & letters).select(key, F.col(text).alias("text"), F.col(lang).alias("lang")), key, most)
-    found = sample.select("text", "lang").mapInArrow(_counts, "rows binary, shares binary, lang string").toArrow().to_pylist()
-    found.sort(key=lambda r: (r["rows"], r["lang"]))
+    known = df.where(F.col(key).isNotNull() & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    known = known.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    found = _sample(known, most).select("text", "lang").mapInArrow(_counts, "rows binary, shares binary, lang string").toArrow().to_pylist()
+    found.sort(key=lambda r: (r["lang"], r["rows"]))
     languages = sorted({r["lang"] for r in found})
     if not languages:
         return [], np.zeros((FEATURES, 0), np.float32)
     rows = [np.frombuffer(r["rows"], np.int32) for r in found]
-    spread = np.bincount(np.concatenate(rows), minlength=FEATURES)
-    rarity = np.log((1 + len(rows)) / (1 + spread)) + 1
+    spread = np.zeros(FEATURES + 1, np.int64)
+    counted = known.select("text").mapInArrow(_spread, "feature int, texts long").groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
+    spread[counted["feature"].to_numpy()] = counted["texts"].to_numpy()
+    rarity = np.log((1 + spread[FEATURES]) / (1 + spread[:FEATURES])) + 1
     examples = [(r, SCALE * rarity[r] * np.frombuffer(f["shares"], np.float32)) for r, f in zip(rows, found)]
     labels = np.array([languages.index(r["lang"]) for r in found])
-    tested = np.arange(len(found)) % 5 == 4
+    tested = (np.arange(len(found)) - np.searchsorted(labels, labels)) % 5 == 4
     model = FtrlClassifier(FEATURES, len(languages), l1=0.02).fit([e for e, t in zip(examples, tested) if not t], labels[~tested])
     model.calibrate([e for e, t in zip(examples, tested) if t], labels[tested])
     return languages, (SCALE * rarity[:, None] * model.weights() / model.temperature).astype(np.float32)

@@ -57,6 +57,15 @@ def test_languages_of_texts_not_learned_from(spark):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    words = {"de": "und der nicht schön über straße", "xx": "kipu wala manu tiko"}
+    pick = random.Random(8)
+    rows = [(i, " ".join(pick.choice(words[x].split()) for _ in range(20)), x) for i, x in enumerate(["xx"] * 3 + ["de"] * 900)]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most=40)
+    df = documents(spark, ["manu kipu tiko wala kipu", "nicht über der straße"])
+    assert [r["lang_pred"] for r in language.identify_languages(df, model).orderBy("doc_id").collect()] == ["xx", "de"]
+
+
 def test_text_scores_do_not_depend_on_neighbours():
     import numpy as np
 
