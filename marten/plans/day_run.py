@@ -19,8 +19,6 @@ from marten.plans.payment_history import (
     OPEN_END,
     HistoryStore,
     daily_totals,
-    previous_day,
-    rebuild_from_totals,
 )
 from marten.session import configure, output_path, run_id
 
@@ -35,11 +33,14 @@ def _receipt(table: str, rows: DataFrame, paymoney=None) -> DataFrame:
 def run_day(spark: SparkSession, raw_dir: str, warehouse_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Load, build and merge ``day`` (``yyyyMMdd``) in the warehouse under ``warehouse_dir``.
 
-    The first run fills the history with the days before ``day``. Running a day
-    again replaces its partition of the wide table and leaves the history as it
-    is. Returns rows and money per table and site.
+    The history takes in all payment days since the last run, or from the start.
+    Running a day again replaces its partition of the wide table and leaves the
+    history as it is; a day before the history's last is refused before anything
+    is written. Returns rows and money per table and site.
     """
     configure(spark)
+    store = HistoryStore(spark, posixpath.join(warehouse_dir, "dws", "payment_history"))
+    store.check_day(day)
     detail_dir = posixpath.join(warehouse_dir, "dwd")
     load_detail_tables(spark, raw_dir, detail_dir)
     t = stored_detail_tables(spark, detail_dir)
@@ -48,11 +49,7 @@ def run_day(spark: SparkSession, raw_dir: str, warehouse_dir: str, day: str = DE
     wide = member_wide(t, day)
     write_member_wide(wide, wide_dir, day)
 
-    store = HistoryStore(spark, posixpath.join(warehouse_dir, "dws", "payment_history"))
-    totals = daily_totals(t)
-    if store.last_day() is None:
-        store.commit_history(rebuild_from_totals(totals.where(F.col("dt") < F.lit(day))), previous_day(day))
-    store.merge(totals, day)
+    store.merge(daily_totals(t), day)
 
     receipts = []
     for spec in DETAIL_TABLES:

@@ -6,26 +6,29 @@ adds nothing), that day's highest VIP level, and validity
 ``[start_time, end_time)`` from ``d`` to the member's next payment day, or
 ``9999-12-31`` for the open version.
 
-Two ways build it and give the same table: a closed-form rebuild over all
-days (a running sum and a ``lead`` per member over daily totals), and a daily
-merge that closes each affected member's open version. Daily totals are
-aggregated before any per-member window, so a member with a huge number of
-payments still contributes one row per day to the window.
+A closed-form rebuild computes it over all days: a running sum and a ``lead``
+per member over daily totals. A merge brings a stored history up to a later
+day from its open versions and the days since. A correction works payments for
+long-closed days into the versions of the members who made them. All three give
+the same table. Daily totals are aggregated before any per-member window, so a
+member with a huge number of payments still contributes one row per day.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marten.functions import MONEY_SUM_TYPE, day_to_iso, money
+from marten.functions import MONEY_SUM_TYPE, day_to_iso, money, parse_day
 from marten.operators.snapshots import SnapshotStore
 from marten.plans.detail import DetailTables, detail_tables
-from marten.session import configure, output_path, run_id
+from marten.session import checkpoint_root, configure, output_path, run_id
 from marten.sources.fs import exists
 
 #: End of an open version.
@@ -59,10 +62,13 @@ def _payments_with_level(t: DetailTables) -> DataFrame:
 
 
 def daily_totals(t: DetailTables) -> DataFrame:
-    """Per member and payment day: money total (NULL if nothing sums) and top VIP level."""
+    """Per member and payment day: money total (NULL if nothing sums) and top VIP level.
+
+    Payments whose day is missing or no date belong to no day.
+    """
     return (
         _payments_with_level(t)
-        .where(F.col("dt").isNotNull())
+        .where(parse_day(F.col("dt")).isNotNull())
         .groupBy("uid", "dn", "dt")
         .agg(
             F.sum("money").cast(MONEY_SUM_TYPE).alias("paymoney"),
@@ -88,8 +94,11 @@ def delta_from_totals(totals: DataFrame, day: str) -> DataFrame:
     )
 
 
-def rebuild_from_totals(totals: DataFrame) -> DataFrame:
-    """History in closed form from per-member daily totals."""
+def rebuild_from_totals(totals: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """History in closed form from per-member daily totals.
+
+    Columns named in ``carried`` hold at most one value per member, which all its versions get.
+    """
     w = Window.partitionBy("uid", "dn").orderBy("dt")
     running = Window.partitionBy("uid", "dn").orderBy("dt").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -102,6 +111,19 @@ def rebuild_from_totals(totals: DataFrame) -> DataFrame:
         start.alias("start_time"),
         F.coalesce(F.lead(start).over(w), F.lit(OPEN_END)).alias("end_time"),
         "dn",
+        *[F.max(c).over(Window.partitionBy("uid", "dn")).alias(c) for c in carried],
+    )
+
+
+def totals_from_history(history: DataFrame) -> DataFrame:
+    """Daily totals that :func:`rebuild_from_totals` turns into ``history`` again."""
+    before = F.lag("paymoney").over(Window.partitionBy("uid", "dn").orderBy("start_time"))
+    return history.select(
+        "uid",
+        "dn",
+        F.regexp_replace("start_time", "-", "").alias("dt"),
+        (F.col("paymoney") - F.coalesce(before, F.lit(0))).cast(MONEY_SUM_TYPE).alias("paymoney"),
+        "vip_level",
     )
 
 
@@ -117,88 +139,40 @@ class DayRefused(ValueError):
     """A merge was asked for a day earlier than the history's latest day."""
 
 
-_VERSIONS_TYPE = "array<struct<paymoney:decimal(20,4),vip_level:string,start_time:string,end_time:string>>"
-
-
-def merge_delta(history: DataFrame, delta: DataFrame, day_iso: str) -> DataFrame:
-    """Apply one day's delta to ``history``.
-
-    Each member in the delta has its open version closed at ``day_iso`` and a
-    new open version whose money is the old open money plus the delta's (a
-    NULL adds nothing) with the delta's VIP level; a member without an open
-    version gets the delta row as it is. Other rows pass unchanged.
-    """
-    is_open = F.col("end_time") == F.lit(OPEN_END)
-    closed = history.where(~is_open | F.col("end_time").isNull())
-    open_ = history.where(is_open).select(
-        "uid", "dn",
-        F.col("paymoney").alias("o_paymoney"),
-        F.col("vip_level").alias("o_vip_level"),
-        F.col("start_time").alias("o_start"),
-    )
-    d = delta.select(
-        "uid", "dn",
-        F.col("paymoney").alias("d_paymoney"),
-        F.col("vip_level").alias("d_vip_level"),
-        F.lit(True).alias("_in_delta"),
-    )
-    # Null-safe keys: a member whose uid could not be read is still one member.
-    o, n = open_.alias("o"), d.alias("d")
-    both = o.join(
-        n,
-        F.col("o.uid").eqNullSafe(F.col("d.uid")) & F.col("o.dn").eqNullSafe(F.col("d.dn")),
-        "full_outer",
-    ).select(
-        F.coalesce(F.col("o.uid"), F.col("d.uid")).alias("uid"),
-        F.coalesce(F.col("o.dn"), F.col("d.dn")).alias("dn"),
-        "o_paymoney", "o_vip_level", "o_start", "d_paymoney", "d_vip_level", "_in_delta",
-    )
-    in_delta = F.col("_in_delta").isNotNull()
-    has_open = F.col("o_start").isNotNull()
-    old_version = F.struct(
-        F.col("o_paymoney").alias("paymoney"),
-        F.col("o_vip_level").alias("vip_level"),
-        F.col("o_start").alias("start_time"),
-        F.when(in_delta, F.lit(day_iso)).otherwise(F.lit(OPEN_END)).alias("end_time"),
-    )
-    added = F.coalesce(
-        F.col("o_paymoney") + F.col("d_paymoney"), F.col("o_paymoney"), F.col("d_paymoney")
-    ).cast(MONEY_SUM_TYPE)
-    new_version = F.struct(
-        added.alias("paymoney"),
-        F.col("d_vip_level").alias("vip_level"),
-        F.lit(day_iso).alias("start_time"),
-        F.lit(OPEN_END).alias("end_time"),
-    )
-    no_version = F.array().cast(_VERSIONS_TYPE)
-    versions = F.concat(
-        F.when(has_open, F.array(old_version)).otherwise(no_version),
-        F.when(in_delta, F.array(new_version)).otherwise(no_version),
-    )
-    touched = both.select("uid", "dn", F.inline(versions)).select(*HISTORY_COLUMNS)
-    return closed.select(*HISTORY_COLUMNS).unionByName(touched)
+def empty_history(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], HISTORY_SCHEMA)
 
 
-def _iso(day: str) -> str:
-    return f"{day[0:4]}-{day[4:6]}-{day[6:8]}"
+_REVISION = T.StructField("revision", T.StringType(), True)
+_OPEN_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, _REVISION])
+_CLOSED_SCHEMA = T.StructType([*_OPEN_SCHEMA.fields, T.StructField("closed_on", T.StringType(), True)])
 
 
-def empty_history(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], HISTORY_SCHEMA)
+def _member() -> list[Column]:
+    return [F.col("uid").alias("_uid"), F.col("dn").alias("_dn")]
 
 
-_CLOSED_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("closed_on", T.StringType(), True)])
+def _same_member() -> Column:
+    """Joins rows with members selected by :func:`_member`. One whose uid or site could not be read is still one member."""
+    return F.col("uid").eqNullSafe(F.col("_uid")) & F.col("dn").eqNullSafe(F.col("_dn"))
 
 
 class HistoryStore:
     """The history as append-only closed versions plus a snapshot of open versions.
 
-    A version never changes once closed, so closed versions are written once,
-    into partition ``closed_on`` of the day that closed them; only the open
-    versions, one per member, are rewritten by a merge. A merge therefore
-    writes that day's closed rows and the new open snapshot, not the whole
-    history. The open snapshot's label records the last merged day; closed
-    partitions after it belong to an unfinished merge and are not read.
+    Closed versions are written once, into partition ``closed_on`` of the day
+    that closed them; only the open versions, one per member, are rewritten by
+    a merge. A merge therefore writes the new closed rows and the new open
+    snapshot, not the whole history.
+
+    A correction writes the closed versions of the members it touches anew,
+    under a ``revision`` of their own. Each member's open version names the
+    revision that counts, so switching to the new open snapshot puts open and
+    closed versions in force at once. Rows of an unfinished merge or correction
+    are never read: their day is not reached, or no open version names them.
+
+    The open snapshot's label holds the last merged day and the lots of late
+    payments worked in so far.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -207,61 +181,126 @@ class HistoryStore:
         self.closed_path = posixpath.join(self.root, "closed")
         self.open = SnapshotStore(spark, posixpath.join(self.root, "open"))
 
+    def _label(self) -> list[str]:
+        snap = self.open.current()
+        return [] if snap is None else snap.label.split()
+
     def last_day(self) -> str | None:
         """The last merged day (``yyyyMMdd``), or None before the first commit."""
+        return next(iter(self._label()), None)
+
+    def lots(self) -> list[str]:
+        """Names of the lots of late payments worked in since the last whole commit."""
+        return self._label()[1:]
+
+    def check_day(self, day: str) -> None:
+        """Raise :class:`DayRefused` if the history has moved past ``day``."""
+        last = self.last_day()
+        if last is not None and day < last:
+            raise DayRefused(f"day {day} is before the history's latest day {last}")
+
+    def _open_rows(self) -> DataFrame:
         snap = self.open.current()
-        return None if snap is None else snap.label
+        if snap is None:
+            return self.spark.createDataFrame([], _OPEN_SCHEMA)
+        return self.spark.read.schema(_OPEN_SCHEMA).parquet(snap.path)
 
     def read(self) -> DataFrame | None:
         """The whole history, or None before the first commit."""
-        snap = self.open.current()
-        if snap is None:
+        day = self.last_day()
+        if day is None:
             return None
-        history = self.spark.read.parquet(snap.path).select(*HISTORY_COLUMNS)
-        if exists(self.spark, self.closed_path):
-            closed = (
-                self.spark.read.schema(_CLOSED_SCHEMA)
-                .parquet(self.closed_path)
-                .where(F.col("closed_on") <= F.lit(snap.label))
-                .select(*HISTORY_COLUMNS)
-            )
-            history = closed.unionByName(history)
-        return history
-
-    def _write_closed(self, closed: DataFrame) -> None:
+        open_rows = self._open_rows()
+        if not exists(self.spark, self.closed_path):
+            return open_rows.select(*HISTORY_COLUMNS)
+        closed = self.spark.read.schema(_CLOSED_SCHEMA).parquet(self.closed_path).where(F.col("closed_on") <= F.lit(day))
+        if self.lots():
+            revised = open_rows.where("revision is not null").select(*_member(), F.col("revision").alias("_now"))
+            closed = closed.join(revised, _same_member(), "left").where(F.col("revision").eqNullSafe(F.col("_now")))
+        return closed.select(*HISTORY_COLUMNS).unionByName(open_rows.select(*HISTORY_COLUMNS))
+
+    def _write_closed(self, versions: DataFrame, mode: str = "overwrite") -> None:
+        closed = versions.where(F.col("end_time") != F.lit(OPEN_END))
         (
-            closed.write.mode("overwrite")
+            closed.withColumn("closed_on", F.regexp_replace("end_time", "-", ""))
+            .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", "zstd")
             .partitionBy("closed_on")
             .parquet(self.closed_path)
         )
 
+    def _commit(self, versions: DataFrame, day: str, lots: Sequence[str]) -> None:
+        self.open.commit(versions.where(F.col("end_time") == F.lit(OPEN_END)), label=" ".join([day, *lots]))
+
     def commit_history(self, history: DataFrame, day: str) -> None:
         """Store a whole history (from a rebuild) as of ``day`` (``yyyyMMdd``)."""
-        is_open = F.col("end_time") == F.lit(OPEN_END)
-        closed_on = F.regexp_replace(F.col("end_time"), "-", "")
-        self._write_closed(history.where(~is_open).select(*HISTORY_COLUMNS, closed_on.alias("closed_on")))
-        self.open.commit(history.where(is_open).select(*HISTORY_COLUMNS), label=day)
+        versions = history.select(*HISTORY_COLUMNS, F.lit(None).cast("string").alias("revision"))
+        self._write_closed(versions)
+        self._commit(versions, day, [])
 
     def merge(self, totals: DataFrame, day: str) -> None:
-        """Merge day ``day`` of the daily ``totals``; a repeated day changes nothing.
+        """Bring the history up to ``day`` with the daily ``totals`` since the last merged day.
 
-        Raises :class:`DayRefused` for a day before the last merged day.
+        Days that no merge was run for are made up for. A repeated day changes
+        nothing. Raises :class:`DayRefused` for a day before the last merged day.
         """
+        self.check_day(day)
         last = self.last_day()
-        if last is not None and day < last:
-            raise DayRefused(f"day {day} is before the history's latest day {last}")
         if last == day:
             return
-        snap = self.open.current()
-        open_rows = (
-            self.spark.read.parquet(snap.path) if snap is not None else empty_history(self.spark)
+        fresh = totals.where(F.col("dt") <= F.lit(day))
+        if last is not None:
+            fresh = fresh.where(F.col("dt") > F.lit(last))
+        # An open version is its member's total of all days so far.
+        so_far = self._open_rows().withColumn("dt", F.regexp_replace("start_time", "-", "")).drop("start_time", "end_time")
+        versions = rebuild_from_totals(so_far.unionByName(fresh, allowMissingColumns=True), carried=["revision"])
+        self._write_closed(versions)
+        self._commit(versions, day, self.lots())
+
+    def correct(self, late: DataFrame, lot: str) -> DataFrame:
+        """Work the daily totals ``late``, for days up to the last merged one, into past versions.
+
+        Only versions of members in ``late`` are read and written. Lots may
+        come in any order; one whose name (without spaces) was used before
+        changes nothing. Returns the versions added or changed, with their old
+        and new values.
+        """
+        day, lots = self.last_day(), self.lots()
+        if day is None:
+            raise ValueError("nothing to correct: no history was committed yet")
+        if len(lot.split()) != 1:
+            raise ValueError("a lot needs a name without spaces")
+        late = late.where(F.col("dt") <= F.lit(day)) if lot not in lots else late.limit(0)
+        checkpoint_root(self.spark)
+        members = late.select(*_member()).distinct()
+        old = self.read().join(members, _same_member(), "left_semi")
+        totals = totals_from_history(old).unionByName(late.select("uid", "dn", "dt", "paymoney", "vip_level"))
+        totals = totals.groupBy("uid", "dn", "dt").agg(
+            F.sum("paymoney").cast(MONEY_SUM_TYPE).alias("paymoney"), F.max("vip_level").alias("vip_level")
+        )
+        new = rebuild_from_totals(totals).checkpoint()
+        if lot not in lots:
+            versions = new.withColumn("revision", F.lit(run_id()))
+            self._write_closed(versions, mode="append")
+            others = self._open_rows().join(members, _same_member(), "left_anti")
+            self._commit(others.unionByName(versions), day, [*lots, lot])
+        return version_changes(old, new)
+
+
+def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Versions of ``new`` that ``old`` lacks (``added``) or holds with other values (``changed``)."""
+    values = ("paymoney", "vip_level", "end_time")
+    before = old.select(*_member(), F.col("start_time").alias("_start"), F.struct(*values).alias("_old"))
+    return (
+        new.join(before, _same_member() & (F.col("start_time") == F.col("_start")), "left")
+        .where(~F.struct(*values).eqNullSafe(F.col("_old")))
+        .select(
+            "uid", "dn", "start_time",
+            F.when(F.col("_old").isNull(), "added").otherwise("changed").alias("change"),
+            *[c for v in values for c in (F.col("_old")[v].alias(f"old_{v}"), F.col(v).alias(f"new_{v}"))],
         )
-        merged = merge_delta(open_rows, delta_from_totals(totals, day), _iso(day))
-        is_open = F.col("end_time") == F.lit(OPEN_END)
-        self._write_closed(merged.where(~is_open).withColumn("closed_on", F.lit(day)))
-        self.open.commit(merged.where(is_open), label=day)
+    )
 
 
 def business_days(first: str, last: str) -> list[str]:
@@ -277,7 +316,7 @@ def previous_day(day: str) -> str:
 
 
 def stage_totals(spark: SparkSession, t: DetailTables, path: str) -> DataFrame:
-    """Write daily totals once, partitioned by day, and read them back.
+    """Write daily totals once, into the new folder ``path`` partitioned by day, and read them back.
 
     Each day's merge then reads one pruned partition instead of parsing the
     whole payment log again, and the written table cuts the lineage.
@@ -346,6 +385,21 @@ def payment_history_replay_job(
     return replay(store, detail_tables(spark, raw_dir), business_days(first, last))
 
 
+def payment_history_correction_job(spark: SparkSession, raw_dir: str, site: int = 3) -> DataFrame:
+    """Work the payments of website ``site``, which arrive late, into the history of all others; return what changed."""
+    configure(spark)
+    t = detail_tables(spark, raw_dir)
+    store = HistoryStore(spark, _history_root(spark, posixpath.join("payment_history_correction", run_id())))
+    is_late = F.col("siteid").eqNullSafe(F.lit(site))
+    late, others = (
+        stage_totals(spark, replace(t, payments=t.payments.where(part)), posixpath.join(store.root, "_staged_totals", run_id()))
+        for part in (is_late, ~is_late)
+    )
+    last = late.unionByName(others).agg(F.max("dt")).first()[0]
+    store.commit_history(rebuild_from_totals(others), last or DEFAULT_DAY)
+    return store.correct(late, lot=f"site-{site}")
+
+
 def member_history_as_of(t: DetailTables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each member's version valid on ``as_of`` (``yyyy-MM-dd``)."""
     x = F.lit(as_of)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_bag, spark_bag
 from marten.plans import day_run, member_wide
 from marten.plans.detail import detail_tables, stored_detail_tables
-from marten.plans.payment_history import HistoryStore, payment_history
+from marten.plans.payment_history import DayRefused, HistoryStore, payment_history
 
 DAY = "20240115"
 
@@ -36,6 +38,15 @@ def test_day_run_equals_raw_path_and_repeats(spark, odd_dir, scratch):
     assert_same_bag(spark_bag(day_run.run_day(spark, odd_dir, scratch, DAY)), receipt, "second run")
     assert_same_bag(spark_bag(history.read()), spark_bag(want_history), "history after second run")
 
+    # Five nights without a run lose no payment; an earlier day is refused before anything is written.
+    day_run.run_day(spark, odd_dir, scratch, "20240120")
+    want_later = spark_bag(payment_history(raw, before_day="20240121"))
+    assert_same_bag(spark_bag(history.read()), want_later, "history after a gap")
+    files = sorted(str(f) for f in Path(scratch).rglob("*.parquet"))
+    with pytest.raises(DayRefused):
+        day_run.run_day(spark, odd_dir, scratch, "20240117")
+    assert sorted(str(f) for f in Path(scratch).rglob("*.parquet")) == files
+
 
 def test_stored_tables_are_pruned_by_day(spark, odd_dir, scratch):
     day_run.load_detail_tables(spark, odd_dir, scratch)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
+from dataclasses import replace
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +56,68 @@ def test_merge_equals_rebuild_through_day_and_is_idempotent(spark, tables, scrat
         store.merge(totals, "20240110")
 
 
+def test_merge_makes_up_for_days_without_a_run(spark, tables, scratch):
+    store = ph.HistoryStore(spark, os.path.join(scratch, "gaps"))
+    totals = ph.daily_totals(tables)
+    for day in ("20240115", "20240120", "20240131"):
+        store.merge(totals, day)
+        want = ph.rebuild_from_totals(totals.where(F.col("dt") <= day))
+        assert_same_bag(spark_bag(store.read()), spark_bag(want), day)
+
+
+TOTALS = "uid int, dn string, dt string, paymoney decimal(20,4), vip_level string"
+
+
+def test_late_payments_in_any_order_equal_a_rebuild(spark, scratch):
+    # Daily totals made up for the test: members without money, site or id, and days before, between and after the known ones.
+    pick = random.Random(7)
+    members = [(1, "a"), (1, "b"), (2, "a"), (3, None), (None, "a"), (4, "a")]
+    rows = {}
+    for _ in range(120):
+        money = pick.choice([None, Decimal("0.0000"), Decimal(pick.randrange(1, 9999)) / 100])
+        rows[(*pick.choice(members), f"202401{pick.randrange(1, 26):02d}")] = (money, pick.choice([None, "9", "10"]))
+    rows = [(*key, *value) for key, value in rows.items() if key[0] != 4 or key[2] > "20240110"]
+    pick.shuffle(rows)
+    known, first, second = rows[:40], rows[40:60], rows[60:]
+    whole = ph.rebuild_from_totals(spark.createDataFrame(rows, TOTALS).where("dt <= '20240120'"))
+    late = lambda part: spark.createDataFrame([r for r in part if r[2] <= "20240120"], TOTALS)
+    for order in ([first, second], [second, first]):
+        store = ph.HistoryStore(spark, os.path.join(scratch, ph.run_id()))
+        store.merge(spark.createDataFrame(known, TOTALS), "20240120")
+        for part in order:
+            before = {tuple(r[:2]) + (r.start_time,): r for r in by_member(store.read())}
+            lot = f"lot-{len(part)}"
+            changes = store.correct(late(part), lot).collect()
+            after = {tuple(r[:2]) + (r.start_time,): r for r in by_member(store.read())}
+            want = {k: ("changed" if k in before else "added") for k, r in after.items() if before.get(k) != r}
+            assert {(r.uid, r.dn, r.start_time): r.change for r in changes} == want
+            for r in changes:
+                assert (r.new_paymoney, r.new_vip_level, r.new_end_time) == tuple(after[r.uid, r.dn, r.start_time])[3:]
+            assert store.correct(late(part), lot).isEmpty()
+        assert_same_bag(spark_bag(store.read()), spark_bag(whole), "corrected")
+        # A merge after corrections goes on from the corrected versions.
+        store.merge(spark.createDataFrame(rows, TOTALS), "20240125")
+        assert_same_bag(spark_bag(store.read()), spark_bag(ph.rebuild_from_totals(spark.createDataFrame(rows, TOTALS))), "merged")
+
+
+def by_member(history):
+    return history.select("uid", "dn", "start_time", "paymoney", "vip_level", "end_time").collect()
+
+
+def test_a_malformed_payment_day_belongs_to_no_day(tables):
+    odd = tables.payments.withColumn("dt", F.when(F.col("uid") % 2 == 0, "2024-1-5").otherwise(F.col("dt")))
+    days = {r.start_time for r in ph.payment_history(replace(tables, payments=odd)).select("start_time").distinct().collect()}
+    assert None not in days and len(days) > 5
+
+
+def test_correction_job_lists_what_a_rebuild_changes(spark, sf001, tables):
+    changes = ph.payment_history_correction_job(spark, sf001)
+    others = replace(tables, payments=tables.payments.where("siteid is null or siteid != 3"))
+    want = ph.version_changes(ph.payment_history(others), ph.payment_history(tables))
+    assert changes.count() > 10
+    assert_same_bag(spark_bag(changes), spark_bag(want), "changes")
+
+
 def test_as_of_picks_the_valid_version(tables):
     x = "2024-01-15"
     got = ph.member_history_as_of(tables, x)
