@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -242,6 +243,60 @@ def test_alignment_equals_full_edit_distance():
         assert found[0] == edits(item, region)
 
 
+def found_at(items: list, texts: list) -> list:
+    return [hit for hit in decontamination.ItemIndex(items).search(texts)]
+
+
+def test_items_of_any_length_keep_the_edit_rate():
+    pick = random.Random(12)
+    for size in [*range(10, 64), 99, 100, 101, 240]:
+        item = "".join(pick.choice("abcdefgh ") for _ in range(size - 2)).replace("  ", " x").strip() + "yz"
+        budget = int(len(item) * decontamination.EDIT_RATE)
+        for edits in range(budget + 2):
+            changed = list(item)
+            for at in pick.sample(range(1, len(item) - 1), edits):
+                changed[at] = "Q"
+            hits = found_at([(5, item)], ["no", "before it " + "".join(changed) + " after it"])
+            assert [h[4] for h in hits] == ([edits] if edits <= budget else []), (item, edits)
+
+
+def test_short_items_stand_as_whole_words():
+    items = [(1, "中国的首都是哪里"), (2, "Is it?"), (3, "tiny"), (4, " ")]
+    texts = ["问题。中国的首都是哪里？北京", "so is  IT? yes", "a tiny, TINY test", "destiny tinyx", "tiny"]
+    hits = {(t, i, s) for t, i, s, _, _ in found_at(items, texts)}
+    assert hits == {(0, 1, 3), (1, 2, 3), (2, 3, 2), (2, 3, 8), (4, 3, 0)}
+
+
+def test_every_occurrence_is_found_also_across_slices(monkeypatch):
+    monkeypatch.setattr(decontamination, "SLICE_CHARS", 300)
+    monkeypatch.setattr(decontamination, "PAIRS", 7)
+    item = prose(41, 12)
+    changed = item[:30] + "#" + item[31:]
+    text = " ".join(prose(n, 9) + " " + (item, changed)[n % 2] for n in range(40))
+    hits = found_at([(1, item)], [text, None, item])
+    assert len(hits) == 41 and [text[s:e] for t, _, s, e, d in sorted(hits, key=lambda h: h[:3]) if t == 0] == [(item, changed)[n % 2] for n in range(40)]
+
+
+def test_items_with_one_opening_stay_within_bounds():
+    opening = "which of the following statements is true? "
+    items = [(i, opening + prose(i, 9)) for i in range(10_000)]
+    index = decontamination.ItemIndex(items)
+    text = " ".join(opening + prose(20_000 + i, 9) for i in range(300)) + " " + items[77][1]
+    tracemalloc.start()
+    assert [(h[1], h[4]) for h in index.search([text])] == [(77, 0)]
+    assert tracemalloc.get_traced_memory()[1] < 100e6
+    tracemalloc.stop()
+
+
+def test_passages_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PASS_CHARS", 500)
+    items = [(i, prose(i, 10)) for i in range(20)]
+    df = documents(spark, [None, *[prose(99, 5) + " " + text for _, text in items[:9]], prose(98, 40)])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted((r["doc_id"], r["item_id"]) for r in decontamination.find_passages(df, benchmark).collect()) == [(i + 1, i) for i in range(9)]
+    assert sorted(r["doc_id"] for r in decontamination.remove_contaminated(df, benchmark).collect()) == [0, 10]
+
+
 def test_passages_equal_brute_force(spark):
     pick = random.Random(2)
     items = [(i, prose(500 + i, 14)) for i in range(12)] + [(12, None), (13, ""), (14, "tiny")]
