@@ -48,6 +48,6 @@ def int_field(text: Column) -> Column:
     gives its value; anything else (``"x7"``, ``" 7"``, ``7.0``, overflow) gives NULL."""
     return (
         F.when(text.isNull() | (text == F.lit("")), F.lit(0))
-        .when(text.rlike("^[+-]?[0-9]+$"), text.try_cast(T.IntegerType()))
+        .when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(T.IntegerType()))
         .cast(T.IntegerType())
     )

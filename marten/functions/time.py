@@ -17,10 +17,10 @@ def epoch_millis_to_ts(millis: Column) -> Column:
 
 
 def day_to_iso(day: Column) -> Column:
-    """``yyyyMMdd`` text to ``yyyy-MM-dd`` text."""
-    return F.date_format(F.to_date(day, "yyyyMMdd"), "yyyy-MM-dd")
+    """``yyyyMMdd`` text to ``yyyy-MM-dd`` text; NULL for anything else."""
+    return F.date_format(parse_day(day), "yyyy-MM-dd")
 
 
 def parse_day(day: Column) -> Column:
     """``yyyyMMdd`` text to a date; NULL for anything else."""
-    return F.when(day.rlike("^[0-9]{8}$"), F.try_to_timestamp(day, F.lit("yyyyMMdd"))).cast("date")
+    return F.when(day.rlike(r"\A[0-9]{8}\z"), F.try_to_timestamp(day, F.lit("yyyyMMdd"))).cast("date")

@@ -4,11 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 DEFAULT_COMPRESSION = "zstd"
 
 
+def folder_value(value: Column) -> Column:
+    """A partition value as its folder names it. Spark gives empty and missing text one folder; this keeps them apart."""
+    marked = (value == F.lit("")) | value.startswith("~")
+    return F.when(marked, F.concat(F.lit("~"), value)).otherwise(value)
+
+
+def partition_value(folder: Column) -> Column:
+    """The value that :func:`folder_value` named ``folder``; filters on it still prune folders."""
+    return F.when(folder.startswith("~"), F.substring(folder, 2, 1 << 30)).otherwise(folder)
+
+
 def write_partitions(
     df: DataFrame,
     path: str,
@@ -21,11 +33,13 @@ def write_partitions(
     Partition values come from the rows; only those partitions are replaced
     (dynamic overwrite), others keep their files. Rows are rebalanced on the
     partition columns first: adaptive execution merges small partitions into
-    few files and splits a skewed partition over several writers.
+    few files and splits a skewed partition over several writers. Readers turn
+    folder names back into text with :func:`partition_value`.
 
     With ``whole``, the rows replace the table: partitions without new rows go.
     """
     cols = list(partition_by)
+    df = df.withColumns({c: folder_value(F.col(c)) for c in cols})
     staged = df.hint("rebalance", *cols) if cols else df.hint("rebalance")
     writer = (
         staged.write.mode("overwrite")

@@ -24,7 +24,7 @@ from marten.functions import (
     redact,
     regsource_name,
 )
-from marten.operators.writers import write_partitions
+from marten.operators.writers import partition_value, write_partitions
 from marten.session import configure, output_path
 from marten.sources import read_table
 
@@ -201,15 +201,18 @@ def detail_tables(spark: SparkSession, raw_dir: str) -> DetailTables:
     )
 
 
-def stored_detail_tables(spark: SparkSession, warehouse_dir: str) -> DetailTables:
-    """The six detail tables as :func:`load_detail_tables` stored them; filters on ``dt`` and ``dn`` prune folders."""
+def stored_table(spark: SparkSession, warehouse_dir: str, spec: DetailTable, *more: str) -> DataFrame:
+    """One stored detail table, with the text columns ``more``; filters on ``dt`` and ``dn`` prune folders."""
+    # Declared, since the types of day and site would otherwise be guessed from folder names.
+    columns = [*spec.columns, *more]
+    schema = ", ".join(f"`{c}` {'int' if c in spec.int_columns else 'string'}" for c in columns)
+    rows = spark.read.schema(schema).parquet(posixpath.join(warehouse_dir, spec.table))
+    return rows.select(*[partition_value(F.col(c)).alias(c) if c in spec.partition_by else c for c in columns])
 
-    def stored(spec: DetailTable) -> DataFrame:
-        # Declared, since the types of day and site would otherwise be guessed from folder names.
-        schema = ", ".join(f"`{c}` {'int' if c in spec.int_columns else 'string'}" for c in spec.columns)
-        return spark.read.schema(schema).parquet(posixpath.join(warehouse_dir, spec.table)).select(*spec.columns)
 
-    return DetailTables(**{spec.table: stored(spec) for spec in DETAIL_TABLES})
+def stored_detail_tables(spark: SparkSession, warehouse_dir: str) -> DetailTables:
+    """The six detail tables as stored under ``warehouse_dir``."""
+    return DetailTables(**{spec.table: stored_table(spark, warehouse_dir, spec) for spec in DETAIL_TABLES})
 
 
 def write_detail_table(df: DataFrame, spec: DetailTable, warehouse_dir: str) -> str:

@@ -190,7 +190,7 @@ class HistoryStore:
         return next(iter(self._label()), None)
 
     def lots(self) -> list[str]:
-        """Names of the lots of late payments worked in since the last whole commit."""
+        """Names of the lots of payments worked in since the last whole commit."""
         return self._label()[1:]
 
     def check_day(self, day: str) -> None:
@@ -239,11 +239,12 @@ class HistoryStore:
         self._write_closed(versions)
         self._commit(versions, day, [])
 
-    def merge(self, totals: DataFrame, day: str) -> None:
+    def merge(self, totals: DataFrame, day: str, lot: str | None = None) -> None:
         """Bring the history up to ``day`` with the daily ``totals`` since the last merged day.
 
         Days that no merge was run for are made up for. A repeated day changes
         nothing. Raises :class:`DayRefused` for a day before the last merged day.
+        ``lot`` names what the totals came from, for :meth:`lots`.
         """
         self.check_day(day)
         last = self.last_day()
@@ -256,7 +257,7 @@ class HistoryStore:
         so_far = self._open_rows().withColumn("dt", F.regexp_replace("start_time", "-", "")).drop("start_time", "end_time")
         versions = rebuild_from_totals(so_far.unionByName(fresh, allowMissingColumns=True), carried=["revision"])
         self._write_closed(versions)
-        self._commit(versions, day, self.lots())
+        self._commit(versions, day, list(dict.fromkeys([*self.lots(), *([lot] if lot else [])])))
 
     def correct(self, late: DataFrame, lot: str) -> DataFrame:
         """Work the daily totals ``late``, for days up to the last merged one, into past versions.
@@ -368,8 +369,9 @@ def payment_history_merge_job(spark: SparkSession, raw_dir: str, day: str = DEFA
     configure(spark)
     t = detail_tables(spark, raw_dir)
     store = HistoryStore(spark, _history_root(spark, posixpath.join("payment_history_merge", run_id())))
-    store.commit_history(payment_history(t, before_day=day), previous_day(day))
-    store.merge(daily_totals(t), day)
+    totals = stage_totals(spark, t, posixpath.join(store.root, "_staged_totals", run_id()))
+    store.commit_history(rebuild_from_totals(totals.where(F.col("dt") < F.lit(day))), previous_day(day))
+    store.merge(totals, day)
     return store.read()
 
 

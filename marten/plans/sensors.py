@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marten.functions import scaled_string_hash, split_pieces, utf16_length
+from marten.operators.exact_mean import mean_changes
 from marten.operators.ordered import Prefix, SortKey, prefix_aggregates, rows_frame
 from marten.operators.topn import top_n
 from marten.operators.windows import sliding_counts
@@ -235,17 +236,13 @@ def _valid_readings(r: DataFrame) -> DataFrame:
 
 #: Exact type for running temperature sums, so equal averages compare equal.
 _SUM_TYPE = T.DecimalType(28, 10)
+#: Readings up to this size leave room for the sum of a trillion.
+_PLAIN_LIMIT = 1e6
 
 
-def avg_changelog(r: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Running average per sensor as withdrawals and additions, in reading order.
-
-    The first reading adds its average; a later one that changes the average
-    withdraws the old and adds the new one; an unchanged average emits
-    nothing. Whether it changed is told from exact decimals: a reading leaves
-    the average as it is only if it equals it.
-    """
-    x = _valid_readings(r).select(
+def _decimal_avg_changelog(r: DataFrame, bucket_seconds: int) -> DataFrame:
+    """:func:`avg_changelog` of readings that :data:`_SUM_TYPE` holds exactly."""
+    x = r.select(
         "id", "ts", "temperature",
         F.col("temperature").cast(_SUM_TYPE).alias("_x"),
         F.lit(1).cast("bigint").alias("_w"),
@@ -276,6 +273,26 @@ def avg_changelog(r: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) ->
     return p.select("id", F.inline(rows)).select("is_add", "id", "avg_temp")
 
 
+def avg_changelog(r: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Running average per sensor as withdrawals and additions, in reading order.
+
+    The first reading adds its average; a later one that changes the average
+    withdraws the old and adds the new one; an unchanged average emits
+    nothing. Sums are exact, so an average changes only if its value does.
+    Sensors with a huge, tiny or infinite reading are summed without a limit on
+    digits; all others in Spark's decimals.
+    """
+    x = _valid_readings(r)
+    t = F.col("temperature")
+    plain = (F.abs(t) < F.lit(_PLAIN_LIMIT)) & (t.try_cast(_SUM_TYPE).cast("double") == t)
+    odd = x.where(~F.coalesce(plain, F.lit(False))).select("id").distinct()
+    if odd.isEmpty():
+        return _decimal_avg_changelog(x, bucket_seconds)
+    unlimited = mean_changes(x.join(odd, "id", "left_semi"), _bucket(bucket_seconds), ["ts", "temperature"], "temperature")
+    ordinary = _decimal_avg_changelog(x.join(odd, "id", "left_anti"), bucket_seconds)
+    return ordinary.union(unlimited)
+
+
 def top2_changelog(r: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """The two highest temperatures per sensor as a changelog of ranked rows, in reading order.
 

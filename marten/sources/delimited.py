@@ -7,7 +7,7 @@ malformed file never loads partially.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,15 +20,25 @@ SENSOR_CSV_SCHEMA = T.StructType(
     ]
 )
 
+#: Text of a whole number, and of a number with or without fraction and exponent, an infinity or NaN.
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?|\.[0-9]+([eE][+-]?[0-9]+)?|Infinity|NaN)\z"
+
 
 def parse_sensor_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """Parse ``id,timestamp,temperature`` lines under :data:`SENSOR_CSV_SCHEMA`."""
     parts = F.split(F.col(column), ",", -1)
+
+    def number(place: int, pattern: str, kind: T.DataType) -> Column:
+        # A cast alone would also take surrounding blanks and a type letter at the end.
+        text = F.get(parts, place)
+        return F.when(text.rlike(pattern), text.try_cast(kind))
+
     parsed = lines.select(
         F.col(column).alias("_line"),
         F.get(parts, 0).alias("id"),
-        F.get(parts, 1).try_cast(T.LongType()).alias("timestamp"),
-        F.get(parts, 2).try_cast(T.DoubleType()).alias("temperature"),
+        number(1, WHOLE_NUMBER, T.LongType()).alias("timestamp"),
+        number(2, NUMBER, T.DoubleType()).alias("temperature"),
     )
     # A filter is evaluated whichever columns the caller uses.
     whole = F.col("timestamp").isNotNull() & F.col("temperature").isNotNull()

@@ -30,7 +30,8 @@ def stream_table(
     """
     path = table_path(base, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    # Files count however old they are, such as one that is delivered weeks late.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_dir(spark, path):

@@ -23,12 +23,12 @@ def test_exactly_one_json_object_per_line(spark):
 
 
 def test_integers_are_not_trimmed(spark):
-    want = {"7": 7, "-7": -7, " 7": None, "7 ": None, "7.0": None, "x7": None, "": 0, None: 0, "99999999999": None}
+    want = {"7": 7, "-7": -7, " 7": None, "7 ": None, "7.0": None, "x7": None, "7\n": None, "+7": 7, "": 0, None: 0, "99999999999": None}
     df = spark.createDataFrame([(x,) for x in want], "x string")
     assert {r[0]: r[1] for r in df.select("x", int_field(F.col("x"))).collect()} == want
 
 
-@pytest.mark.parametrize("line", ["s1,5", "s1,five,1.0", "s1,5,warm"])
+@pytest.mark.parametrize("line", ["s1,5", "s1,five,1.0", "s1,5,warm", "s1,5,30d", "s1, 5 ,1.0", "s1,5, 1.0", "s1,5L,1.0", "s1,5,1.5f"])
 def test_malformed_sensor_lines_fail_a_count(spark, line):
     good = spark.createDataFrame([("s1,5,1.5,more",)], "value string")
     assert parse_sensor_lines(good).count() == 1
@@ -43,6 +43,24 @@ def test_small_changes_of_an_average_are_kept(spark):
     assert sorted(got) == [(False, "s", 20.0), (True, "s", 20.0), (True, "s", pytest.approx(20 + 0.0001 / 20_001, abs=1e-12))]
 
 
+def test_averages_of_huge_tiny_and_infinite_readings(spark):
+    inf = float("inf")
+    readings = {
+        "huge": [1e16, 1.0, 1e308, 1e308], "tiny": [1.0, 1 + 1e-11, 5e-324], "same": [0.1, 0.3, 0.2, 0.2],
+        "hot": [1.0, inf, 5.0, -inf, 7.0], "cold": [-inf, -inf],
+    }
+    means = {
+        "huge": [1e16, (10**16 + 1) / 2, 1e308 / 3, 5e307], "tiny": [1.0, 1 + 5e-12, (2 + 1e-11) / 3], "same": [0.1, 0.2],
+        "hot": [1.0, inf, float("nan")], "cold": [-inf],
+    }
+    df = spark.createDataFrame([(k, i * 1800, x) for k, xs in readings.items() for i, x in enumerate(xs)], "id string, ts long, temperature double")
+    want = [(True, k, xs[0]) for k, xs in means.items()]
+    want += [row for k, xs in means.items() for a, b in zip(xs, xs[1:]) for row in ((False, k, a), (True, k, b))]
+    rows = lambda found: sorted((k, is_add, f"{x:.13g}") for is_add, k, x in found)
+    assert rows(map(tuple, sensors.avg_changelog(df).collect())) == rows(want)
+    assert sensors.avg_changelog(df.limit(0)).isEmpty()
+
+
 def test_emptied_days_and_folders_lose_their_old_rows(spark, scratch):
     path = os.path.join(scratch, "wide")
     wide = spark.createDataFrame([("1", "d1"), ("2", "d2")], "uid string, dt string")
