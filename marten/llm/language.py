@@ -24,7 +24,7 @@ LENGTHS, FEATURES = (1, 2, 3), 1 << 16
 SCALE = 50.0
 SLICE_CHARS = 1 << 19
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORDLIKE = re.compile(r"[^\W\d_]")
 
 
 def _slices(texts: list[str | None]) -> Iterator[list[str]]:
@@ -133,6 +133,11 @@ def logits(texts: list[str | None], weights: np.ndarray) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros((0, weights.shape[1]))
 
 
+def has_letter(text: str) -> bool:
+    """True unless ``text`` has no letter; fractions, superscripts and circled digits are none."""
+    return any(m[0].isalpha() for m in _WORDLIKE.finditer(text))
+
+
 def identify_languages(df: DataFrame, model, text: str = "text") -> DataFrame:
     """``df`` with ``lang_pred`` and its probability ``score``, replaced where present.
 
@@ -145,7 +150,7 @@ def identify_languages(df: DataFrame, model, text: str = "text") -> DataFrame:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text)).to_pylist()
-            known = np.array([bool(languages and t and _LETTER.search(t)) for t in texts], bool)
+            known = np.array([bool(languages and t and has_letter(t)) for t in texts], bool)
             names, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
             if known.any():
                 p = softmax(logits([t for t, k in zip(texts, known) if k], weights))

@@ -112,8 +112,8 @@ def mix_sources(
 
     ``tokens`` is the size of a row; by default the words of ``text``. A null
     source is a source of its own, and rows with equal keys are chosen
-    together. With ``places``, the columns ``pass`` (from 0) and ``place`` say
-    where a row stands: sorting by both gives every pass another order of its blocks.
+    together. With ``places``, the columns ``pass`` (from 0) and ``place``, replaced
+    where present, say where a row stands: sorting by both gives every pass another order of its blocks.
     """
     checkpoint_root(df.sparkSession)
     placed = _placed(df, key, source)
@@ -130,7 +130,7 @@ def mix_sources(
     if not places:
         return mixed.select(*[F.col(f"`{c}`") for c in df.columns])
     place = F.struct(F.xxhash64("_pass", "_block").alias("block"), F.xxhash64("_pass", "_hash").alias("row"))
-    return mixed.select(*[F.col(f"`{c}`") for c in df.columns], F.col("_pass").alias("pass"), place.alias("place"))
+    return mixed.select(*[F.col(f"`{c}`") for c in df.columns if c not in ("pass", "place")], F.col("_pass").alias("pass"), place.alias("place"))
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

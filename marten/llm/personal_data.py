@@ -3,8 +3,8 @@
 Four strict patterns with their checks (e-mail addresses, IP addresses, card
 numbers, international phone numbers) always count. Looser candidates, written
 out addresses and phone numbers without a country code, are judged: a pattern,
-a gazetteer and a context labeler vote on every candidate, strict ones
-included; expectation-maximisation estimates how reliable each labeler is; and
+a gazetteer and a context labeler vote on every address and phone number,
+strict ones included; expectation-maximisation estimates how reliable each labeler is; and
 a span classifier trained on the outcome decides. Everything that touches text
 is a Spark SQL expression; only counts of vote patterns reach the driver.
 """
@@ -41,6 +41,12 @@ PHONE_PREFIXES = "800 833 844 855 866 877 888 555".split()
 CONTEXT = "phone tel telephone mobile call fax contact reach mail email e-mail telefon anrufen kontakt téléphone appeler contacter teléfono llamar correo".split()
 
 LABELERS = ("pattern", "gazetteer", "context")
+#: Kinds the labelers vote on. On IP addresses and cards they abstain: nothing but their checks tells true from false ones.
+VOTED = [k for k in KINDS if k not in ("ip", "card")]
+
+
+#: Spans of a text added up one by one; longer lists are put together from parts, in time linear in their number.
+PART = 64
 
 
 def _spans(text: str, kind: str) -> Column:
@@ -48,16 +54,24 @@ def _spans(text: str, kind: str) -> Column:
     pattern = {**STRICT, **LOOSE}[kind].replace("\\", "\\\\")
     hint = f"contains({text}, '{HINTS[kind]}')" if kind in HINTS else "true"
     none = "cast(array() AS array<struct<start:int,end:int,value:string,before:string>>)"
+    # Each piece is the text before a match, and the match.
+    pieces = f"arrays_zip(split({text}, '{pattern}', -1), regexp_extract_all({text}, '{pattern}', 0))"
+    parts = f"transform(array({pieces}), p -> transform(sequence(0, (size(p) - 1) div {PART}), i -> slice(p, i * {PART} + 1, {PART})))[0]"
+    length = "length(x.`0`) + coalesce(length(x.`1`), 0)"
+    starts = f"""aggregate(parts, named_struct('at', 0, 'starts', cast(array() AS array<int>)),
+        (a, part) -> named_struct('at', a.at + aggregate(part, 0, (n, x) -> n + {length}), 'starts', concat(a.starts, array(a.at))),
+        a -> a.starts)"""
+    found = f"""aggregate(part, named_struct('at', start, 'spans', {none}),
+        (a, x) -> named_struct(
+            'at', a.at + {length},
+            'spans', CASE WHEN x.`1` IS NULL THEN a.spans ELSE concat(a.spans, array(named_struct(
+                'start', a.at + length(x.`0`), 'end', a.at + length(x.`0`) + length(x.`1`),
+                'value', x.`1`, 'before', right(x.`0`, 40)))) END),
+        a -> a.spans)"""
     return F.expr(
-        f"""CASE WHEN {hint} AND {text} RLIKE '{pattern}' THEN aggregate(
-            arrays_zip(split({text}, '{pattern}', -1), regexp_extract_all({text}, '{pattern}', 0)),
-            named_struct('at', 0, 'spans', {none}),
-            (a, x) -> named_struct(
-                'at', a.at + length(x.`0`) + coalesce(length(x.`1`), 0),
-                'spans', CASE WHEN x.`1` IS NULL THEN a.spans ELSE concat(a.spans, array(named_struct(
-                    'start', a.at + length(x.`0`), 'end', a.at + length(x.`0`) + length(x.`1`),
-                    'value', x.`1`, 'before', right(x.`0`, 40)))) END),
-            a -> a.spans) ELSE {none} END"""
+        f"""CASE WHEN {hint} AND {text} RLIKE '{pattern}'
+            THEN transform(array({parts}), parts -> flatten(zip_with(parts, {starts}, (part, start) -> {found})))[0]
+            ELSE {none} END"""
     )
 
 
@@ -90,16 +104,14 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _votes(kind: str, span: Column) -> list[Column]:
-    """Votes of the labelers on a span: pattern, gazetteer, context."""
+    """Votes of the labelers on a span of one of the kinds in ``VOTED``: pattern, gazetteer, context."""
     value = span["value"]
     if "email" in kind:
         strict = value.contains("@") | value.rlike(r"[\[(]at[\])].*[\[(]dot[\])]")
         listed = F.lower(F.regexp_extract(value, "([A-Za-z]+)$", 1)).isin(DOMAIN_ENDINGS)
-    elif "phone" in kind:
+    else:
         strict = value.startswith("+") | value.rlike(r"^\([0-9]{3}\)\x20[0-9]{3}-[0-9]{4}$|^([0-9]{3})([.-])[0-9]{3}\2[0-9]{4}$")
         listed = F.regexp_extract(_digits(value), "([0-9]{3})[0-9]{7}$", 1).isin(PHONE_PREFIXES)
-    else:
-        strict, listed = F.lit(True), F.lit(False)
     near = F.lower(span["before"]).rlike(r"(?:^|[^\p{L}])(?:" + "|".join(CONTEXT) + r")[^\p{L}]")
     return [strict, listed, near]
 
@@ -165,7 +177,7 @@ def train_classifier(counts: dict[tuple, int], rounds: int = 400) -> dict[str, l
     for (_, *votes), n in counts.items():
         pooled[tuple(votes)] = pooled.get(tuple(votes), 0) + n
     rates = estimate_reliability(pooled)
-    common, weights, own = 0.0, [0.0] * len(LABELERS), dict.fromkeys(KINDS, 0.0)
+    common, weights, own = 0.0, [0.0] * len(LABELERS), dict.fromkeys(VOTED, 0.0)
     for _ in range(rounds):
         slope, slopes, owns = 0.0, [0.01 * w for w in weights], {k: 0.05 * v for k, v in own.items()}
         for kind, *votes in counts:
@@ -183,11 +195,10 @@ def train_classifier(counts: dict[tuple, int], rounds: int = 400) -> dict[str, l
 def count_votes(found: DataFrame) -> dict[tuple, int]:
     """How many candidates have each kind and votes: at most 8 per kind."""
 
-
     def voted(kind: str) -> Column:
         return F.transform(f"_{kind}", lambda s: F.struct(F.lit(kind).alias("kind"), *[v.alias(n) for n, v in zip(LABELERS, _votes(kind, s))]))
 
-    votes = found.select(F.explode(F.concat(*map(voted, KINDS))).alias("v")).groupBy("v.kind", *[f"v.{n}" for n in LABELERS]).count()
+    votes = found.select(F.explode(F.concat(*map(voted, VOTED))).alias("v")).groupBy("v.kind", *[f"v.{n}" for n in LABELERS]).count()
     return {tuple(r[:-1]): r[-1] for r in votes.collect()}
 
 

@@ -67,23 +67,23 @@ class _Lexicon(dict):
         return symbol
 
 
-#: The clause transducers in the order they apply: a pattern before the offence, and the kind it makes of it.
-_REPORTED, _NEGATED, _AIMED = re.compile(r"r[^.]*$"), re.compile(r"n.{0,2}$"), re.compile(r"t")
-
-
 def clause_kinds(symbols: str) -> Counter:
-    """How many clauses of each kind a text's symbols hold. A clause counts once per kind."""
+    """How many clauses of each kind a text's symbols hold. A clause counts once per kind.
+
+    An offence is reported after a reporting word anywhere before it, negated
+    by one of the three words before it, and aimed by a target within three words.
+    """
     found: Counter = Counter()
     for clause in symbols.split("."):
-        kinds = set()
+        kinds, report = set(), clause.find("r")
         for match in re.finditer("[IT]", clause):
-            before, around = clause[: match.start()], clause[max(0, match.start() - 3) : match.end() + 3]
-            if _REPORTED.search(before):
+            at, near = match.start(), max(0, match.start() - 3)
+            if 0 <= report < at:
                 kind = 3
-            elif _NEGATED.search(before):
+            elif "n" in clause[near:at]:
                 kind = 2
             else:
-                kind = 1 if _AIMED.search(around) else 0
+                kind = 1 if "t" in clause[near : at + 4] else 0
             kinds.add(kind + 4 * (match[0] == "T"))
         found.update(kinds)
     return found

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import time
 import tracemalloc
 
 import numpy as np
@@ -224,6 +225,29 @@ def test_loose_candidates_need_supporting_votes(spark):
     assert rows[35] == ["local_phone"] and rows[40] == [] and rows[0] == ["phone"]
 
 
+def test_other_personal_data_changes_no_decision_on_phone_numbers(spark):
+    # Made-up contact lines, and many addresses and card numbers beside them.
+    texts = [f"call (212) 555-{7000 + i}" for i in range(9)] + [f"id 212 345 {1000 + i}" for i in range(9)] + [f"see 212-345-{1000 + i}" for i in range(9)]
+    more = [f"host 10.0.{i % 250}.7 paid with 4539578763621486" for i in range(3000)]
+    alone, beside = (
+        {r["doc_id"]: len(r["found"]) for r in personal_data.find_personal_data(documents(spark, t)).where("doc_id < 27").collect()}
+        for t in (texts, texts + more)
+    )
+    assert alone == beside and 0 < sum(alone.values()) < 27
+
+
+def test_spans_of_a_long_log_take_linear_time(spark):
+    def seconds(addresses: int) -> float:
+        df = documents(spark, ["10.20.30.40 \n" * addresses]).select("text")
+        started = time.monotonic()
+        assert df.select(F.size(personal_data._spans("text", "ip"))).first()[0] == addresses
+        return time.monotonic() - started
+
+    seconds(100)
+    short = seconds(10_000)
+    assert seconds(100_000) < 25 * short + 3
+
+
 def edits(item: str, text: str) -> int:
     """Fewest edits between ``item`` and any part of ``text``."""
     last = [0] * (len(text) + 1)

@@ -159,3 +159,7 @@ def test_mixing_of_odd_rows(spark):
     df = documents(spark, ODD_TEXTS, clash="pass")
     assert {r["doc_id"] for r in mixing.mix_sources(df.unionByName(df)).collect()} == set(range(len(ODD_TEXTS)))
     assert mixing.mix_sources(df.limit(0)).count() == 0
+
+
+def test_signs_that_look_like_letters_are_none():
+    assert [language.has_letter(t) for t in ("½", "² ① 3", "", "½ b", "한", "ª")] == [False, False, False, True, True, True]
