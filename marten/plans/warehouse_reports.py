@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marten.functions import MONEY_SUM_TYPE, money, parse_day
 from marten.operators.distinct import approx_distinct
+from marten.operators.topn import top_n
 from marten.plans.detail import DetailTables, detail_tables
 from marten.plans.member_wide import DEFAULT_DAY, member_wide
 from marten.plans.payment_history import payment_history
@@ -28,6 +29,37 @@ def ad_member_revenue(t: DetailTables, day: str = DEFAULT_DAY) -> DataFrame:
     )
 
 
+#: Columns of the wide table that :func:`member_day_report` divides members by.
+REPORT_DIMENSIONS = ("appregurl", "sitename", "regsourcename", "adname", "memberlevel", "vip_level")
+
+
+def member_day_report(t: DetailTables, day: str = DEFAULT_DAY) -> DataFrame:
+    """Members, payers and revenue of ``day`` per site and value of each of :data:`REPORT_DIMENSIONS`.
+
+    Each member counts once in every dimension, so a site's dimensions have equal totals.
+    """
+    values = F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in REPORT_DIMENSIONS])
+    return (
+        member_wide(t, day)
+        .select("dn", "paymoney", F.inline(values))
+        .groupBy("dn", "dimension", "value")
+        .agg(
+            F.count(F.lit(1)).alias("members"),
+            F.count("paymoney").alias("payers"),
+            F.sum("paymoney").cast(MONEY_SUM_TYPE).alias("revenue"),
+        )
+    )
+
+
+def top_paying_members(t: DetailTables, day: str = DEFAULT_DAY, n: int = 3) -> DataFrame:
+    """The ``n`` members of ``day`` who have paid most, per site and member level, and how they came to the site."""
+    paying = member_wide(t, day).where(F.col("paymoney").isNotNull())
+    best = top_n(paying, ["dn", "memberlevel"], [F.desc("paymoney"), F.asc_nulls_last("uid")], n)
+    return best.select(
+        "dn", "memberlevel", "rank", "uid", "paymoney", "register", "appregurl", "regsourcename", "adname", "sitename", "vip_level"
+    )
+
+
 def regsource_member_counts(t: DetailTables) -> DataFrame:
     """Registrations and distinct members per site, day and registration channel."""
     return t.registrations.groupBy("dn", "dt", "regsourcename").agg(
@@ -186,6 +218,8 @@ def _job(fn):
 
 
 ad_member_revenue_job = _job(ad_member_revenue)
+member_day_report_job = _job(member_day_report)
+top_paying_members_job = _job(top_paying_members)
 regsource_member_counts_job = _job(regsource_member_counts)
 site_daily_revenue_job = _job(site_daily_revenue)
 vip_level_revenue_job = _job(vip_level_revenue)

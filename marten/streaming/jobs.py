@@ -15,6 +15,7 @@ from marten.plans import devices, sensors
 from marten.session import configure, output_path, run_id, stream_checkpoint
 from marten.sources import stream_table
 from marten.streaming import sensor_streams as ss
+from marten.streaming.closing_windows import ClosingWindows
 from marten.streaming.hot_items_stream import HotItemsStream
 from marten.streaming.log_stream import run_intake
 from marten.streaming.runner import CarriedState, read_batches, run_file_sink, run_until_caught_up, stateful_batches
@@ -84,6 +85,17 @@ active_devices_live_job = _settled_job(
 )
 
 
+def sensor_late_readings_job(spark: SparkSession, raw_dir: str, run: str | None = None, delay: int = 10) -> DataFrame:
+    """Readings per sensor and 10-second window, emitted as windows close, and how many came too late for that."""
+    configure(spark)
+    root, checkpoint = _folders(spark, "sensor_late_readings", run)
+    windows = ClosingWindows(spark, root, delay=delay)
+    stream = sensors.readings(stream_table(spark, raw_dir, "sensor_readings", max_files_per_trigger=8))
+    run_until_caught_up(stream, windows.process, checkpoint)
+    windows.finish()
+    return windows.report()
+
+
 def sensor_processing_time_job(spark: SparkSession, raw_dir: str, run: str | None = None) -> DataFrame:
     """Readings stamped with their processing time, through the file sink."""
     configure(spark)
