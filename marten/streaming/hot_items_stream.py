@@ -38,7 +38,7 @@ class HotItemsStream:
     A window is ranked once. By default that is when the input ends, at
     :meth:`flush`, so clicks count however late they are. With ``lateness``, it
     is when the largest event time seen is that many seconds past the window's
-    end, and later clicks no longer change it.
+    end. Clicks that come later no longer change it: :meth:`late_clicks` has them.
     """
 
     def __init__(
@@ -54,6 +54,7 @@ class HotItemsStream:
         self.n, self.size, self.slide, self.lateness = n, size, slide, lateness
         self.counts_path = posixpath.join(root, "counts")
         self.rankings_path = posixpath.join(root, "rankings")
+        self.late_path = posixpath.join(root, "late")
         self.state = CarriedState(spark, posixpath.join(root, "state"))
 
     def _clock(self) -> tuple[int, int]:
@@ -99,6 +100,9 @@ class HotItemsStream:
         ).withColumn("_day", F.floor(F.col("_pane") * F.lit(g) / F.lit(_DAY)).cast("bigint"))
         write_batch(panes, self.counts_path, batch_id, ("_day",))
         max_ts, emitted = self._clock()
+        if emitted > _NEVER:
+            first_end = F.array_min(window_ends_of_pane(pane_of(F.col("ts"), self.size, self.slide), self.size, self.slide))
+            write_batch(c.where(first_end <= F.lit(emitted)), self.late_path, batch_id)
         batch_max = c.agg(F.max("ts")).collect()[0][0]
         if batch_max is not None:
             max_ts = max(max_ts, int(batch_max))
@@ -122,6 +126,10 @@ class HotItemsStream:
         self._emit(emitted, _ALL, flush_id)
         self._commit(max_ts, _ALL, last)
 
+    def late_clicks(self) -> DataFrame:
+        """Clicks that at least one of their windows was ranked without: ``user_id, item_id, ts``."""
+        return read_batches(self.spark, self.late_path, "user_id bigint, item_id bigint, ts bigint")
+
     def rankings(self) -> DataFrame:
         """All emitted rankings: ``window_end, rank, item_id, count``."""
         return read_batches(self.spark, self.rankings_path, _RANKINGS_SCHEMA)

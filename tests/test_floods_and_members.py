@@ -16,6 +16,7 @@ from marten.plans.detail import detail_tables
 from marten.plans.member_wide import member_wide
 from marten.sources import read_table
 from marten.streaming.closing_windows import ClosingWindows
+from marten.streaming.hot_items_stream import HotItemsStream
 
 
 @pytest.mark.parametrize("most", [1, 5])
@@ -87,3 +88,15 @@ def test_windows_close_once_while_late_readings_are_kept(spark, scratch):
     got = {(r.id, r.end): (r["count"], r.on_time, r.late) for r in windows.report().withColumn("end", F.unix_timestamp("window_end")).collect()}
     assert got == {k: (a + b, a, b) for k, (a, b) in want.items()}
     assert sum(late for _, _, late in got.values()) > 20
+
+
+def test_clicks_later_than_the_allowed_lateness_are_kept_apart(spark, scratch):
+    hot = HotItemsStream(spark, scratch, size=100, slide=50, lateness=20)
+    columns = "user_id long, item_id long, category_id long, behavior string, ts long"
+    # At second 225 the windows that end by 205 are ranked: clicks before second 200 are too late for one of theirs.
+    for batch_id, times in enumerate([[10, 120, 225], [149, 150, 224, 226]]):
+        hot.process(spark.createDataFrame([(1, 7, None, "pv", t) for t in times], columns), batch_id)
+    assert [r.ts for r in hot.late_clicks().collect()] == [149, 150]
+    hot.flush()
+    counts = {int(r.window_end.timestamp()): r["count"] for r in hot.rankings().collect()}
+    assert counts == {50: 1, 100: 1, 150: 1, 200: 1, 250: 4, 300: 3}
