@@ -10,6 +10,7 @@ tests compare it with.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,6 +83,60 @@ def mean_of_valid(values: pd.Series) -> float:
     return float(v.mean()) if len(v) else None
 
 
+class Spread:
+    """Count, mean and standard deviation of a column, as an aggregate for :func:`aggregate_in_phases`.
+
+    The state is the count, the mean and the summed squared distance from it,
+    which stay accurate where a sum of squares would not.
+    """
+
+    schema = "n long, mean double, deviation double"
+
+    def __init__(self, column: str):
+        self.column = column
+
+    def accumulate(self, rows: pd.DataFrame) -> list[float]:
+        values = rows[self.column].dropna()
+        return [float(len(values)), float(values.mean()), float(((values - values.mean()) ** 2).sum())] if len(values) else [0.0] * 3
+
+    def merge(self, a: list[float], b: list[float]) -> list[float]:
+        n = a[0] + b[0]
+        if n == 0:
+            return [0.0] * 3
+        apart = b[1] - a[1]
+        return [n, a[1] + apart * b[0] / n, a[2] + b[2] + apart * apart * a[0] * b[0] / n]
+
+    def finish(self, state: list[float]) -> tuple:
+        n, mean, squares = state
+        return int(n), mean if n else None, (squares / (n - 1)) ** 0.5 if n > 1 else None
+
+
+def aggregate_in_phases(df: DataFrame, key: str, aggregate) -> DataFrame:
+    """A user-defined aggregate of the rows of each text ``key``, of which no task receives a whole group.
+
+    Every task turns its rows of a group into one state (``accumulate``, then
+    ``merge``, both lists of numbers). Only states are shuffled, one per task
+    and group; they are merged in turn, and ``finish`` gives the columns of
+    ``aggregate.schema``.
+    """
+
+    def accumulate(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        states: dict = {}
+        for frame in frames:
+            for name, rows in frame.groupby(key, dropna=False, sort=False):
+                name, state = None if pd.isna(name) else name, aggregate.accumulate(rows)
+                states[name] = aggregate.merge(states[name], state) if name in states else state
+        yield pd.DataFrame({key: pd.Series(list(states), dtype=object), "state": list(states.values())})
+
+    def finish(states: pd.DataFrame) -> pd.DataFrame:
+        merged = reduce(aggregate.merge, states["state"])
+        names = [field.split()[0] for field in aggregate.schema.split(",")]
+        return pd.DataFrame([(states[key].iloc[0], *aggregate.finish(merged))], columns=[key, *names])
+
+    states = df.mapInPandas(accumulate, f"`{key}` string, state array<double>")
+    return states.groupBy(key).applyInPandas(finish, f"`{key}` string, {aggregate.schema}")
+
+
 def top2_table_aggregate(df: DataFrame, key: str, value: str, buckets: int = 64) -> DataFrame:
     """Table aggregate: the two largest values per key, ranked, computed in pandas.
 

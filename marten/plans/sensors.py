@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marten.functions import scaled_string_hash, split_pieces, utf16_length
+from marten.functions.user import Spread, aggregate_in_phases
 from marten.operators.exact_mean import mean_changes
 from marten.operators.ordered import Prefix, SortKey, prefix_aggregates, rows_frame
 from marten.operators.topn import top_n
@@ -58,6 +59,11 @@ def avg_temperature(r: DataFrame) -> DataFrame:
     return r.groupBy("id").agg(F.avg(valid_temperature(F.col("temperature"))).alias("avg_temp"))
 
 
+def temperature_spread(r: DataFrame) -> DataFrame:
+    """Valid temperatures, their mean and standard deviation per sensor, by a user-defined aggregate."""
+    return aggregate_in_phases(r.select("id", "temperature"), "id", Spread("temperature"))
+
+
 def top2_temperature(r: DataFrame) -> DataFrame:
     """Each sensor's two highest valid temperatures, ranked; equal values take separate ranks."""
     valid = r.where(valid_temperature(F.col("temperature")).isNotNull())
@@ -356,6 +362,7 @@ def _job(fn, doc: str):
 
 sensor_count_per_id_job = _job(count_per_id, "Readings per sensor.")
 sensor_avg_temperature_job = _job(avg_temperature, "Mean valid temperature per sensor.")
+sensor_temperature_spread_job = _job(temperature_spread, "Mean and standard deviation of each sensor's temperatures.")
 sensor_top2_temperature_job = _job(top2_temperature, "Two highest valid temperatures per sensor.")
 sensor_id_hash_job = _job(id_hash, "Readings with the scaled hash code of their sensor id.")
 sensor_rows_count_avg_job = _job(rows_count_avg, "Per-reading count and mean over it and two before it.")

@@ -60,6 +60,17 @@ def test_table_aggregate(spark, odd_dir):
     assert spark_bag(got) == spark_bag(sensors.top2_temperature(r))
 
 
+def test_aggregate_in_phases(spark, odd_dir):
+    # Beside the readings: a key that is null, a sensor without values, and values far from zero.
+    more = [(None, 1, 5.0), (None, 2, 7.0), ("silent", 1, None), ("far", 1, 1e9 + 1), ("far", 2, 1e9 + 2), ("far", 3, 1e9 + 3)]
+    r = _readings(spark, odd_dir).union(spark.createDataFrame(more, "id string, ts long, temperature double")).repartition(7)
+    valid = F.when(~F.isnan("temperature"), F.col("temperature"))
+    want = r.groupBy("id").agg(F.count(valid).alias("n"), F.avg(valid).alias("mean"), F.stddev_samp(valid).alias("deviation"))
+    got = sensors.temperature_spread(r)
+    assert_close_rows([tuple(x) for x in got.collect()], [tuple(x) for x in want.collect()], "spread", rel=1e-7)
+    assert sensors.temperature_spread(r.limit(0)).isEmpty()
+
+
 def test_group_and_partition_maps(spark, odd_dir):
     r = _readings(spark, odd_dir)
     counts = sensors.count_per_id(r)
