@@ -1,5 +1,5 @@
 """Operators that prepare text corpora for language-model training.
 
-One module per operator; each has a general function over any DataFrame and a
-``*_report`` function that applies it to the tables of a corpus folder.
+One module per operator. Each has general functions over any DataFrame, and one
+that applies them to the tables of a corpus folder.
 """
