@@ -69,8 +69,8 @@ OTHERS = [
     "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
 ]
 
-#: Corpus texts whose paragraphs the classifier learns as no licence, at most.
-TRAINING_TEXTS = 1_000
+#: Corpus texts whose lines the classifier may learn as no licence, and lines it learns, at most. Hashes choose both.
+TRAINING_TEXTS, TRAINING_LINES = 1_000, 4_000
 FEATURE_BITS = 18
 #: Share of a template's words and word pairs a passage must hold; probability from which one without is an unknown licence.
 CONFIRMED, CONFIDENT = 0.8, 0.98
@@ -358,20 +358,23 @@ class _Scan:
                     yield int(self.line[start]), UNKNOWN, float(chance[1:].sum()), similar
 
 
+def ordinary_lines(df: DataFrame, key: str = "doc_id", text: str = "text", texts: int = TRAINING_TEXTS, most: int = TRAINING_LINES) -> list[str]:
+    """At most ``most`` distinct lines of ``texts`` texts that resemble no licence notice.
+
+    Hashes choose texts and lines, so the same table gives the same lines
+    however it is split. A line of over 2,000 characters counts as several.
+    """
+    sample = bounded_sample(df.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(key, text), key, texts)
+    lines = sample.select(F.explode(F.regexp_extract_all(text, F.lit(r"([^\n]{1,2000})"))).alias("line")).where(r"line RLIKE '\\S'")
+    chosen = lines.distinct().orderBy(F.xxhash64("line"), "line").limit(most)
+    lines = [r["line"] for r in chosen.collect()]
+    notices = [s for templates in TEMPLATES.values() for s in _sets(templates)]
+    return [line for line, s in zip(lines, _sets(lines)) if all(len(np.intersect1d(s, t)) < 0.3 * len(t) for t in notices)]
+
+
 def learn_licences(df: DataFrame, key: str = "doc_id", text: str = "text", most: int = TRAINING_TEXTS) -> LicenceModel:
-    """The classifier, with at most ``most`` texts of the corpus as examples of no licence."""
-    sample = bounded_sample(df.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(key, text), key, most)
-    templates = {f: _sets(t) for f, t in TEMPLATES.items()}
-
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = sorted({line[:2000] for t in batch.column(1).to_pylist() for line in t.split("\n") if line.strip()})
-            lines = lines[:: max(1, len(lines) // 2000)]
-            kept = [x for x, s in zip(lines, _sets(lines)) if all(len(np.intersect1d(s, t)) < 0.3 * len(t) for ts in templates.values() for t in ts)]
-            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string())], names=["line"])
-
-    found = sample.mapInArrow(others, "line string").orderBy(F.xxhash64("line")).limit(4000).collect()
-    return LicenceModel([r["line"] for r in found])
+    """The classifier, with lines of at most ``most`` texts of the corpus as examples of no licence."""
+    return LicenceModel(ordinary_lines(df, key, text, most))
 
 
 def find_licences(df: DataFrame, model: LicenceModel, key: str = "doc_id", text: str = "text") -> DataFrame:

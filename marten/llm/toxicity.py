@@ -1,9 +1,15 @@
 """Toxicity of whole texts by a weighted finite-state grammar over clauses.
 
 A first transducer turns words into symbols: insult, threat, target, negation,
-reported speech. Further ones read a clause's symbols and tell apart insults
-and threats that are plain, aimed at someone, negated, or reported. The score
-weighs the matched clauses of each kind, not words.
+reported speech. Three more read a clause's symbols in step: one waits for
+reported speech, one for negations, one for targets. Composed, they tell apart
+insults and threats that are plain, aimed at someone, negated, or reported, and
+give each a weight. The score adds up the weights of the matched clauses of each
+kind, not words.
+
+Some insults describe things as well ("the trash is collected on Monday").
+They weigh half unless aimed at someone, and nothing in a text that insults
+in no other words.
 
 Insults are a short list of common ones plus words and word beginnings that
 labelled texts show to be toxic; the weight of each kind of clause is learned
@@ -36,6 +42,8 @@ INSULTS = frozenset(
     "imbécile crétin débile ordure minable "
     "idiota imbécil estúpido basura escoria".split()
 )
+#: Insults that describe things as well.
+OF_THINGS = frozenset("stupid trash worthless pathetic disgusting dumm ordure minable débile estúpido basura".split())
 THREATS = frozenset(
     "kill hurt destroy punch strangle töten umbringen verletzen zerstören tuer frapper détruire matar golpear destruir".split()
 )
@@ -58,7 +66,7 @@ class _Lexicon(dict):
     def __init__(self, learned: frozenset[str]):
         super().__init__({c: "." for c in ".!?;:\n"})
         self.learned = learned
-        for symbol, words in (("r", REPORTS), ("n", NEGATIONS), ("t", TARGETS), ("T", THREATS), ("I", INSULTS)):
+        for symbol, words in (("r", REPORTS), ("n", NEGATIONS), ("t", TARGETS), ("T", THREATS), ("I", INSULTS), ("i", OF_THINGS)):
             self.update(dict.fromkeys(words, symbol))
 
     def __missing__(self, word: str) -> str:
@@ -67,35 +75,81 @@ class _Lexicon(dict):
         return symbol
 
 
+#: Words over which a negation or a target reaches an offence.
+REACH = 3
+
+
+class _Grammar(dict):
+    """The composed transducers of a clause: next state and (kind, weight) of the offences decided, by state and symbol.
+
+    A state holds whether speech is reported, how many words ahead the last
+    negation and the last target still reach, and the offences that wait for a
+    target, each with the words it still waits. Steps are worked out when first taken.
+    """
+
+    START = (False, 0, 0, ())
+
+    def __missing__(self, key: tuple) -> tuple:
+        (reported, negated, aimed, waiting), symbol = key
+        out = []
+
+        def decide(offence: str, kind: int) -> None:
+            out.append((kind + 4 * (offence == "T"), 0.5 if offence == "i" and kind != 1 else 1.0))
+
+        if symbol in "t.":
+            for offence, _ in waiting:
+                decide(offence, int(symbol == "t"))
+            waiting = ()
+        for offence, left in waiting:
+            if left == 1:
+                decide(offence, 0)
+        waiting = tuple((offence, left - 1) for offence, left in waiting if left > 1)
+        if symbol in "IiT":
+            if reported or negated or aimed:
+                decide(symbol, 3 if reported else 2 if negated else 1)
+            else:
+                waiting += ((symbol, REACH),)
+        state = reported or symbol == "r", REACH if symbol == "n" else max(0, negated - 1), REACH if symbol == "t" else max(0, aimed - 1), waiting
+        self[key] = step = (self.START if symbol == "." else state, tuple(out))
+        return step
+
+
+_GRAMMAR = _Grammar()
+_OFFENCE, _BLANKS = re.compile("[IiT]"), re.compile(f" {{{REACH + 1},}}")
+
+
 def clause_kinds(symbols: str) -> Counter:
-    """How many clauses of each kind a text's symbols hold. A clause counts once per kind.
+    """Weight of a text's clauses of each kind, from its symbols. A clause weighs at most 1 per kind.
 
     An offence is reported after a reporting word anywhere before it, negated
     by one of the three words before it, and aimed by a target within three words.
     """
     found: Counter = Counter()
     for clause in symbols.split("."):
-        kinds, report = set(), clause.find("r")
-        for match in re.finditer("[IT]", clause):
-            at, near = match.start(), max(0, match.start() - 3)
-            if 0 <= report < at:
-                kind = 3
-            elif "n" in clause[near:at]:
-                kind = 2
-            else:
-                kind = 1 if "t" in clause[near : at + 4] else 0
-            kinds.add(kind + 4 * (match[0] == "T"))
+        if not _OFFENCE.search(clause):
+            continue
+        state, kinds = _Grammar.START, {}
+        # Beyond their reach, further blanks change nothing.
+        for symbol in _BLANKS.sub(" " * REACH, clause) + ".":
+            state, decided = _GRAMMAR[state, symbol]
+            for kind, weight in decided:
+                kinds[kind] = min(1.0, kinds.get(kind, 0.0) + weight)
         found.update(kinds)
     return found
 
 
 def text_features(text: str | None, lexicon: _Lexicon) -> np.ndarray:
-    """Logarithms of the numbers of clauses of each of ``KINDS``."""
-    symbols = "".join(map(lexicon.__getitem__, _TOKEN.findall((text or "").lower())))
+    """Logarithms of the weights of a text's clauses of each of ``KINDS``."""
+    words = _TOKEN.findall((text or "").lower())
+    symbols = "".join(map(lexicon.__getitem__, words))
     out = np.zeros(len(KINDS))
-    if "I" in symbols or "T" in symbols:
-        for kind, n in clause_kinds(symbols).items():
-            out[kind] = np.log2(1 + n)
+    if _OFFENCE.search(symbols):
+        kinds = clause_kinds(symbols)
+        if "I" not in symbols and 1 not in kinds and len({w for w, symbol in zip(words, symbols) if symbol == "i"}) < 2:
+            # One word that may well be about a thing.
+            kinds = {kind: weight for kind, weight in kinds.items() if kind >= 4}
+        for kind, weight in kinds.items():
+            out[kind] = np.log2(1 + weight)
     return out
 
 

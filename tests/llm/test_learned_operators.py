@@ -40,6 +40,33 @@ def test_clauses_tell_how_an_insult_is_used():
     assert kinds("i will hurt you") == {5} and kinds("nothing here. not a word") == set()
 
 
+def test_composed_grammar_equals_rules_applied_to_each_offence():
+    pick = random.Random(11)
+    for _ in range(3000):
+        symbols, expected = "".join(pick.choices("IiTntr. ", [2, 2, 1, 1, 1, 0.3, 1, 8], k=pick.randint(0, 40))), Counter()
+        for clause in symbols.split("."):
+            kinds = {}
+            for at, offence in enumerate(clause):
+                if offence in "IiT":
+                    before, around = clause[max(0, at - 3) : at], clause[max(0, at - 3) : at + 4]
+                    kind = 3 if "r" in clause[:at] else 2 if "n" in before else 1 if "t" in around else 0
+                    weight = 0.5 if offence == "i" and kind != 1 else 1.0
+                    kind += 4 * (offence == "T")
+                    kinds[kind] = min(1.0, kinds.get(kind, 0.0) + weight)
+            expected.update(kinds)
+        assert toxicity.clause_kinds(symbols) == expected, symbols
+
+
+def test_words_for_things_offend_only_people():
+    lexicon = toxicity._Lexicon(frozenset())
+
+    def score(text):
+        return 1 / (1 + math.exp(-toxicity.FIRST_WEIGHTS[0] - toxicity.text_features(text, lexicon) @ toxicity.FIRST_WEIGHTS[1:]))
+
+    assert score("The trash is collected on Monday.") < 0.3 and score("Put trash in the bin. The trash is full.") < 0.3
+    assert score("You are trash.") > 0.3 and score("What worthless, pathetic, disgusting work.") > 0.3 and score("What an idiot.") > 0.3
+
+
 def test_languages_of_texts_not_learned_from(spark):
     words = {"de": "und der nicht schön über straße", "fr": "être où français garçon les des", "xx": "kipu wala manu tiko"}
     pick, texts, langs = random.Random(6), [], []
@@ -84,6 +111,16 @@ def test_licence_notices_are_found_and_ordinary_text_is_not(spark):
     assert licences.find_licences(df.limit(0), licences.LicenceModel(["plain words"])).count() == 0
 
 
+def test_lines_to_learn_from_do_not_depend_on_how_a_table_is_split(spark):
+    texts = ["\n".join(prose(40 * i + k, 6) for k in range(40)) for i in range(30)] + [f"{'long ' * 700}end", licences.TEMPLATES["MIT"][1]]
+    df = documents(spark, texts + ODD_TEXTS)
+    lines = licences.ordinary_lines(df.repartition(1), most=500)
+    assert lines == licences.ordinary_lines(df.repartition(7), most=500) and 495 <= len(set(lines)) <= 500
+    every = licences.ordinary_lines(df)
+    assert any(line.endswith("long end") for line in every) and texts[-1] not in every
+    assert licences.ordinary_lines(df.limit(0)) == []
+
+
 WRAPPED = {
     "GPL-3.0": """\
     This program is free software: you can redistribute it and/or modify
