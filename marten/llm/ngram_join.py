@@ -13,12 +13,18 @@ linear in their number. In the second, only rows still outside the group's
 main component meet the rest: pairs within a component can't change it.
 
 Equal sets are one row. An n-gram that many rows of a batch share ties these
-rows together at once, in place of all their pairs.
+rows together at once, in place of all their pairs. N-grams known to be frequent
+tie rows more narrowly. Two rows whose first common n-gram is a frequent one can
+only be similar if it lies early enough in both for their sizes, and the smaller
+row then has few columns before it. Such rows are looked up first, and others are
+tied to them only where the sizes allow it. So pages that share a template, but
+too little of it to be similar, never meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -41,8 +47,9 @@ PAIRED_ROWS = 64
 EXTRA_COLUMNS = 0.05
 #: Entries of the whole matrix per column block; rows of a block of the second product.
 BLOCK_ENTRIES, BLOCK_ROWS = 4_000_000, 512
-#: Texts of a large group, about, that all of its blocks hold in the first round of the second product.
-LEADERS = 16
+#: Texts of a large group that all of its blocks hold in the first round of the second product: about so many
+#: taken at random, and small ones, which hold little but what the group shares.
+LEADERS, SMALL_LEADERS = 16, 8
 #: Bits of the filter that picks the texts the second product reads.
 FILTER_BITS = 1 << 24
 #: Rows of the group table up to which it is sent to every task; beyond it, sets are joined by a shuffle.
@@ -89,17 +96,55 @@ def _batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], names=list(columns))
 
 
-def _leading(s: np.ndarray, common: np.ndarray, rank: np.ndarray, least: float) -> np.ndarray:
-    """The leading columns of a row in the order rare to common."""
-    order = s >> np.uint64(1)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, s), len(common) - 1)
-        known = common[at] == s
-        order[known] = np.uint64(1 << 63) + rank[at[known]]
-    taken = _taken(np.array([len(s)]), least)[0]
-    if taken >= len(s):
-        return s
-    return s[np.argpartition(order, taken)[:taken]]
+class _Columns(NamedTuple):
+    """The column order, rare to common: known n-grams, sorted, with their rank; others come before them.
+
+    From rank ``frequent`` on, columns are not counted but tie rows. ``smallest`` is then the size of the smallest
+    row that is similar to rows of its own size through the column, and ``centre`` the key of one such row.
+    """
+
+    grams: np.ndarray
+    rank: np.ndarray
+    frequent: int
+    smallest: np.ndarray
+    centre: np.ndarray
+
+    def split(self, s: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places in the order of a row's columns; its frequent columns; the largest row similar through each."""
+        place = s >> np.uint64(1)
+        if not len(self.grams):
+            return place, np.empty(0, np.int64), np.empty(0, np.int64)
+        at = np.minimum(np.searchsorted(self.grams, s), len(self.grams) - 1)
+        known = np.flatnonzero(self.grams[at] == s)
+        at = at[known]
+        place[known] = np.uint64(1 << 63) + self.rank[at]
+        often = at[self.rank[at] >= self.frequent]
+        often = often[np.argsort(self.rank[often])]
+        # Columns before the first common one are not shared.
+        shared = np.arange(len(often), 0, -1)
+        return place, often, np.floor(shared * (1 + least) / least + 1e-6).astype(np.int64) - len(s)
+
+
+def _centres(n: int, least: float, columns: _Columns):
+    """Per batch and frequent column the smallest row that is similar to rows of its own size through it, and one key."""
+
+    def centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches):
+            found = [np.empty((3, 0), np.int64)]
+            for s in shingle_sets(batch.column("text").to_pylist(), n):
+                _, often, partner = columns.split(s, least)
+                often = often[partner >= len(s)]
+                if len(often):
+                    found.append(np.stack([often, np.full(len(often), len(s)), np.full(len(often), _set_key(s))]))
+            frame = pd.DataFrame(np.concatenate(found, axis=1).T, columns=["at", "size", "key"])
+            yield pa.RecordBatch.from_pandas(frame.groupby("at", as_index=False).min(), preserve_index=False)
+
+    return centres
+
+
+def _leading(place: np.ndarray, s: np.ndarray, taken: int) -> np.ndarray:
+    """The first ``taken`` columns of a row."""
+    return s if taken >= len(s) else s[np.argpartition(place, taken)[:taken]]
 
 
 def _taken(size: np.ndarray, least: float) -> np.ndarray:
@@ -107,43 +152,52 @@ def _taken(size: np.ndarray, least: float) -> np.ndarray:
     return np.minimum(size, size - np.ceil(least * size - 1e-9).astype(np.int64) + 1 + np.ceil(EXTRA_COLUMNS * size).astype(np.int64))
 
 
-def _spread(n: int, least: float, blocks: int, common: np.ndarray, rank: np.ndarray):
-    """Leading columns by column block: per row its key, size and columns there. Also ties, and the columns they stand for."""
+def _spread(n: int, least: float, blocks: int, columns: _Columns):
+    """Leading columns by column block: per row its key, size, number of columns left out, and columns there.
+
+    Also ties, and the columns they stand for.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
-            rows = {}
+            rows, centred = {}, [np.empty((2, 0), np.int64)]
             for s in shingle_sets(batch.column("text").to_pylist(), n):
                 if len(s) and (key := _set_key(s)) not in rows:
-                    rows[key] = len(s), _leading(s, common, rank, least)
+                    place, often, partner = columns.split(s, least)
+                    taken = min(_taken(np.array([len(s)]), least)[0], len(s) - len(often))
+                    rows[key] = len(s), _leading(place, s, taken)
+                    centre = np.unique(columns.centre[often[columns.smallest[often] <= partner]])
+                    centred.append(np.stack([centre, np.full(len(centre), key)]))
             if not rows:
                 continue
             keys, sizes = np.array(list(rows), np.int64), np.array([size for size, _ in rows.values()], np.uint32)
+            lengths = np.array([len(c) for _, c in rows.values()], np.uint32)
             column = np.concatenate([c for _, c in rows.values()])
-            owner = np.repeat(np.arange(len(keys)), [len(c) for _, c in rows.values()])
+            owner = np.repeat(np.arange(len(keys)), lengths)
             order = np.argsort(column, kind="stable")
             column, owner = column[order], owner[order]
             kept, heads, a, b = _tie(column, owner, np.zeros(len(column), bool))
-            marked, ties = column[heads], np.stack([keys[a], keys[b]]).tobytes()
+            marked, ties = column[heads], np.concatenate([*centred, np.stack([keys[a], keys[b]])], axis=1)
             block = _block(column[kept], blocks)
             # Within a block, entries lie by row, so that a row's key is written once.
             order = np.lexsort((owner[kept], block))
             column, owner, block = column[kept][order], owner[kept][order], block[order]
             cuts, marks = (np.searchsorted(x, np.arange(blocks + 1)) for x in (block, _block(marked, blocks)))
-            out = []
+            # Ties go to any block.
+            out = [[int(keys[0] % blocks), *[b""] * 6, ties.tobytes()]]
             for i in np.flatnonzero(np.diff(cuts)):
                 own, count = np.unique(owner[cuts[i] : cuts[i + 1]], return_counts=True)
-                parts = column[cuts[i] : cuts[i + 1]].astype(np.uint32), keys[own], sizes[own], count.astype(np.uint32)
+                parts = column[cuts[i] : cuts[i + 1]].astype(np.uint32), keys[own], sizes[own], (sizes - lengths)[own], count.astype(np.uint32)
                 mark = marked[marks[i] : marks[i + 1]].astype(np.uint32).tobytes()
-                out.append([int(i), *[x.tobytes() for x in parts], mark, b"" if out else ties])
-            kinds = [pa.int32()] + [pa.binary()] * 6
+                out.append([int(i), *[x.tobytes() for x in parts], mark, b""])
+            kinds = [pa.int32()] + [pa.binary()] * 7
             yield _batch(**{name: pa.array(c, kind) for name, c, kind in zip(_BLOCK, zip(*out), kinds)})
 
     return spread
 
 
 #: Columns of the packed blocks.
-_BLOCK = ("block", "columns", "keys", "sizes", "counts", "marks", "ties")
+_BLOCK = ("block", "columns", "keys", "sizes", "left_out", "counts", "marks", "ties")
 
 
 def _block(column: np.ndarray, blocks: int) -> np.ndarray:
@@ -167,24 +221,24 @@ def _tie(column: np.ndarray, row: np.ndarray, marked: np.ndarray) -> tuple[np.nd
 
 
 def _multiply(least: float):
-    """Overlap counts of row pairs within a column block. Ties have count -1."""
+    """Overlap counts of row pairs within a column block, and the count that similar rows need. Ties have count -1."""
 
     def multiply(table: pa.Table) -> pa.Table:
-        column, key, size, count, marks = (
+        column, key, size, rest, count, marks = (
             np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-            for c, kind in zip(_BLOCK[1:6], (np.uint32, np.int64, np.uint32, np.uint32, np.uint32))
+            for c, kind in zip(_BLOCK[1:7], (np.uint32, np.int64, np.uint32, np.uint32, np.uint32, np.uint32))
         )
-        key, size = np.repeat(key, count), np.repeat(size, count).astype(np.int64)
+        key, size, rest = np.repeat(key, count), np.repeat(size, count).astype(np.int64), np.repeat(rest, count).astype(np.int64)
         # Each batch wrote its ties as one row of left keys and one of right keys.
         parts = [np.frombuffer(t, np.int64).reshape(2, -1) for t in table.column("ties").to_pylist() if t]
         order = np.lexsort((key, column))
-        column, key, size = column[order], key[order], size[order]
+        column, key, size, rest = column[order], key[order], size[order], rest[order]
         new = np.ones(len(column), bool)  # several batches may hold the same row
         new[1:] = (column[1:] != column[:-1]) | (key[1:] != key[:-1])
-        column, key, size = column[new], key[new], size[new]
+        column, key, size, rest = column[new], key[new], size[new], rest[new]
         kept, _, a, b = _tie(column, key, np.isin(column, marks))
         tied = np.concatenate([*parts, np.stack([a, b])], axis=1)
-        column, key, size = column[kept], key[kept], size[kept]
+        column, key, size, rest = column[kept], key[kept], size[kept], rest[kept]
         left, right = [], []
         at, step = np.arange(len(column)), 1
         while len(at := at[at + step < len(column)]) and len(at := at[column[at] == column[at + step]]):
@@ -194,9 +248,10 @@ def _multiply(least: float):
             right.append(close + step)
             step += 1
         x, y = (np.concatenate([*p, np.empty(0, np.int64)]).astype(np.int64) for p in (left, right))
-        found = pd.DataFrame({"a": key[x], "b": key[y], "size_a": size[x], "size_b": size[y]})
-        found = found.groupby(["a", "b", "size_a", "size_b"], as_index=False).size().rename(columns={"size": "shared"})
-        more = pd.DataFrame(np.unique(tied, axis=1).T, columns=["a", "b"]).assign(size_a=0, size_b=0, shared=-1)
+        needed = np.ceil((size[x] + size[y]) * least / (1 + least) - 1e-9).astype(np.int64) - np.maximum(rest[x], rest[y])
+        found = pd.DataFrame({"a": key[x], "b": key[y], "needed": needed})
+        found = found.groupby(["a", "b", "needed"], as_index=False).size().rename(columns={"size": "shared"})
+        more = pd.DataFrame(np.unique(tied, axis=1).T, columns=["a", "b"]).assign(needed=0, shared=-1)
         return pa.Table.from_pandas(pd.concat([found, more]).astype("int64"), preserve_index=False)
 
     return multiply
@@ -295,10 +350,13 @@ def _block_count(rows: Column) -> Column:
 
 def _first_round(groups: DataFrame) -> DataFrame:
     """Each text of a group in one block, and a few leaders of a large group in all of its blocks."""
-    sizes = groups.groupBy("group").agg(F.count("*").alias("n"))
+    parts = groups.groupBy("group", F.pmod(F.xxhash64("node"), F.lit(SMALL_LEADERS)).alias("part"))
+    parts = parts.agg(F.count("*").alias("n"), F.min(F.struct("size", "node")).alias("small"))
+    sizes = parts.groupBy("group").agg(F.sum("n").alias("n"), F.collect_list("small.node").alias("small"))
     last = _block_count(F.col("n")) - 1
     block = F.pmod(F.xxhash64("node"), last + 1)
     leads = F.pmod(F.xxhash64(F.lit("leader"), "node"), F.col("n")) < LEADERS
+    leads = leads | F.array_contains("small", F.col("node"))
     return groups.join(sizes, "group").select(
         "group",
         "node",
@@ -348,27 +406,25 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text", n:
     common = frequent.orderBy(F.desc("n"), "key").limit(COMMON_GRAMS).toArrow().to_pandas()
     grams, counts = common["key"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
     by_gram = np.argsort(grams)
-    grams, rank = grams[by_gram], np.argsort(np.lexsort((grams, counts)))[by_gram].astype(np.uint64)
-
-    sets = rows.where("size > 0").groupBy("key").agg(F.min("id").alias("node"))
+    rank = np.argsort(np.lexsort((grams, counts)))[by_gram].astype(np.uint64)
+    nothing = np.full(len(grams), np.iinfo(np.uint32).max, np.uint32), np.zeros(len(grams), np.int64)
+    columns = _Columns(grams[by_gram], rank, int((counts <= PAIRED_ROWS).sum()), *nothing)
+    centres = texts.select("text").mapInArrow(_centres(n, least, columns._replace(smallest=None, centre=None)), "at long, size long, key long")
+    # At most one row for each known n-gram.
+    centres = centres.groupBy("at").agg(F.min("size").alias("size"), F.min("key").alias("key")).toArrow().to_pandas()
+    columns.smallest[centres["at"]], columns.centre[centres["at"]] = centres["size"], centres["key"]
+
+    sets = rows.where("size > 0").groupBy("key").agg(F.min("id").alias("node"), F.max("size").alias("size"))
     blocks = 8 + (rows.agg(F.sum("size")).first()[0] or 0) // BLOCK_ENTRIES
-    entries = texts.select("text").mapInArrow(
-        _spread(n, least, blocks, grams, rank), "block int, " + ", ".join(f"{c} binary" for c in _BLOCK[1:])
-    )
-    counted = entries.groupBy("block").applyInArrow(_multiply(least), "a long, b long, size_a long, size_b long, shared long")
+    entries = texts.select("text").mapInArrow(_spread(n, least, blocks, columns), "block int, " + ", ".join(f"{c} binary" for c in _BLOCK[1:]))
+    counted = entries.groupBy("block").applyInArrow(_multiply(least), "a long, b long, needed long, shared long")
     counted = counted.groupBy("a", "b").agg(
-        F.max("size_a").alias("x"), F.max("size_b").alias("y"), F.sum(F.greatest("shared", F.lit(0))).alias("shared"), F.min("shared").alias("tie")
+        F.max("needed").alias("needed"), F.sum(F.greatest("shared", F.lit(0))).alias("shared"), F.min("shared").alias("tie")
     )
-
-    def rest(size):
-        taken = size - F.ceil(least * size - 1e-9) + 1 + F.ceil(EXTRA_COLUMNS * size)
-        return size - F.least(size, taken)
-
-    needed = F.ceil((F.col("x") + F.col("y")) * least / (1 + least) - 1e-9) - F.greatest(rest(F.col("x")), rest(F.col("y")))
-    tied = counted.where((F.col("tie") < 0) | (F.col("shared") >= needed)).select("a", "b")
+    tied = counted.where("tie < 0 OR shared >= needed").select("a", "b")
 
     groups = connected_components(tied).withColumnRenamed("component", "group").withColumnRenamed("node", "key")
-    groups = groups.join(sets, "key").select("group", "node").checkpoint()
+    groups = groups.join(sets, "key").select("group", "node", "size").checkpoint()
 
     def linked(placed: DataFrame) -> DataFrame:
         """Links between the texts that ``placed`` brings together."""

@@ -163,7 +163,7 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, paired, rows, l
 def test_near_copies_of_a_large_group_do_not_all_meet(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 20)
     rows, leaders = 2000, ngram_join.LEADERS
-    groups = spark.range(rows).select(F.lit(0).cast("long").alias("group"), F.col("id").alias("node"))
+    groups = spark.range(rows).select(F.lit(0).cast("long").alias("group"), F.col("id").alias("node"), F.lit(9).alias("size"))
     placed = ngram_join._first_round(groups).agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0]
     assert rows < placed < rows + 3 * leaders * rows / 20
     # All but 30 texts are connected: only these meet the others.
@@ -174,6 +174,22 @@ def test_near_copies_of_a_large_group_do_not_all_meet(spark, monkeypatch):
     assert ngram_join._second_round(groups, groups.select("node", F.lit(0).alias("component"))).isEmpty()
 
 
+@pytest.mark.parametrize("bare", [0, 1])
+def test_pages_that_share_too_much_template_or_too_little(spark, monkeypatch, bare):
+    """Pages below the limit never meet; a page of the template alone connects those that are similar to it."""
+    placed = []
+    first = ngram_join._first_round
+    monkeypatch.setattr(ngram_join, "_first_round", lambda groups: placed.append(groups.count()) or first(groups))
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 50)
+    template = prose(5, 160)
+    texts = [template] * bare + [template + " " + " ".join(f"own{i}_{k}" for k in range(30 + i % 30)) for i in range(400)]
+    got = ngram_join.similar_documents(documents(spark, texts)).collect()
+    # All 156 shingles of the template are in every page.
+    similar = {r["doc_id"] for r in got if bare and 100 * 156 >= 75 * r["n_shingles"]}
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: 0 if i in similar else i for i in range(len(texts))}
+    assert sum(placed) == len(similar)
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert ngram_join.similar_documents(documents(spark, ODD_TEXTS).limit(0)).count() == 0
 
