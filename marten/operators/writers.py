@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_COMPRESSION = "zstd"
 
@@ -18,7 +19,7 @@ def folder_value(value: Column) -> Column:
 
 def partition_value(folder: Column) -> Column:
     """The value that :func:`folder_value` named ``folder``; filters on it still prune folders."""
-    return F.when(folder.startswith("~"), F.substring(folder, 2, 1 << 30)).otherwise(folder)
+    return F.regexp_replace(folder, "^~", "")
 
 
 def write_partitions(
@@ -34,12 +35,13 @@ def write_partitions(
     (dynamic overwrite), others keep their files. Rows are rebalanced on the
     partition columns first: adaptive execution merges small partitions into
     few files and splits a skewed partition over several writers. Readers turn
-    folder names back into text with :func:`partition_value`.
+    folder names back into text with :func:`partition_value`; dates and numbers
+    name their folders as they are.
 
     With ``whole``, the rows replace the table: partitions without new rows go.
     """
     cols = list(partition_by)
-    df = df.withColumns({c: folder_value(F.col(c)) for c in cols})
+    df = df.withColumns({c: folder_value(F.col(c)) for c in cols if isinstance(df.schema[c].dataType, T.StringType)})
     staged = df.hint("rebalance", *cols) if cols else df.hint("rebalance")
     writer = (
         staged.write.mode("overwrite")

@@ -98,6 +98,15 @@ def test_visit_steps_in_order(spark):
     ]
 
 
+def test_visit_funnel_of_a_stored_click_log(spark, scratch):
+    # Actions made up for the test: one visit across midnight, one on the day after.
+    rows = [(1, 5, None, "pv", 86_000), (1, 5, None, "cart", 86_500), (1, 5, None, "buy", 86_600), (2, 6, None, "pv", 90_000)]
+    log = spark.createDataFrame(rows, "user_id long, item_id long, category_id long, behavior string, ts long")
+    log.write.parquet(f"{scratch}/user_behavior.parquet")
+    found = visits.shop_visit_funnel_job(spark, scratch)
+    assert_same_bag(spark_bag(found), bag([(_utc(82_800), 1, 1, 1, 1), (_utc(90_000), 1, 1, 0, 0)]), "funnel")
+
+
 @pytest.mark.parametrize("gap", [0, 600])
 def test_gap_alerts(spark, folder, gap):
     r = sensors.readings(read_table(spark, folder, "sensor_readings"))
