@@ -26,13 +26,17 @@ def pane_of(ts_seconds: Column, size: int, slide: int) -> Column:
     return F.floor(ts_seconds / F.lit(g)).cast("bigint")
 
 
-def window_ends_of_pane(pane: Column, size: int, slide: int) -> Column:
-    """Array of the end times (epoch seconds) of all windows containing ``pane``."""
+def windows_of_pane(pane: Column, size: int, slide: int) -> tuple[Column, Column]:
+    """Numbers of the first and last window containing ``pane``; window ``k`` starts at ``k * slide``."""
     g = pane_seconds(size, slide)
     start = pane * F.lit(g)
-    first_k = F.ceil((start + F.lit(g - size)) / F.lit(slide)).cast("bigint")
-    last_k = F.floor(start / F.lit(slide)).cast("bigint")
-    return F.transform(F.sequence(first_k, last_k), lambda k: k * F.lit(slide) + F.lit(size))
+    first = F.ceil((start + F.lit(g - size)) / F.lit(slide)).cast("bigint")
+    return first, F.floor(start / F.lit(slide)).cast("bigint")
+
+
+def window_ends_of_pane(pane: Column, size: int, slide: int) -> Column:
+    """Array of the end times (epoch seconds) of all windows containing ``pane``."""
+    return F.transform(F.sequence(*windows_of_pane(pane, size, slide)), lambda k: k * F.lit(slide) + F.lit(size))
 
 
 def seconds_to_timestamp(seconds: Column) -> Column:

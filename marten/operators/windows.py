@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marten.operators.panes import pane_of, seconds_to_timestamp, window_ends_of_pane
+from marten.operators.panes import pane_of, seconds_to_timestamp, windows_of_pane
+
+#: Consecutive windows that are counted together.
+_BLOCK = 16
 
 
 def sliding_counts(
@@ -20,17 +23,25 @@ def sliding_counts(
 ) -> DataFrame:
     """Rows per key and sliding window ``[k*slide, k*slide+size)``; ``window_end`` as a timestamp.
 
-    Counts are taken per pane first, then each pane count is added to the
-    ``size/slide`` windows that contain it.
+    Windows are counted in blocks of consecutive ones, with a counter for each
+    window of a block. So a row meets one or two groups per block length, not one
+    for every window it falls in, and only the counters are shuffled, once.
     """
-    panes = df.groupBy(*keys, pane_of(F.col(ts_seconds), size, slide).alias("_pane")).agg(
-        F.count(F.lit(1)).alias("_n")
+    first, last = windows_of_pane(pane_of(F.col(ts_seconds), size, slide), size, slide)
+    block_of = lambda k: F.floor(k / F.lit(_BLOCK)).cast("bigint")
+    placed = df.select(*keys, first.alias("_first"), last.alias("_last")).select(
+        *keys, "_first", "_last", F.explode(F.sequence(block_of(F.col("_first")), block_of(F.col("_last")))).alias("_block")
+    )
+    windows = [F.col("_block") * F.lit(_BLOCK) + F.lit(i) for i in range(_BLOCK)]
+    counted = placed.groupBy(*keys, "_block").agg(
+        *[F.count_if(k.between(F.col("_first"), F.col("_last"))).alias(f"_n{i}") for i, k in enumerate(windows)]
     )
     return (
-        panes.select(
-            *keys, "_n", F.explode(window_ends_of_pane(F.col("_pane"), size, slide)).alias("_end")
+        counted.select(*keys, "_block", F.posexplode(F.array(*[f"_n{i}" for i in range(_BLOCK)])).alias("_i", count_col))
+        .where(F.col(count_col) > F.lit(0))
+        .select(
+            *keys,
+            count_col,
+            seconds_to_timestamp((F.col("_block") * F.lit(_BLOCK) + F.col("_i")) * F.lit(slide) + F.lit(size)).alias("window_end"),
         )
-        .groupBy(*keys, "_end")
-        .agg(F.sum("_n").alias(count_col))
-        .select(*keys, F.col(count_col), seconds_to_timestamp(F.col("_end")).alias("window_end"))
     )

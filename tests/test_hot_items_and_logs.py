@@ -6,10 +6,12 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import brute
 from helpers import spark_bag
+from marten.operators.windows import sliding_counts
 from marten.plans import app_logs, hot_items
 
 
@@ -126,3 +128,14 @@ def test_approx_topn_with_far_more_items_than_counters(spark):
         listed = _check_bounds(c, error)
         assert all({1, 3} <= set(found) for found in listed.values())
 
+
+@pytest.mark.parametrize("size, slide", [(3600, 300), (10, 4), (900, 7), (5, 5)])
+def test_window_counts_are_shuffled_once(spark, size, slide):
+    # Times made up for the test: window edges, times before 1970 and a repeated row.
+    rows = [(k, t) for k in (1, 2, None) for t in (-3601, -1, 0, 4, 5, 299, 300, 300, 3599, 3600, 70_000 + (k or 0))]
+    df = spark.createDataFrame(rows, "k long, ts long")
+    counts = sliding_counts(df, ["k"], "ts", size, slide)
+    got = [((r.k, r.end), r["count"]) for r in counts.withColumn("end", F.unix_timestamp("window_end")).collect()]
+    want = brute.sliding_counts(rows, size, slide)
+    assert len(got) == len(want) and dict(got) == want
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
