@@ -72,6 +72,14 @@ def test_emptied_days_and_folders_lose_their_old_rows(spark, scratch):
     assert [tuple(r) for r in spark.read.schema(schema).parquet(path).collect()] == [("1", "d1")]
 
 
+def test_dates_and_numbers_name_their_folders(spark, scratch):
+    path = os.path.join(scratch, "visits")
+    rows = spark.sql("select 1L as id, date'2024-03-01' as day, 7 as hour union all select 2L, null, -3")
+    write_partitions(rows, path, ("day", "hour"))
+    found = spark.read.schema(rows.schema).parquet(path)
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in rows.collect()}
+
+
 def test_clicks_after_the_end_are_refused(spark, scratch):
     clicks = "user_id long, item_id long, category_id long, behavior string, ts long"
     first = spark.createDataFrame([(1, 1, 1, "pv", 100_000), (2, 2, 1, "pv", 10)], clicks)
