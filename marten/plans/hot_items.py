@@ -3,7 +3,7 @@
 Clicks are rows of the behaviour log whose ``behavior`` is exactly ``pv``;
 repeats count. Windows are ``[k*slide, k*slide+size)`` seconds aligned to the
 epoch (one hour every five minutes by default), so each click falls in
-``size/slide`` windows. Counts are built from per-pane counts, and rankings
+``size/slide`` windows. Counts are taken for blocks of windows, and rankings
 keep at most ``N`` rows per window in every task before the shuffle.
 """
 

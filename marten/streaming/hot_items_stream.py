@@ -127,8 +127,8 @@ class HotItemsStream:
         self._commit(max_ts, _ALL, last)
 
     def late_clicks(self) -> DataFrame:
-        """Clicks that at least one of their windows was ranked without: ``user_id, item_id, ts``."""
-        return read_batches(self.spark, self.late_path, "user_id bigint, item_id bigint, ts bigint")
+        """Clicks that at least one of their windows was ranked without, by time: ``user_id, item_id, ts``."""
+        return read_batches(self.spark, self.late_path, "user_id bigint, item_id bigint, ts bigint").orderBy("ts")
 
     def rankings(self) -> DataFrame:
         """All emitted rankings: ``window_end, rank, item_id, count``."""
