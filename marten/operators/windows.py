Rank hot items of hot_items_topn_stream in tasks of bounded size

Symptom: hot_items_topn_stream spilled to disk when it ranked its windows: 1,993 MB over 16 million rows of clicks with 1 GB of memory.
Evidence: Each stored count was copied into all 12 windows that hold it before counts were added up and shuffled, so tasks hashed and sorted 12 times their input.
Fix: Windows are counted in blocks, as the batch query does, after whole items are dealt to as many tasks as the number of counts asks for.
Effect: at 1 GB of input CPU 1008 -> 479 s, shuffle 2.98 -> 0.48 GB, spill 2.19 -> 0.00 GB, read 0.65 -> 0.66 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 1208 -> 537 MB; at 6 GB of input CPU 5127 -> 1608 s, shuffle 17.57 -> 2.92 GB, spill 14.92 -> 0.00 GB, read 3.89 -> 3.92 GB, longest task 263 -> 23 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 939 -> 374 s, shuffle 2.55 -> 0.40 GB, spill 1.88 -> 0.00 GB, read 0.62 -> 0.63 GB, longest task 39 -> 5 s, peak JVM execution memory of a task 1141 -> 369 MB.

@@ -20,22 +20,26 @@ def sliding_counts(
     size: int,
     slide: int,
     count_col: str = "count",
+    weight: str | None = None,
 ) -> DataFrame:
     """Rows per key and sliding window ``[k*slide, k*slide+size)``; ``window_end`` as a timestamp.
 
+    With ``weight``, a row stands for as many rows as that column says.
+
     Windows are counted in blocks of consecutive ones, with a counter for each
     window of a block. So a row meets one or two groups per block length, not one
     for every window it falls in, and only the counters are shuffled, once.
     """
     first, last = windows_of_pane(pane_of(F.col(ts_seconds), size, slide), size, slide)
     block_of = lambda k: F.floor(k / F.lit(_BLOCK)).cast("bigint")
-    placed = df.select(*keys, first.alias("_first"), last.alias("_last")).select(
-        *keys, "_first", "_last", F.explode(F.sequence(block_of(F.col("_first")), block_of(F.col("_last")))).alias("_block")
+    weights = [] if weight is None else [F.col(weight).alias("_weight")]
+    placed = df.select(*keys, *weights, first.alias("_first"), last.alias("_last")).select(
+        "*", F.explode(F.sequence(block_of(F.col("_first")), block_of(F.col("_last")))).alias("_block")
     )
     windows = [F.col("_block") * F.lit(_BLOCK) + F.lit(i) for i in range(_BLOCK)]
-    counted = placed.groupBy(*keys, "_block").agg(
-        *[F.count_if(k.between(F.col("_first"), F.col("_last"))).alias(f"_n{i}") for i, k in enumerate(windows)]
-    )
+    inside = [k.between(F.col("_first"), F.col("_last")) for k in windows]
+    counts = [F.count_if(x) if weight is None else F.sum(F.when(x, F.col("_weight")).otherwise(F.lit(0))) for x in inside]
+    counted = placed.groupBy(*keys, "_block").agg(*[c.alias(f"_n{i}") for i, c in enumerate(counts)])
     return (
         counted.select(*keys, "_block", F.posexplode(F.array(*[f"_n{i}" for i in range(_BLOCK)])).alias("_i", count_col))
         .where(F.col(count_col) > F.lit(0))

@@ -10,12 +10,14 @@ are in place before any window it touches is ranked.
 from __future__ import annotations
 
 import posixpath
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marten.operators.panes import pane_of, pane_seconds, seconds_to_timestamp, window_ends_of_pane
+from marten.operators.panes import pane_of, pane_seconds, window_ends_of_pane
+from marten.operators.windows import sliding_counts
 from marten.plans.hot_items import DEFAULT_N, DEFAULT_SIZE, DEFAULT_SLIDE, clicks, rank_items
 from marten.streaming.runner import CarriedState, read_batches, write_batch
 
@@ -30,6 +32,8 @@ _RANKINGS_SCHEMA = "window_end timestamp, rank int, item_id bigint, count bigint
 _NEVER = -(2**62)
 _DAY = 86400
 _ALL = 2**62
+#: Window counts that a task sorts at most, about, which bounds its memory however many clicks there are.
+_WINDOWS_PER_TASK = 2_000_000
 
 
 class HotItemsStream:
@@ -79,12 +83,13 @@ class HotItemsStream:
             & (F.col("_pane") >= F.lit(first_pane))
             & (F.col("_pane") <= F.lit(last_pane))
         )
-        ends = panes.select(
-            "item_id", "_n", F.explode(window_ends_of_pane(F.col("_pane"), self.size, self.slide)).alias("_end")
-        ).where((F.col("_end") > F.lit(after)) & (F.col("_end") <= F.lit(until)))
-        window_counts = ends.groupBy("item_id", "_end").agg(F.sum("_n").alias("count")).select(
-            "item_id", "count", seconds_to_timestamp(F.col("_end")).alias("window_end")
-        )
+        wanted = lambda end: (end > F.lit(after)) & (end <= F.lit(until))
+        panes = panes.where(F.exists(window_ends_of_pane(F.col("_pane"), self.size, self.slide), wanted))
+        # A heavy item has one row per pane and micro-batch, so whole items can be dealt to tasks.
+        tasks = 1 + panes.count() * ceil(self.size / self.slide) // _WINDOWS_PER_TASK
+        panes = panes.select("item_id", (F.col("_pane") * F.lit(g)).alias("_ts"), "_n").repartition(tasks, "item_id")
+        window_counts = sliding_counts(panes, ["item_id"], "_ts", self.size, self.slide, weight="_n")
+        window_counts = window_counts.where(wanted(F.unix_seconds("window_end")))
         write_batch(rank_items(window_counts, self.n), self.rankings_path, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from helpers import assert_close_rows, assert_same_bag, bag, spark_bag
 from marten.plans import app_logs, devices, hot_items
 from marten.plans import sensors as s
-from marten.streaming import jobs
+from marten.streaming import hot_items_stream, jobs
 from marten.streaming import sensor_streams as ss
 from marten.streaming.hot_items_stream import HotItemsStream
 from marten.streaming.log_stream import run_intake
@@ -148,6 +149,30 @@ def test_processing_time_is_the_clock(spark, odd_dir, raw_readings):
     assert rows.where(F.unix_micros("pt") < int((before - 1) * 1e6)).count() == 0
 
 
+def test_tasks_that_rank_hot_items_grow_with_the_clicks(spark, scratch, monkeypatch):
+    # Clicks made up for the test: one item has half of them, some have no item or come twice, and each batch has all times.
+    rows = [(i, None if i % 97 == 0 else 1 if i % 2 else i % 60, "pv", 60 * (i % 200) - 3000) for i in range(1200)]
+    schema = "user_id long, item_id long, behavior string, ts long"
+    ranked, tasks = hot_items.rank_items, []
+
+    def rank(counts, n):
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        tasks.append(int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]))
+        return ranked(counts, n)
+
+    monkeypatch.setattr(hot_items_stream, "_WINDOWS_PER_TASK", 1000)
+    monkeypatch.setattr(hot_items_stream, "rank_items", rank)
+    for batches in (1, 3):
+        hot = HotItemsStream(spark, os.path.join(scratch, str(batches)))
+        for k in range(batches):
+            hot.process(spark.createDataFrame(rows[400 * k : 400 * (k + 1)], schema), k)
+        hot.flush()
+        want = hot_items.hot_items_topn(hot_items.clicks(spark.createDataFrame(rows[: 400 * batches], schema)))
+        assert_same_bag(spark_bag(hot.rankings()), spark_bag(want.select(*hot.rankings().columns)))
+    assert 2 * tasks[0] < tasks[1] < 4 * tasks[0]
+
+
 def test_hot_items_stream_emits_each_window_once(spark, odd_dir, scratch):
     raw = spark.read.parquet(os.path.join(odd_dir, "user_behavior.parquet"))
     parts = _split_into_files(raw, os.path.join(scratch, "parts"), 3, "ts")
