@@ -189,6 +189,20 @@ def test_backfill_is_union_of_days(spark, sf001):
     assert_same_bag(spark_bag(mw.member_wide_all_days(t)), spark_bag(union), "backfill")
 
 
+def test_backfill_replaces_the_table_and_reads_it_without_a_shuffle(spark, scratch):
+    # Log lines made up for the test: members on two days, then on fewer, without a day, and none at all.
+    runs = [[("1", "d1"), ("1", "d1"), ("2", "d2"), ("3", ""), ("4", None), (None, "d2")], [("2", "d2")], []]
+    for i, members in enumerate(runs):
+        folder = os.path.join(scratch, str(i))
+        for name in ("ad_log", "website_log", "vip_level_log", "member_reg_log", "pay_log", "member_log"):
+            lines = [(json.dumps({"uid": u, "dt": dt, "dn": "A"}),) for u, dt in members if name == "member_log"]
+            spark.createDataFrame(lines, "line string").write.parquet(os.path.join(folder, f"{name}.parquet"))
+        wide = mw.member_wide_backfill_job(spark, folder)
+        assert {(r.uid, r.dt) for r in wide.collect()} == {(int(u or 0), dt) for u, dt in members if dt is not None}
+        assert wide.count() == len({m for m in members if m[1] is not None})
+        assert "Exchange" not in wide._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reports_against_direct_aggregates(spark, odd_dir):
     t = detail.detail_tables(spark, odd_dir)
     rev = {(r.dn, r.dt): r for r in wr.site_daily_revenue(t).collect()}
